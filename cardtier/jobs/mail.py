@@ -152,3 +152,44 @@ def reconcile_routes(spark: SparkSession, base: str, domain: str = STAFF_DOMAIN)
     mailed = sync_lists(spark, base).select("email", F.col("tier").alias("tier_mail"))
     both = direct.join(mailed, "email", "full_outer")
     return both.where(~F.col("tier_direct").eqNullSafe(F.col("tier_mail"))).select("email", "tier_direct", "tier_mail")
+
+
+# ---- nightly replay ---------------------------------------------------------
+
+def _replay(spark: SparkSession, base: str):
+    from cardtier.plans import history
+    return history.replay(_mail(spark, base), Tables(spark, base).tiers)
+
+
+def nightly_list_history(spark: SparkSession, base: str) -> DataFrame:
+    """Each night's published list sizes, as the nightly runs would have left them."""
+    return _replay(spark, base).sizes("clear")
+
+
+def list_history_keep_mode(spark: SparkSession, base: str) -> DataFrame:
+    """Nightly lists when a tier without a usable report keeps its previous set."""
+    return _replay(spark, base).lists("keep").select("night", "tier", "email")
+
+
+def list_changes(spark: SparkSession, base: str, night_a=None, night_b=None) -> DataFrame:
+    """Addresses added, removed or moved between two nights (default: the last two)."""
+    from pyspark.sql.window import Window
+
+    from cardtier.plans import history
+    rp = _replay(spark, base)
+    lists = rp.lists("clear")
+    if night_a is None or night_b is None:
+        ranked = rp.nights.select("night", F.row_number().over(Window.orderBy(F.desc("night"))).alias("r"))
+        a = ranked.where("r = 2").select("night")
+        b = ranked.where("r = 1").select("night")
+    else:
+        a = spark.createDataFrame([(night_a,)], "night date")
+        b = spark.createDataFrame([(night_b,)], "night date")
+    before = lists.join(F.broadcast(a), "night")
+    after = lists.join(F.broadcast(b), "night")
+    return history.list_changes(before, after)
+
+
+def report_delivery_audit(spark: SparkSession, base: str) -> DataFrame:
+    from cardtier.plans import history
+    return history.delivery_audit(_mail(spark, base), Tables(spark, base).tiers)
