@@ -110,7 +110,8 @@ def attach_banner(triaged: DataFrame) -> DataFrame:
 
 
 def auto_benign(triaged: DataFrame) -> DataFrame:
-    return triaged.select("message_id", (F.col("classification") == "Benign").alias("benign"))
+    return triaged.select("message_id", F.coalesce(F.col("classification") == "Benign",
+                                                   F.lit(False)).alias("benign"))
 
 
 def auto_malicious(triaged: DataFrame) -> DataFrame:
