@@ -127,8 +127,8 @@ def sender_domain_profile(spark: SparkSession, base: str) -> DataFrame:
 
 def listed_sender_activity(spark: SparkSession, base: str) -> DataFrame:
     """Per listed sender: distinct messages and first / last receipt."""
-    tr = (triage_frame(spark, base).where(F.col("is_inbound") & F.col("tier").isNotNull())
-          .dropDuplicates(["message_id"]))
+    tr = tri.first_landing(triage_frame(spark, base, keep=["ingested_at"])
+                           .where(F.col("is_inbound") & F.col("tier").isNotNull()))
     return tr.groupBy("sender_email", "tier").agg(
         F.count(F.lit(1)).alias("messages"),
         F.min("received_at").alias("first_received"),
@@ -162,8 +162,7 @@ def late_messages(spark: SparkSession, base: str, lag_seconds: int = LATE_AFTER_
 
 def quarantine_rows(triaged: DataFrame) -> DataFrame:
     """Malicious rows, one per message id, with the incoming rule names."""
-    return (triaged.where(F.col("classification") == "Malicious")
-            .dropDuplicates(["message_id"])
+    return (tri.first_landing(triaged.where(F.col("classification") == "Malicious"))
             .select("message_id", "received_at", "sender_email", "verdict",
                     F.col("incoming_rules").alias("flagged_rules")))
 
@@ -182,7 +181,7 @@ def append_new(df: DataFrame, path: str, key: str) -> None:
 
 def quarantine_queue(spark: SparkSession, base: str) -> DataFrame:
     """Quarantined messages appended to a review table without duplicates."""
-    tr = triage_frame(spark, base, keep=["incoming_rules"])
+    tr = triage_frame(spark, base, keep=["incoming_rules", "ingested_at"])
     path = new_work_dir(spark, "quarantine-queue")
     append_new(quarantine_rows(tr), path, "message_id")
     return spark.read.parquet(path)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cardtier.functions.addresses import normalize_address, sender_address
 from cardtier.operators.joins import HOT_KEY_ROWS, broadcast_checked, salted_join
@@ -144,3 +145,15 @@ def sender_not_in_list(messages: DataFrame, lists: DataFrame, hot_rows: int = HO
     right = lists.select(F.col("email").alias("_key"))
     return salted_join(prepared, right, "_key", ["message_id", "ingested_at"], "left_anti", hot_rows) \
         .select("message_id", "sender_email", "verdict")
+
+
+def first_landing(df: DataFrame) -> DataFrame:
+    """One row per ``message_id``: the earliest ``ingested_at``.
+
+    Ties go to the earliest ``received_at``, then the smallest sender, so
+    repeats that disagree still give a reproducible row.  Groups hold one
+    id's deliveries only, so the window never gathers much in one task.
+    """
+    order = [F.asc_nulls_last(c) for c in ("ingested_at", "received_at", "sender_email") if c in df.columns]
+    w = Window.partitionBy("message_id").orderBy(*order)
+    return df.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
