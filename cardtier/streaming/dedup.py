@@ -1,56 +1,45 @@
 """First-landing de-duplication of a message stream.
 
-Redeliveries repeat a ``message_id`` with a later ``ingested_at``.  The
-stream is grouped by ``message_id`` and a small stateful function keeps, per
-id, whether it was already emitted; the first time an id is seen it emits the
-row with the earliest ``ingested_at`` in that micro-batch.  State lives in
-Spark's checkpointed state store, so it survives restarts, and each key is
-handled by the task that owns its shuffle partition.
-
-Rows travel through the function as one JSON text column (microsecond
-timestamps kept), so nested columns (``type``, ``sender``, ``flagged_rules``)
-come back unchanged without converting them to pandas objects.
+Redeliveries repeat a ``message_id`` with a later ``ingested_at``.  Each
+micro-batch keeps, per id, its earliest landing (a window over the batch,
+partitioned by id), then drops ids that an earlier batch already wrote.
+
+The state of seen ids is the committed output itself, kept per batch by the
+versioned table in ``batches``: ids are read back only within the id range
+of the current batch, so parquet min/max statistics skip the files of
+batches whose ids cannot overlap.  Message ids grow with reception time, so
+in practice only recent batches are read; correctness does not depend on it.
+Everything runs in the JVM.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-# Executors run the state function below without a copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from cardtier.operators import publish as pub
+from cardtier.operators.triage import first_landing
+from cardtier.streaming import batches
+
 
-JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+def new_first_landings(batch: DataFrame, out_root: str, schema: T.StructType) -> DataFrame | None:
+    """The batch's first landings whose id no committed batch holds yet."""
+    spark = batch.sparkSession
+    firsts = first_landing(batch)
+    bounds = firsts.agg(F.min("message_id").alias("lo"), F.max("message_id").alias("hi")).first()
+    if bounds["lo"] is None:
+        return None
+    seen = (batches.read_all_batches(spark, out_root, "rows", schema).select("message_id")
+            .where(F.col("message_id").between(bounds["lo"], bounds["hi"])))
+    return firsts.join(seen, "message_id", "left_anti")
 
 
-def _first_landing(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        for _ in batches:
-            pass
+def dedup_batch(batch: DataFrame, batch_id: int, out_root: str, schema: T.StructType) -> None:
+    """Append one micro-batch's new first landings as version ``batch_id``."""
+    spark = batch.sparkSession
+    if pub.version_name(batch_id) in dict(pub.complete_versions(spark, out_root)):
         return
-    best_time, best_row = None, None
-    for pdf in batches:
-        i = pdf["ingested_at"].idxmin()
-        t = pdf.at[i, "ingested_at"]
-        if best_time is None or t < best_time:
-            best_time, best_row = t, pdf.at[i, "row"]
-    state.update((True,))
-    yield pd.DataFrame({"message_id": [key[0]], "row": [best_row]})
-
-
-def first_landings(stream: DataFrame, schema: T.StructType) -> DataFrame:
-    """Each ``message_id`` once, as first landed; columns of ``schema`` unchanged."""
-    cols = [f.name for f in schema.fields]
-    keyed = stream.select("message_id", "ingested_at",
-                          F.to_json(F.struct(*cols), JSON_OPTIONS).alias("row"))
-    firsts = keyed.groupBy("message_id").applyInPandasWithState(
-        _first_landing, "message_id long, row string", "seen boolean", "append",
-        GroupStateTimeout.NoTimeout)
-    return firsts.select(F.from_json("row", schema, JSON_OPTIONS).alias("r")).select("r.*")
+    fresh = new_first_landings(batch, out_root, schema)
+    if fresh is not None:
+        batches.append_batch(out_root, batch_id, {"rows": fresh.sortWithinPartitions("message_id")})

@@ -20,7 +20,7 @@ from cardtier.plans import sync as sync_plan
 from cardtier.session import new_work_dir
 from cardtier.sources.tables import MESSAGES, REPORT_MAIL, Tables
 from cardtier.streaming import batches
-from cardtier.streaming.dedup import first_landings
+from cardtier.streaming.dedup import dedup_batch
 
 TRIAGED = T.StructType([
     T.StructField("message_id", T.LongType()),
@@ -86,12 +86,11 @@ def triage_counts_stream(messages: DataFrame, lists_root: str, tiers: DataFrame,
 
 def dedup_stream(messages: DataFrame, out_root: str, checkpoint: str, available_now: bool = True):
     """Write each message id once, as first landed, across batches and restarts."""
-    firsts = first_landings(messages, MESSAGES)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batches.append_batch(out_root, batch_id, {"rows": batch})
+        dedup_batch(batch, batch_id, out_root, MESSAGES)
 
-    return batches.run(firsts, handle, checkpoint, available_now)
+    return batches.run(messages, handle, checkpoint, available_now)
 
 
 class SyncRunFailed(RuntimeError):
