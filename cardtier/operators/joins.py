@@ -18,13 +18,20 @@ from cardtier.config import MAX_CONFIG_ROWS
 HOT_KEY_ROWS = 1_000_000
 
 
+# Row counts of checked plans (by semantic hash): each configuration plan is
+# counted once per process, not once per job that joins it.
+_SIZES: dict[int, int] = {}
+
+
 def broadcast_checked(df: DataFrame, max_rows: int = MAX_CONFIG_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
 
     Above the bound Catalyst and AQE choose the join strategy themselves.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = df.semanticHash()
+    if key not in _SIZES:
+        _SIZES[key] = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if _SIZES[key] <= max_rows else df
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, salt_by: list[Column | str],

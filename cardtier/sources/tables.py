@@ -120,12 +120,20 @@ def check_schema(found: T.StructType, declared: T.StructType, name: str) -> None
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
+# Paths whose stored schema already passed the check in this process.  Reading
+# a parquet schema starts a (small) Spark job, so each table is checked once.
+_CHECKED: set[tuple[str, str]] = set()
+
+
 def read_table(spark: SparkSession, base: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
     """Read ``base/name.parquet`` with its declared schema, after checking it."""
     schema = schema or SCHEMAS[name]
     path = table_path(base, name)
-    check_schema(spark.read.parquet(path).schema, schema, name)
+    key = (path, schema.json())
+    if key not in _CHECKED:
+        check_schema(spark.read.parquet(path).schema, schema, name)
+        _CHECKED.add(key)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -142,19 +150,26 @@ class Tables:
         raise AttributeError(name)
 
 
+_CONFIG_ROWS: dict[int, list] = {}
+
+
 def collect_config(df: DataFrame, order_by: str | None = None,
                    max_rows: int = MAX_CONFIG_ROWS) -> list:
     """Rows of a small configuration table, checked against a size bound.
 
     Used for the tier settings only: they become literals in column
-    expressions, which keeps routing and rule tests free of joins.
+    expressions, which keeps routing and rule tests free of joins.  Results
+    are remembered per query plan, so repeated jobs read the table once.
     """
     if order_by:
         df = df.orderBy(order_by)
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"configuration table has more than {max_rows} rows")
-    return rows
+    key = df.semanticHash()
+    if key not in _CONFIG_ROWS:
+        rows = df.limit(max_rows + 1).collect()
+        if len(rows) > max_rows:
+            raise ValueError(f"configuration table has more than {max_rows} rows")
+        _CONFIG_ROWS[key] = rows
+    return _CONFIG_ROWS[key]
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
