@@ -87,6 +87,26 @@ def code_profile(spark: SparkSession, base: str) -> DataFrame:
     return acc.code_profile(t.accounts, t.account_codes, t.registrations)
 
 
+def _profile_rows(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return acc.profile_rows(t.accounts, t.account_codes, t.registrations)
+
+
+def count_by_code(spark: SparkSession, base: str) -> DataFrame:
+    """Active accounts per card code (codes without a dimension row drop out)."""
+    return acc.count_by_code(_profile_rows(spark, base))
+
+
+def count_with_email(spark: SparkSession, base: str) -> DataFrame:
+    """Active accounts per card code whose address is non-blank."""
+    return acc.count_with_email(_profile_rows(spark, base))
+
+
+def sort_by_count(spark: SparkSession, base: str) -> DataFrame:
+    """Card codes ranked by active accounts, largest first."""
+    return acc.rank_by_count(acc.count_by_code(_profile_rows(spark, base)))
+
+
 def unmapped_active_codes(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return acc.unmapped_active_codes(t.accounts, t.account_codes, t.tier_codes)
@@ -123,6 +143,13 @@ def build_lists_direct(spark: SparkSession, base: str) -> DataFrame:
     return lst.build_lists(t.accounts, t.registrations, t.tier_codes, t.tiers)
 
 
+def priority_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """Priority resolution applied to the cleaned per-tier sets."""
+    t = Tables(spark, base)
+    sets = lst.distinct_addresses(_candidates(t))
+    return lst.resolve_priority(sets.select("priority", "email"), t.tiers)
+
+
 def tier_extract(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return lst.tier_extract(t.accounts, t.registrations, t.tier_codes, t.tiers)

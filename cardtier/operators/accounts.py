@@ -74,23 +74,46 @@ def orphan_registrations(registrations: DataFrame, accounts: DataFrame) -> DataF
     return registrations.join(accounts.select("account_id"), "account_id", "left_anti").select("account_id", "email")
 
 
-def code_profile(accounts: DataFrame, account_codes: DataFrame, registrations: DataFrame,
+def profile_rows(accounts: DataFrame, account_codes: DataFrame, registrations: DataFrame,
                  statuses: Iterable[int] = ACTIVE_STATUSES) -> DataFrame:
-    """Active accounts per card code, with how many have a non-blank address.
+    """Active accounts joined to their code's description and left-joined to
+    their registration: the rows the code profile counts."""
+    active = active_accounts(accounts, statuses).select("account_id", "code_id")
+    return (active.join(broadcast_checked(account_codes), "code_id")
+            .join(registrations.select("account_id", "email"), "account_id", "left"))
+
+
+def count_by_code(rows: DataFrame) -> DataFrame:
+    """``code_id, description, total_accounts``: joined rows per code."""
+    return rows.groupBy("code_id", "description").agg(F.count(F.lit(1)).alias("total_accounts"))
+
+
+def count_with_email(rows: DataFrame) -> DataFrame:
+    """``code_id, description, accounts_with_email``: rows with a non-blank address."""
+    return rows.groupBy("code_id", "description").agg(
+        F.count_if(~is_blank_sql("email")).alias("accounts_with_email"))
+
+
+def rank_by_count(counts: DataFrame) -> DataFrame:
+    """Add ``position``: largest ``total_accounts`` first, ties by code.
 
-    The result has one row per code, so ranking it needs no partitioning:
-    its size is bounded by the code dimension.
+    The input has one row per card code, so the unpartitioned window is
+    bounded by the code dimension.
     """
-    active = active_accounts(accounts, statuses).select("account_id", "code_id")
-    joined = (active.join(broadcast_checked(account_codes), "code_id")
-              .join(registrations.select("account_id", "email"), "account_id", "left"))
-    counts = joined.groupBy("code_id", "description").agg(
+    rank = F.row_number().over(Window.orderBy(F.desc("total_accounts"), F.asc("code_id")))
+    return counts.withColumn("position", rank.cast("int"))
+
+
+def code_profile(accounts: DataFrame, account_codes: DataFrame, registrations: DataFrame,
+                 statuses: Iterable[int] = ACTIVE_STATUSES) -> DataFrame:
+    """Active accounts per card code, with how many have a non-blank address."""
+    rows = profile_rows(accounts, account_codes, registrations, statuses)
+    counts = rows.groupBy("code_id", "description").agg(
         F.count(F.lit(1)).alias("total_accounts"),
         F.count_if(~is_blank_sql("email")).alias("accounts_with_email"),
     )
-    rank = F.row_number().over(Window.orderBy(F.desc("total_accounts"), F.asc("code_id")))
-    return counts.select("code_id", "description", "total_accounts", "accounts_with_email",
-                         rank.cast("int").alias("position"))
+    return rank_by_count(counts).select("code_id", "description", "total_accounts", "accounts_with_email",
+                                        "position")
 
 
 def unmapped_active_codes(accounts: DataFrame, account_codes: DataFrame, tier_codes: DataFrame,

@@ -119,8 +119,14 @@ def run_sync(spark: SparkSession, mail: DataFrame, tiers: DataFrame, root: str,
     run = plan_sync(mail, tiers, domain, already_consumed)
     if run.failed():
         return None
-    return pub.publish_snapshot(spark, root, version, {
-        "lists": run.lists,
-        "metrics": run.metrics.select([F.col(f.name).cast(f.dataType) for f in METRICS.fields]),
-        "consumed": run.consumed,
-    })
+    # Lists and metrics both read the decoded CSV values: keep them for the
+    # run so attachments are parsed once.  Lost blocks are recomputed.
+    run.values.persist()
+    try:
+        return pub.publish_snapshot(spark, root, version, {
+            "lists": run.lists,
+            "metrics": run.metrics.select([F.col(f.name).cast(f.dataType) for f in METRICS.fields]),
+            "consumed": run.consumed,
+        })
+    finally:
+        run.values.unpersist()
