@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from cardtier.functions.addresses import normalize_address, sender_address
 from cardtier.operators.joins import HOT_KEY_ROWS, broadcast_checked, salted_join
@@ -150,10 +149,18 @@ def sender_not_in_list(messages: DataFrame, lists: DataFrame, hot_rows: int = HO
 def first_landing(df: DataFrame) -> DataFrame:
     """One row per ``message_id``: the earliest ``ingested_at``.
 
-    Ties go to the earliest ``received_at``, then the smallest sender, so
-    repeats that disagree still give a reproducible row.  Groups hold one
-    id's deliveries only, so the window never gathers much in one task.
+    Ties go to the earliest ``received_at``, then the smallest sender (nulls
+    last), so repeats that disagree still give a reproducible row.  It is a
+    ``min`` over a struct led by those keys, which combines map-side, so even
+    a message delivered a huge number of times reduces to one row per task
+    before the shuffle.
     """
-    order = [F.asc_nulls_last(c) for c in ("ingested_at", "received_at", "sender_email") if c in df.columns]
-    w = Window.partitionBy("message_id").orderBy(*order)
-    return df.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
+    keys = [c for c in ("ingested_at", "received_at") if c in df.columns]
+    if "sender_email" in df.columns:
+        keys += ["_sender_missing", "sender_email"]
+        df = df.withColumn("_sender_missing", F.col("sender_email").isNull())
+    rest = [c for c in df.columns if c not in keys and c != "message_id"]
+    best = df.groupBy("message_id").agg(F.min(F.struct(*keys, *rest)).alias("_first"))
+    cols = [c for c in df.columns if c != "_sender_missing"]
+    return best.select("message_id", *[F.col("_first")[c].alias(c) for c in cols if c != "message_id"]) \
+               .select(*cols)

@@ -30,6 +30,7 @@ from pyspark.sql.window import Window
 from cardtier.config import STAFF_DOMAIN, SYNC_TIME
 from cardtier.functions.time import utc_date, utc_instant
 from cardtier.operators import reports as rep
+from cardtier.plans.sync import fetch_messages
 from cardtier.session import work_root
 from cardtier.sources import mail as mail_src
 
@@ -45,7 +46,7 @@ class Replay:
         if policy == "clear":
             inputs = (self.grid.where(~F.col("failed") & (F.col("status") == "ok"))
                       .select(F.col("night").alias("source_night"), "tier", "priority", "seq"))
-            per_source = _resolve(inputs.join(self.cleaned, "seq"), "source_night")
+            per_source = _resolve(self.cleaned.join(F.broadcast(inputs), "seq"), "source_night")
             return (self.nights.where(F.col("source_night").isNotNull())
                     .select("night", "source_night")
                     .join(per_source, "source_night")
@@ -53,7 +54,8 @@ class Replay:
         if policy == "keep":
             inputs = self.grid.where(F.col("keep_seq").isNotNull()) \
                               .select("night", "tier", "priority", F.col("keep_seq").alias("seq"))
-            return _resolve(inputs.join(self.cleaned, "seq"), "night").select("night", "tier", "priority", "email")
+            return _resolve(self.cleaned.join(F.broadcast(inputs), "seq"), "night") \
+                .select("night", "tier", "priority", "email")
         raise ValueError(f"unknown policy {policy!r}")
 
     def sizes(self, policy: str = "clear") -> DataFrame:
@@ -100,8 +102,10 @@ def replay(mail: DataFrame, tiers: DataFrame, domain: str = STAFF_DOMAIN,
     by_tier = Window.partitionBy("tier").orderBy("night").rowsBetween(Window.unboundedPreceding, 0)
     grid = grid.withColumn("latest", _last_seen(F.col("newest"), by_tier)).drop("newest")
 
-    candidates = F.broadcast(grid.select(F.col("latest.seq").alias("seq")).where("seq is not null").distinct())
-    chosen_mail = mail.join(candidates, "seq", "left_semi")
+    # One candidate report per night and tier at most: calendar x configuration.
+    candidates = [r["seq"] for r in grid.select(F.col("latest.seq").alias("seq"))
+                  .where("seq is not null").distinct().collect()]
+    chosen_mail = fetch_messages(mail, candidates)
     parts = mail_src.csv_parts(chosen_mail).checkpoint(eager=True)
     grid = grid.join(parts.select(F.col("seq").alias("_s"), "has_csv", "valid_utf8", "chars"),
                      F.col("latest.seq") == F.col("_s"), "left").drop("_s")

@@ -66,6 +66,17 @@ class SyncRun:
         return bad.limit(1).count() > 0
 
 
+def fetch_messages(mail: DataFrame, seqs: list[int]) -> DataFrame:
+    """The raw messages with the given ``seq`` values.
+
+    ``seqs`` is bounded (one chosen report per tier, or per night and tier),
+    so it becomes an ``IN`` filter that reaches the parquet scan: row groups
+    whose ``seq`` range holds none of them are skipped, and the large
+    ``content`` column is read only where needed.
+    """
+    return mail.where(F.col("seq").isin(seqs)) if seqs else mail.where(F.lit(False))
+
+
 def plan_sync(mail: DataFrame, tiers: DataFrame, domain: str = STAFF_DOMAIN,
               already_consumed: DataFrame | None = None) -> SyncRun:
     """Build the lazy plan of one run over ``mail`` (``seq, received_at, content``)."""
@@ -81,9 +92,7 @@ def plan_sync(mail: DataFrame, tiers: DataFrame, domain: str = STAFF_DOMAIN,
     chosen = (config.join(latest, "tier", "left")
               .select("tier", "priority", "seq", "received_at",
                       F.coalesce("matched", F.lit(0)).cast("long").alias("matched")))
-    # At most one chosen message per tier: a bounded key set.
-    chosen_seqs = F.broadcast(latest.select("seq").distinct())
-    chosen_mail = mail.join(chosen_seqs, "seq", "left_semi")
+    chosen_mail = fetch_messages(mail, [r["seq"] for r in latest.select("seq").distinct().collect()])
     parts = mail_src.csv_parts(chosen_mail).checkpoint(eager=True)
     tier_of_seq = F.broadcast(chosen.where(F.col("seq").isNotNull()).select("seq", "tier", "priority"))
     values = rep.clean_values(mail_src.csv_records(chosen_mail).join(tier_of_seq, "seq"), domain)
