@@ -128,7 +128,8 @@ def sender_domain_profile(spark: SparkSession, base: str) -> DataFrame:
 def listed_sender_activity(spark: SparkSession, base: str) -> DataFrame:
     """Per listed sender: distinct messages and first / last receipt."""
     tr = tri.first_landing(triage_frame(spark, base, keep=["ingested_at"])
-                           .where(F.col("is_inbound") & F.col("tier").isNotNull()))
+                           .where(F.col("is_inbound") & F.col("tier").isNotNull())
+                           .select("message_id", "ingested_at", "received_at", "sender_email", "tier"))
     return tr.groupBy("sender_email", "tier").agg(
         F.count(F.lit(1)).alias("messages"),
         F.min("received_at").alias("first_received"),
@@ -162,7 +163,9 @@ def late_messages(spark: SparkSession, base: str, lag_seconds: int = LATE_AFTER_
 
 def quarantine_rows(triaged: DataFrame) -> DataFrame:
     """Malicious rows, one per message id, with the incoming rule names."""
-    return (tri.first_landing(triaged.where(F.col("classification") == "Malicious"))
+    malicious = triaged.where(F.col("classification") == "Malicious").select(
+        "message_id", "ingested_at", "received_at", "sender_email", "verdict", "incoming_rules")
+    return (tri.first_landing(malicious)
             .select("message_id", "received_at", "sender_email", "verdict",
                     F.col("incoming_rules").alias("flagged_rules")))
 
