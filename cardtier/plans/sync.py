@@ -118,14 +118,28 @@ def plan_sync(mail: DataFrame, tiers: DataFrame, domain: str = STAFF_DOMAIN,
     return SyncRun(routed, chosen, parts, values, cleaned, lists, metrics, consumed, status)
 
 
+def consumed_so_far(spark: SparkSession, root: str) -> DataFrame | None:
+    """Messages consumed by every complete snapshot under ``root`` (None before the first)."""
+    attempts = [a for _, a in pub.complete_versions(spark, root)]
+    if not attempts:
+        return None
+    return spark.read.schema(CONSUMED).parquet(*[f"{a}/consumed" for a in attempts])
+
+
 def run_sync(spark: SparkSession, mail: DataFrame, tiers: DataFrame, root: str, version: str,
-             domain: str = STAFF_DOMAIN, already_consumed: DataFrame | None = None) -> str | None:
+             domain: str = STAFF_DOMAIN) -> str | None:
     """Run one sync and publish it as snapshot ``version`` under ``root``.
 
-    Returns the snapshot attempt folder, or None when the run failed (then
-    nothing is written and the previous snapshot stays the newest).
+    Mail consumed by earlier snapshots under ``root`` is left out, as if it
+    had been deleted after those runs.  Returns the snapshot attempt folder,
+    or None when the run failed (then nothing is written and the previous
+    snapshot stays the newest).  A version that is already complete is
+    returned as it is.
     """
-    run = plan_sync(mail, tiers, domain, already_consumed)
+    done = dict(pub.complete_versions(spark, root))
+    if version in done:
+        return done[version]
+    run = plan_sync(mail, tiers, domain, consumed_so_far(spark, root))
     if run.failed():
         return None
     # Lists and metrics both read the decoded CSV values: keep them for the

@@ -106,8 +106,10 @@ def envelope_of(content: bytes) -> tuple[str | None, str | None, object]:
     if raw_date is not None:
         try:
             parsed = email.utils.parsedate_to_datetime(str(raw_date))
-            if parsed is not None and parsed.tzinfo is not None:
-                date_value = parsed.astimezone(timezone.utc)
+            if parsed is not None:
+                # A "-0000" zone parses without tzinfo; it means UTC with no local zone.
+                date_value = (parsed.replace(tzinfo=timezone.utc) if parsed.tzinfo is None
+                              else parsed.astimezone(timezone.utc))
         except (TypeError, ValueError, IndexError, OverflowError):
             date_value = None
     return subject, from_address or None, date_value

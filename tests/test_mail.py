@@ -169,3 +169,21 @@ def test_report_csv_round_trip(spark, scratch):
     import glob
     files = glob.glob(f"{out}/tier=limited/*.csv")
     assert files and open(files[0]).read().strip() == "EmailAddress"
+
+
+def test_next_run_skips_consumed_mail(spark, scratch):
+    t = tiers(spark)
+    first = [(1, message("Full Export", [csv_part(b"a@x.org\r\n")])),
+             (2, message("Digital Export", [csv_part(b"d@x.org\r\n")]))]
+    S.run_sync(spark, mailbox(spark, first), t, scratch, pub.version_name(1))
+    later = first + [(3, message("Digital Export", [csv_part(b"e@x.org\r\n")]))]
+    S.run_sync(spark, mailbox(spark, later), t, scratch, pub.version_name(2))
+    # Full's report was consumed by the first run: the second run finds none and clears it.
+    assert {(r["tier"], r["email"]) for r in pub.read_lists(spark, scratch).collect()} == {("digital", "e@x.org")}
+    newest = pub.newest_attempt(spark, scratch)
+    assert [r["seq"] for r in pub.read_part(spark, newest, "consumed", S.CONSUMED).collect()] == [3]
+
+
+def test_date_header_without_zone_is_utc():
+    content = message("x", date="Mon, 30 Nov 2026 23:05:00 -0000")
+    assert M.envelope_of(content)[2] == dt.datetime(2026, 11, 30, 23, 5, tzinfo=dt.timezone.utc)
