@@ -89,3 +89,26 @@ def test_failed_sync_batch_publishes_nothing(spark, scratch):
     with pytest.raises(Exception):
         S.sync_stream(batches.stream_table(spark, landing, REPORT_MAIL), tiers(spark), root, ck)
     assert pub.complete_versions(spark, root) == []
+
+
+def test_new_snapshot_applies_from_the_next_batch(spark, scratch):
+    import os
+    landing, out, ck, lists_root = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck", f"{scratch}/lists"
+    os.makedirs(landing)
+    from test_triage import CASES, TIER_SCHEMA, TIERS, messages
+    t = spark.createDataFrame(TIERS, TIER_SCHEMA)
+    one = [c for c in CASES if c[0] == 6]          # inbound, unlisted sender, suspicious
+    v0 = spark.createDataFrame([("limited", 2, "l@x.org")], "tier string, priority int, email string")
+    pub.publish_snapshot(spark, lists_root, pub.version_name(0), {"lists": v0})
+    messages(spark, one).write.parquet(f"{landing}/b0")
+
+    def stream():
+        return batches.stream_table(spark, f"{landing}/*", MESSAGES)
+
+    S.triage_stream(stream(), lists_root, t, out, ck)
+    v1 = spark.createDataFrame([("full", 0, "nobody@x.org")], "tier string, priority int, email string")
+    pub.publish_snapshot(spark, lists_root, pub.version_name(1), {"lists": v1})
+    messages(spark, one).write.parquet(f"{landing}/b1")
+    S.triage_stream(stream(), lists_root, t, out, ck)
+    tiers_seen = [r["tier"] for r in batches.read_all_batches(spark, out, "rows", S.TRIAGED).collect()]
+    assert sorted(tiers_seen, key=str) == sorted(["full", None], key=str)
