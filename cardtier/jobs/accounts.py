@@ -204,3 +204,10 @@ def list_sizes(spark: SparkSession, base: str) -> DataFrame:
 def staff_filtered_count(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return lst.staff_filtered_count(acc.assign_tier(t.accounts, t.tier_codes, t.tiers), t.registrations, t.tiers)
+
+
+def list_size_by_code(spark: SparkSession, base: str) -> DataFrame:
+    """Published addresses per tier and card code, to see which codes reach each list."""
+    t = Tables(spark, base)
+    cand = _candidates(t)
+    return lst.list_size_by_code(cand, lst.resolve_priority(cand.select("priority", "email"), t.tiers))

@@ -16,7 +16,7 @@ assigned AS (
   WHERE a.status_id = 1
 ),
 cand AS (
-  SELECT s.account_id, s.tier, s.priority, r.normalized AS email
+  SELECT s.account_id, s.code_id, s.tier, s.priority, r.normalized AS email
   FROM assigned s JOIN norm_regs r ON r.account_id = s.account_id
   WHERE contains(r.normalized, '@') AND NOT ends_with(r.normalized, '@staff.example')
 ),

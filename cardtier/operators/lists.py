@@ -24,7 +24,7 @@ from cardtier.operators.joins import broadcast_checked
 def tier_candidates(accounts: DataFrame, registrations: DataFrame, tier_codes: DataFrame,
                     tiers: DataFrame, domain: str = STAFF_DOMAIN,
                     statuses: Iterable[int] = ACTIVE_STATUSES) -> DataFrame:
-    """``account_id, tier, priority, email`` rows that pass the sync's cleaning.
+    """``account_id, code_id, tier, priority, email`` rows that pass the sync's cleaning.
 
     One row per qualifying account, before de-duplication.  Registrations are
     normalised and filtered before the join so rejected rows never shuffle.
@@ -33,7 +33,7 @@ def tier_candidates(accounts: DataFrame, registrations: DataFrame, tier_codes: D
             .where(is_list_address("email", domain)))
     return (assign_tier(accounts, tier_codes, tiers, statuses)
             .join(regs, "account_id")
-            .select("account_id", "tier", "priority", "email"))
+            .select("account_id", "code_id", "tier", "priority", "email"))
 
 
 def distinct_addresses(candidates: DataFrame) -> DataFrame:
@@ -157,3 +157,14 @@ def staff_filtered_count(assigned: DataFrame, registrations: DataFrame, tiers: D
              .groupBy("tier").agg(F.count(F.lit(1)).alias("staff_filtered")))
     return (broadcast_checked(tiers.select("tier")).join(staff, "tier", "left")
             .select("tier", F.coalesce("staff_filtered", F.lit(0)).cast("long").alias("staff_filtered")))
+
+
+def list_size_by_code(candidates: DataFrame, lists: DataFrame) -> DataFrame:
+    """Per published tier and card code: addresses the code brings into the list.
+
+    ``candidates`` needs ``code_id, tier, email``.  An address held by
+    accounts of several codes in its winning tier counts once for each code.
+    """
+    kept = candidates.select("tier", "code_id", "email").distinct() \
+                     .join(lists.select("tier", "email"), ["tier", "email"])
+    return kept.groupBy("tier", "code_id").agg(F.count(F.lit(1)).alias("addresses"))

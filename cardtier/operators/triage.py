@@ -18,10 +18,6 @@ from cardtier.operators.joins import HOT_KEY_ROWS, broadcast_checked, salted_joi
 from cardtier.operators.lists import resolve_priority
 from cardtier.sources.tables import collect_config
 
-TRIAGE_COLUMNS = ["message_id", "received_at", "is_inbound", "sender_email", "verdict", "tier",
-                  "rule_name", "banner_title", "banner_body", "flagged_rules", "classification"]
-
-
 def rule_names(tiers: DataFrame) -> list[str]:
     """The tier rules' names, highest priority first."""
     return [r["rule_name"] for r in collect_config(tiers.select("priority", "rule_name"), "priority")]
