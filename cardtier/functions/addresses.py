@@ -26,13 +26,21 @@ def _col(c: Column | str) -> Column:
 
 
 def normalize_address(c: Column | str) -> Column:
-    """Strip Unicode whitespace at both ends, then lower-case; null stays null."""
-    return F.lower(F.btrim(_col(c), F.lit(WHITESPACE)))
+    """Strip Unicode whitespace at both ends, then lower-case; null stays null.
+
+    ``btrim`` with an explicit character set walks the whole string, so it
+    runs only when the first or last character is whitespace (rare): the
+    guard keeps the common case to two one-character probes.
+    """
+    c = _col(c)
+    ws = list(WHITESPACE)
+    edge = F.left(c, F.lit(1)).isin(ws) | F.right(c, F.lit(1)).isin(ws)
+    return F.lower(F.when(edge, F.btrim(c, F.lit(WHITESPACE))).otherwise(c))
 
 
 def normalize_sql(c: Column | str) -> Column:
     """Trim U+0020 spaces only at both ends, then lower-case."""
-    return F.lower(F.btrim(_col(c), F.lit(" ")))
+    return F.lower(F.trim(_col(c)))
 
 
 def is_blank_sql(c: Column | str) -> Column:

@@ -17,6 +17,12 @@ from cardtier.config import MAX_CONFIG_ROWS
 # ceil(rows / HOT_KEY_ROWS) tasks.
 HOT_KEY_ROWS = 1_000_000
 
+# Fraction of the probe side sampled (fixed seed) to find hot keys.  With
+# HOT_KEY_ROWS rows a key is seen ~10,000 times in the sample, so its count
+# is estimated within about 1%.
+HOT_KEY_SAMPLE = 0.01
+HOT_KEY_SEED = 17
+
 
 # Row counts of checked plans (by semantic hash): each configuration plan is
 # counted once per process, not once per job that joins it.
@@ -34,24 +40,32 @@ def broadcast_checked(df: DataFrame, max_rows: int = MAX_CONFIG_ROWS) -> DataFra
     return F.broadcast(df) if _SIZES[key] <= max_rows else df
 
 
+def hot_keys(keys: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS, scale: float = 1.0) -> DataFrame:
+    """``key, _salts`` for keys with at least ``hot_rows`` rows.
+
+    ``keys`` holds the key column of the probe side, or of a sample of it
+    taken with fraction ``1 / scale``; counts are scaled back up.  The result
+    has at most ``rows / hot_rows`` entries, which bounds its broadcast.
+    """
+    counts = keys.where(F.col(key).isNotNull()).groupBy(key).agg((F.count(F.lit(1)) * F.lit(scale)).alias("_n"))
+    return (counts.where(F.col("_n") >= F.lit(hot_rows))
+            .select(F.col(key), F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_salts")))
+
+
 def salted_join(left: DataFrame, right: DataFrame, key: str, salt_by: list[Column | str],
-                how: str = "left", hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                how: str = "left", hot_rows: int = HOT_KEY_ROWS, hot: DataFrame | None = None) -> DataFrame:
     """Equi-join on ``key`` that splits hot left-side keys over several tasks.
 
-    Keys holding at least ``hot_rows`` left rows are hot.  Their left rows get
-    a deterministic salt in ``[0, n)`` from a hash of ``salt_by`` (so a retried
-    task reproduces the same split), and their right rows are replicated
-    ``n`` times, ``n = ceil(rows / hot_rows)``.  Every other key has salt 0 and
-    joins as usual.  The hot-key table has at most ``rows(left) / hot_rows``
-    entries, which bounds its broadcast.  ``how`` is ``inner``, ``left``,
-    ``left_semi`` or ``left_anti``; the right key should be unique per
-    output row wanted, as in any equi-join.
+    Keys holding at least ``hot_rows`` left rows are hot (``hot`` may be
+    given, e.g. estimated from a sample; see ``hot_keys``).  Their left rows
+    get a deterministic salt in ``[0, n)`` from a hash of ``salt_by`` (so a
+    retried task reproduces the same split), and their right rows are
+    replicated ``n`` times, ``n = ceil(rows / hot_rows)``.  Every other key
+    has salt 0 and joins as usual.  Which keys are hot only changes how rows
+    are spread over tasks, never the result.  ``how`` is ``inner``,
+    ``left``, ``left_semi`` or ``left_anti``.
     """
-    hot = (left.where(F.col(key).isNotNull())
-           .groupBy(key).count()
-           .where(F.col("count") >= F.lit(hot_rows))
-           .select(F.col(key), F.ceil(F.col("count") / F.lit(hot_rows)).cast("int").alias("_salts")))
-    hot = F.broadcast(hot)
+    hot = F.broadcast(hot if hot is not None else hot_keys(left.select(key), key, hot_rows))
     salted_left = (left.join(hot, key, "left")
                    .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
                                .otherwise(F.pmod(F.xxhash64(*salt_by), F.col("_salts")).cast("int")))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardtier.functions.addresses import normalize_address, sender_address
-from cardtier.operators.joins import HOT_KEY_ROWS, broadcast_checked, salted_join
+from cardtier.operators.joins import HOT_KEY_ROWS, HOT_KEY_SAMPLE, HOT_KEY_SEED, broadcast_checked, hot_keys, salted_join
 from cardtier.operators.lists import resolve_priority
 from cardtier.sources.tables import collect_config
 
@@ -30,16 +30,20 @@ def is_inbound(type_col: Column | str = "type") -> Column:
 
 
 def flagged_names(flags: Column | str = "flagged_rules") -> Column:
-    """Names of already flagged rules; a null array counts as empty."""
+    """Names of already flagged rules; a null array counts as empty.
+
+    Field extraction over the array (``flagged_rules.name``) stays in
+    generated code, unlike a lambda over the elements.
+    """
     c = F.col(flags) if isinstance(flags, str) else flags
-    return F.transform(F.coalesce(c, F.array().cast("array<struct<name:string>>")), lambda r: r["name"])
+    return F.coalesce(c.getField("name"), F.array().cast("array<string>"))
 
 
 def any_flagged(names: Column, wanted: list[str]) -> Column:
     """Some flagged name equals one of ``wanted`` exactly; never null."""
     if not wanted:
         return F.lit(False)
-    return F.coalesce(F.exists(names, lambda n: n.isin(wanted)), F.lit(False))
+    return F.coalesce(F.arrays_overlap(names, F.array(*[F.lit(w) for w in wanted])), F.lit(False))
 
 
 def prepare_messages(messages: DataFrame) -> DataFrame:
@@ -55,7 +59,21 @@ def prepare_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def sender_tiers(prepared: DataFrame, lists: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def sender_hot_keys(messages: DataFrame, hot_rows: int = HOT_KEY_ROWS,
+                    inbound_only: bool = True) -> DataFrame:
+    """Senders estimated to hold at least ``hot_rows`` rows, from a fixed-seed sample.
+
+    The sample is taken before any column is derived, so only sampled rows
+    are normalised; it decides how rows are spread, not which rows join.
+    """
+    sampled = prepare_messages(messages.sample(False, HOT_KEY_SAMPLE, HOT_KEY_SEED))
+    if inbound_only:
+        sampled = sampled.where(F.col("is_inbound"))
+    return hot_keys(sampled.select(F.col("sender_email").alias("_key")), "_key", hot_rows, 1 / HOT_KEY_SAMPLE)
+
+
+def sender_tiers(prepared: DataFrame, lists: DataFrame, hot: DataFrame,
+                 hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Attach ``priority`` of the sender's list to inbound rows (null otherwise).
 
     ``lists`` must hold one row per address (``email, priority``).
@@ -63,7 +81,7 @@ def sender_tiers(prepared: DataFrame, lists: DataFrame, hot_rows: int = HOT_KEY_
     keyed = prepared.withColumn("_key", F.when(F.col("is_inbound"), F.col("sender_email")))
     right = lists.select(F.col("email").alias("_key"), "priority")
     return salted_join(keyed, right, "_key", ["message_id", "ingested_at", "sender_email"],
-                       "left", hot_rows).drop("_key")
+                       "left", hot_rows, hot).drop("_key")
 
 
 def triage(messages: DataFrame, lists: DataFrame, tiers: DataFrame, *,
@@ -78,7 +96,7 @@ def triage(messages: DataFrame, lists: DataFrame, tiers: DataFrame, *,
     if not lists_resolved:
         lists = resolve_priority(lists.select("priority", "email"), tiers)
     names = rule_names(tiers)
-    labelled = sender_tiers(prepare_messages(messages), lists, hot_rows)
+    labelled = sender_tiers(prepare_messages(messages), lists, sender_hot_keys(messages, hot_rows), hot_rows)
     settings = broadcast_checked(tiers.select("priority", "tier", "rule_name", "banner_title", "banner_body"))
     joined = labelled.join(settings, "priority", "left")
     fired = F.col("tier").isNotNull()
@@ -129,7 +147,8 @@ def sender_in_list(messages: DataFrame, distinct_sets: DataFrame, hot_rows: int
     """One row per (message row, tier set holding its sender), any direction."""
     prepared = prepare_messages(messages).select("message_id", "ingested_at", F.col("sender_email").alias("_key"))
     right = distinct_sets.select(F.col("email").alias("_key"), "tier")
-    return salted_join(prepared, right, "_key", ["message_id", "ingested_at"], "inner", hot_rows) \
+    hot = sender_hot_keys(messages, hot_rows, inbound_only=False)
+    return salted_join(prepared, right, "_key", ["message_id", "ingested_at"], "inner", hot_rows, hot) \
         .select("message_id", "tier")
 
 
@@ -138,7 +157,8 @@ def sender_not_in_list(messages: DataFrame, lists: DataFrame, hot_rows: int = HO
     prepared = (prepare_messages(messages).where(F.col("is_inbound"))
                 .withColumn("_key", F.col("sender_email")))
     right = lists.select(F.col("email").alias("_key"))
-    return salted_join(prepared, right, "_key", ["message_id", "ingested_at"], "left_anti", hot_rows) \
+    hot = sender_hot_keys(messages, hot_rows)
+    return salted_join(prepared, right, "_key", ["message_id", "ingested_at"], "left_anti", hot_rows, hot) \
         .select("message_id", "sender_email", "verdict")
 
 

@@ -33,6 +33,20 @@ def append_batch(root: str, batch_id: int, parts: dict[str, DataFrame]) -> str:
     return pub.publish_snapshot(spark, root, pub.version_name(batch_id), parts)
 
 
+def stream_table_at(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A parquet table path as a stream, whether it is one file or a folder of parts.
+
+    A single file is streamed from its folder with a file-name filter; a
+    folder is streamed whole, so new part files landing in it are picked up.
+    """
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    is_file = len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").rsplit("/", 1)[-1])
+    if is_file:
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return stream_table(spark, folder, schema, name)
+    return stream_table(spark, path, schema)
+
+
 def read_all_batches(spark: SparkSession, root: str, part: str, schema: T.StructType) -> DataFrame:
     """Union of ``part`` over every committed batch (the table's contents)."""
     attempts = [a for _, a in pub.complete_versions(spark, root)]

@@ -17,7 +17,7 @@ from cardtier.jobs import accounts as account_jobs
 from cardtier.operators import publish as pub
 from cardtier.operators import triage as tri
 from cardtier.plans import sync as sync_plan
-from cardtier.session import new_work_dir
+from cardtier.session import new_work_dir, table_path
 from cardtier.sources.tables import MESSAGES, REPORT_MAIL, Tables
 from cardtier.streaming import batches
 from cardtier.streaming.dedup import dedup_batch
@@ -120,7 +120,7 @@ def sync_stream(mail: DataFrame, tiers: DataFrame, lists_root: str, checkpoint:
 # ---- jobs over a tables folder ---------------------------------------------------
 
 def _messages_stream(spark: SparkSession, base: str) -> DataFrame:
-    return batches.stream_table(spark, base, MESSAGES, "messages.parquet")
+    return batches.stream_table_at(spark, table_path(base, "messages"), MESSAGES)
 
 
 def _direct_lists_root(spark: SparkSession, base: str) -> str:
@@ -156,6 +156,6 @@ def stream_dedup_messages(spark: SparkSession, base: str) -> DataFrame:
 def stream_sync(spark: SparkSession, base: str) -> DataFrame:
     """Sync the report mailbox as a stream; return the newest published lists."""
     root = new_work_dir(spark, "stream-sync")
-    mail = batches.stream_table(spark, base, REPORT_MAIL, "report_mail.parquet")
+    mail = batches.stream_table_at(spark, table_path(base, "report_mail"), REPORT_MAIL)
     sync_stream(mail, Tables(spark, base).tiers, root, root + "-checkpoint")
     return pub.read_lists(spark, root)
