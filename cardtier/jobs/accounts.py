@@ -35,14 +35,17 @@ def normalize_sql(spark: SparkSession, base: str) -> DataFrame:
 
 
 def active_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts whose record status counts as active (status 1)."""
     return acc.active_accounts(Tables(spark, base).accounts)
 
 
 def has_email(spark: SparkSession, base: str) -> DataFrame:
+    """Registrations with an address that is non-blank once trailing spaces are ignored."""
     return acc.has_email(Tables(spark, base).registrations)
 
 
 def assign_tier(spark: SparkSession, base: str) -> DataFrame:
+    """Active accounts with the tier their card code feeds; unmapped and staff codes drop out."""
     t = Tables(spark, base)
     return acc.assign_tier(t.accounts, t.tier_codes, t.tiers)
 
@@ -62,21 +65,25 @@ def require_at_sign(spark: SparkSession, base: str) -> DataFrame:
 
 
 def join_registrations(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts that have a registration, with its address as stored."""
     t = Tables(spark, base)
     return acc.join_registrations(t.accounts, t.registrations)
 
 
 def left_join_registrations(spark: SparkSession, base: str) -> DataFrame:
+    """Every account, with its registered address if there is one."""
     t = Tables(spark, base)
     return acc.left_join_registrations(t.accounts, t.registrations)
 
 
 def join_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts with their card-code description; codes without a description row drop out."""
     t = Tables(spark, base)
     return acc.join_codes(t.accounts, t.account_codes)
 
 
 def orphan_registrations(spark: SparkSession, base: str) -> DataFrame:
+    """Registrations pointing at no existing account: they can never reach a list."""
     t = Tables(spark, base)
     return acc.orphan_registrations(t.registrations, t.accounts)
 
@@ -108,11 +115,13 @@ def sort_by_count(spark: SparkSession, base: str) -> DataFrame:
 
 
 def unmapped_active_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Card codes held by active accounts that feed no tier, so their holders get no banner."""
     t = Tables(spark, base)
     return acc.unmapped_active_codes(t.accounts, t.account_codes, t.tier_codes)
 
 
 def shared_addresses(spark: SparkSession, base: str) -> DataFrame:
+    """Addresses registered on two or more accounts, with how many accounts and which codes."""
     t = Tables(spark, base)
     return acc.shared_addresses(t.registrations, t.accounts)
 
@@ -127,6 +136,7 @@ def quarantine_registrations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def staff_address_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Tier accounts registered with a staff or staff-subdomain address."""
     t = Tables(spark, base)
     return acc.staff_address_audit(acc.assign_tier(t.accounts, t.tier_codes, t.tiers), t.registrations)
 
@@ -151,11 +161,13 @@ def priority_dedup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def tier_extract(spark: SparkSession, base: str) -> DataFrame:
+    """The report query's per-tier extract: space-trimmed, lower-cased, non-staff addresses."""
     t = Tables(spark, base)
     return lst.tier_extract(t.accounts, t.registrations, t.tier_codes, t.tiers)
 
 
 def distinct_addresses(spark: SparkSession, base: str) -> DataFrame:
+    """Each tier's cleaned address set before priority resolution."""
     return lst.distinct_addresses(_candidates(Tables(spark, base)))
 
 
@@ -171,20 +183,24 @@ def list_union(spark: SparkSession, base: str) -> DataFrame:
 
 
 def list_intersect(spark: SparkSession, base: str) -> DataFrame:
+    """Addresses a lower tier shares with some higher tier."""
     return lst.list_intersect(lst.distinct_addresses(_candidates(Tables(spark, base))))
 
 
 def list_except(spark: SparkSession, base: str) -> DataFrame:
+    """Lower tiers' addresses after removing every higher tier's addresses."""
     t = Tables(spark, base)
     top = _tier_order(t)[0]["priority"]
     return lst.list_except(lst.distinct_addresses(_candidates(t)), top)
 
 
 def overlap_removed_count(spark: SparkSession, base: str) -> DataFrame:
+    """Memberships priority resolution removes (an address in three tiers counts twice)."""
     return lst.overlap_removed_count(lst.distinct_addresses(_candidates(Tables(spark, base))))
 
 
 def tier_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Addresses qualifying for several tiers, with all of them, the winner and the accounts."""
     return lst.tier_conflicts(_candidates(Tables(spark, base)))
 
 
@@ -195,6 +211,7 @@ def sort_addresses(spark: SparkSession, base: str) -> DataFrame:
 
 
 def list_sizes(spark: SparkSession, base: str) -> DataFrame:
+    """Per configured tier: cleaned and published list sizes, zero when empty."""
     t = Tables(spark, base)
     cand = _candidates(t)
     return lst.list_sizes(lst.distinct_addresses(cand), lst.resolve_priority(cand.select("priority", "email"), t.tiers),
@@ -202,6 +219,7 @@ def list_sizes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def staff_filtered_count(spark: SparkSession, base: str) -> DataFrame:
+    """Per configured tier: candidate rows dropped for the staff domain, repeats included."""
     t = Tables(spark, base)
     return lst.staff_filtered_count(acc.assign_tier(t.accounts, t.tier_codes, t.tiers), t.registrations, t.tiers)
 

@@ -30,10 +30,12 @@ def scan_mail(spark: SparkSession, base: str) -> DataFrame:
 
 
 def mime_parts(spark: SparkSession, base: str) -> DataFrame:
+    """Every leaf MIME part of every message, with its type, file name and decoded size."""
     return mail_src.mime_parts(_mail(spark, base))
 
 
 def first_csv_part(spark: SparkSession, base: str) -> DataFrame:
+    """Each message's first CSV attachment by type or file name (nulls when none)."""
     return mail_src.csv_parts(_mail(spark, base)).select(
         "seq", "has_csv", "filename", "content_type", "payload_bytes")
 
@@ -65,6 +67,7 @@ def csv_first_column(spark: SparkSession, base: str) -> DataFrame:
 
 
 def route_by_subject(spark: SparkSession, base: str) -> DataFrame:
+    """Messages matched to tiers by case-insensitive substring of the tier subject."""
     t = Tables(spark, base)
     env = mail_src.envelopes(_mail(spark, base))
     return rep.route_by_subject(env, rep.tier_settings(t.tiers)).select("seq", "tier")
@@ -89,6 +92,7 @@ def fill_missing_tiers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def report_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Per tier: reports found and the chosen attachment's name and decoded size."""
     run = _plan(spark, base)
     return (run.chosen.join(run.parts, "seq", "left")
             .select("tier", F.col("matched").alias("reports_found"),
@@ -133,6 +137,7 @@ def publish_lists(spark: SparkSession, base: str) -> DataFrame:
 
 
 def list_payload_json(spark: SparkSession, base: str) -> DataFrame:
+    """One upload document per tier: the synced addresses as a sorted JSON array."""
     return pub.list_payloads(sync_lists(spark, base), Tables(spark, base).tiers)
 
 
@@ -191,5 +196,6 @@ def list_changes(spark: SparkSession, base: str, night_a=None, night_b=None) ->
 
 
 def report_delivery_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Per noon-to-noon night and tier: copies, on-time copies, CSVs, forwards, last seq."""
     from cardtier.plans import history
     return history.delivery_audit(_mail(spark, base), Tables(spark, base).tiers)

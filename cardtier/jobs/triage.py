@@ -25,6 +25,7 @@ from cardtier.sources.tables import Tables
 
 def triage_frame(spark: SparkSession, base: str, keep: list[str] | None = None,
                  hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Triage of the folder's messages against the lists built from its account tables."""
     t = Tables(spark, base)
     lists = account_jobs.build_lists_direct(spark, base)
     return tri.triage(t.messages, lists, t.tiers, keep=keep, hot_rows=hot_rows)
@@ -46,44 +47,54 @@ def _sets_triage(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rule_full(spark: SparkSession, base: str) -> DataFrame:
+    """Whether the full tier's detection rule fires, per message row."""
     return tri.rule_fired(_sets_triage(spark, base), "full")
 
 
 def rule_digital(spark: SparkSession, base: str) -> DataFrame:
+    """Whether the digital tier's rule fires: in digital, not in full."""
     return tri.rule_fired(_sets_triage(spark, base), "digital")
 
 
 def rule_limited(spark: SparkSession, base: str) -> DataFrame:
+    """Whether the limited tier's rule fires: in limited, in neither higher list."""
     return tri.rule_fired(_sets_triage(spark, base), "limited")
 
 
 def attach_banner(spark: SparkSession, base: str) -> DataFrame:
+    """The firing tier rule's name, banner title and body per message row."""
     return tri.attach_banner(_sets_triage(spark, base))
 
 
 def auto_benign(spark: SparkSession, base: str) -> DataFrame:
+    """Whether the patron automation classifies the message row Benign."""
     return tri.auto_benign(_sets_triage(spark, base))
 
 
 def auto_malicious(spark: SparkSession, base: str) -> DataFrame:
+    """Whether the quarantine automation classifies the message row Malicious."""
     return tri.auto_malicious(_sets_triage(spark, base))
 
 
 def any_flagged_rule(spark: SparkSession, base: str) -> DataFrame:
+    """Whether a rule already flagged on arrival is one of the tier rules."""
     t = Tables(spark, base)
     return tri.flagged_on_arrival(t.messages, t.tiers)
 
 
 def inbound_only(spark: SparkSession, base: str) -> DataFrame:
+    """Inbound message rows with the sender address as stored."""
     return tri.inbound_only(Tables(spark, base).messages)
 
 
 def sender_in_list(spark: SparkSession, base: str) -> DataFrame:
+    """One row per message row and per tier set holding its sender, any direction."""
     t = Tables(spark, base)
     return tri.sender_in_list(t.messages, account_jobs.distinct_addresses(spark, base))
 
 
 def sender_not_in_list(spark: SparkSession, base: str) -> DataFrame:
+    """Inbound message rows whose sender is in no list: what the quarantine rule can act on."""
     t = Tables(spark, base)
     return tri.sender_not_in_list(t.messages, account_jobs.build_lists_direct(spark, base))
 
@@ -109,6 +120,7 @@ def case_mismatch_senders(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hourly_inbound_volume(spark: SparkSession, base: str) -> DataFrame:
+    """Inbound mail per UTC hour: total, from listed senders, classified Malicious."""
     tr = triage_frame(spark, base).where("is_inbound")
     return (tr.groupBy(utc_hour("received_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("inbound"),
@@ -117,6 +129,7 @@ def hourly_inbound_volume(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sender_domain_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per sender domain: inbound volume, listed share and model-malicious count."""
     tr = triage_frame(spark, base).where(F.col("is_inbound") & F.col("sender_email").isNotNull())
     out = tr.groupBy(email_domain("sender_email").alias("domain")).agg(
         F.count(F.lit(1)).alias("messages"),
@@ -154,6 +167,7 @@ def approx_daily_unique_senders(spark: SparkSession, base: str, rsd: float = 0.0
 
 
 def late_messages(spark: SparkSession, base: str, lag_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Messages that landed more than ``lag_seconds`` after they were received."""
     m = Tables(spark, base).messages
     lag_us = F.unix_micros("ingested_at") - F.unix_micros("received_at")
     return (m.where(lag_us > F.lit(lag_seconds * 1_000_000))

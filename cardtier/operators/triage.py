@@ -118,17 +118,20 @@ def rule_fired(triaged: DataFrame, tier: str) -> DataFrame:
 
 
 def attach_banner(triaged: DataFrame) -> DataFrame:
+    """Banner columns of the firing tier rule; no tier, no banner."""
     return triaged.select(
         "message_id", "tier", "rule_name", "banner_title", "banner_body",
         F.when(F.col("tier").isNotNull(), F.lit("informational")).alias("severity"))
 
 
 def auto_benign(triaged: DataFrame) -> DataFrame:
+    """``message_id, benign``: inbound and a tier rule fired or was flagged on arrival."""
     return triaged.select("message_id", F.coalesce(F.col("classification") == "Benign",
                                                    F.lit(False)).alias("benign"))
 
 
 def auto_malicious(triaged: DataFrame) -> DataFrame:
+    """``message_id, malicious``: inbound, not benign, verdict exactly 'malicious'."""
     return triaged.select("message_id", F.coalesce(F.col("classification") == "Malicious",
                                                    F.lit(False)).alias("malicious"))
 
@@ -139,6 +142,7 @@ def flagged_on_arrival(messages: DataFrame, tiers: DataFrame) -> DataFrame:
 
 
 def inbound_only(messages: DataFrame) -> DataFrame:
+    """Rows whose ``type.inbound`` is true, with the raw sender address."""
     return messages.where(F.col("type").getField("inbound") == F.lit(True)).select(
         "message_id", "received_at", sender_address("sender").alias("sender_email_raw"))
 

@@ -140,6 +140,7 @@ def stream_triage(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_triage_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Triage the messages as a stream; return the running totals per day, tier and class."""
     out = new_work_dir(spark, "stream-counts")
     triage_counts_stream(_messages_stream(spark, base), _direct_lists_root(spark, base),
                          Tables(spark, base).tiers, out, out + "-checkpoint")
@@ -147,6 +148,7 @@ def stream_triage_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_dedup_messages(spark: SparkSession, base: str) -> DataFrame:
+    """De-duplicate the messages as a stream; return each id's first landing."""
     out = new_work_dir(spark, "stream-dedup")
     dedup_stream(_messages_stream(spark, base), out, out + "-checkpoint")
     rows = batches.read_all_batches(spark, out, "rows", MESSAGES)

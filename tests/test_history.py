@@ -79,6 +79,7 @@ def test_failed_night_keeps_previous_lists_and_consumes_nothing(spark):
     def at(days, seq, content):
         return (seq, day + dt.timedelta(days=days, minutes=seq % 20), content)
 
+    # A made-up mailbox: three nights, the second night's full report is corrupt.
     rows = [
         at(0, 1, message("Full Export", [csv_part(b"a@x.org\r\n")])),
         at(0, 2, message("Digital Export", [csv_part(b"d@x.org\r\n")])),

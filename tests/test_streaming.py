@@ -79,6 +79,7 @@ def test_failed_sync_batch_publishes_nothing(spark, scratch):
     import pyarrow as pa
     landing, root, ck = f"{scratch}/in", f"{scratch}/lists", f"{scratch}/ck"
     os.makedirs(landing)
+    # A made-up report whose attachment holds an invalid UTF-8 byte.
     bad = message("Full Export", [csv_part(b"bad\xff@x.org\r\n")])
     pq.write_table(pa.table({"seq": [1], "received_at": pa.array([dt.datetime(2026, 12, 1, 23)], pa.timestamp("us", "UTC")),
                              "content": [bad]}), f"{landing}/m1.parquet")
