@@ -52,14 +52,16 @@ def complete_versions(spark: SparkSession, root: str) -> list:
     return [(r["version"], r["attempt"]) for r in rows]
 
 
-def publish_snapshot(spark: SparkSession, root: str, version: str, parts: dict[str, DataFrame]) -> str:
+def publish_snapshot(spark: SparkSession, root: str, version: str, parts: dict[str, DataFrame],
+                     done: dict[str, str] | None = None) -> str:
     """Write every DataFrame in ``parts`` into a new attempt of ``version``.
 
     Returns the attempt folder.  Skips the write when the version is
-    already complete, so replaying a run is harmless.
+    already complete, so replaying a run is harmless.  ``done`` may pass
+    the complete versions when the caller has just read them.
     """
     root = root.rstrip("/")
-    done = dict(complete_versions(spark, root))
+    done = dict(complete_versions(spark, root)) if done is None else done
     if version in done:
         return done[version]
     attempt = f"{root}/v={version}/attempt={uuid.uuid4().hex[:12]}"

@@ -118,9 +118,10 @@ def plan_sync(mail: DataFrame, tiers: DataFrame, domain: str = STAFF_DOMAIN,
     return SyncRun(routed, chosen, parts, values, cleaned, lists, metrics, consumed, status)
 
 
-def consumed_so_far(spark: SparkSession, root: str) -> DataFrame | None:
+def consumed_so_far(spark: SparkSession, root: str, done: dict[str, str] | None = None) -> DataFrame | None:
     """Messages consumed by every complete snapshot under ``root`` (None before the first)."""
-    attempts = [a for _, a in pub.complete_versions(spark, root)]
+    done = dict(pub.complete_versions(spark, root)) if done is None else done
+    attempts = list(done.values())
     if not attempts:
         return None
     return spark.read.schema(CONSUMED).parquet(*[f"{a}/consumed" for a in attempts])
@@ -139,7 +140,7 @@ def run_sync(spark: SparkSession, mail: DataFrame, tiers: DataFrame, root: str,
     done = dict(pub.complete_versions(spark, root))
     if version in done:
         return done[version]
-    run = plan_sync(mail, tiers, domain, consumed_so_far(spark, root))
+    run = plan_sync(mail, tiers, domain, consumed_so_far(spark, root, done))
     if run.failed():
         return None
     # Lists and metrics both read the decoded CSV values: keep them for the
@@ -150,6 +151,6 @@ def run_sync(spark: SparkSession, mail: DataFrame, tiers: DataFrame, root: str,
             "lists": run.lists,
             "metrics": run.metrics.select([F.col(f.name).cast(f.dataType) for f in METRICS.fields]),
             "consumed": run.consumed,
-        })
+        }, done)
     finally:
         run.values.unpersist()
