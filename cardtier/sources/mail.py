@@ -76,9 +76,9 @@ RECORDS = T.StructType([
 
 # ---- per-message helpers (run on executors) --------------------------------
 
-def _message(content: bytes, headers_only: bool = False):
+def _message(content: bytes, headers_only: bool = False, policy=email.policy.default):
     parser = email.parser.BytesHeaderParser if headers_only else email.parser.BytesParser
-    return parser(policy=email.policy.default).parsebytes(content)
+    return parser(policy=policy).parsebytes(content or b"")
 
 
 def _header_text(msg, name: str) -> str | None:
@@ -99,7 +99,10 @@ def envelope_of(content: bytes) -> tuple[str | None, str | None, object]:
     """Subject (unfolded, decoded), From address as written, Date as UTC."""
     msg = _message(content, headers_only=True)
     subject = _header_text(msg, "subject")
-    raw_from = msg.get("from", failobj=None)
+    try:
+        raw_from = msg.get("from", failobj=None)
+    except Exception:
+        raw_from = _message(content, True, email.policy.compat32).get("from", failobj=None)
     from_address = email.utils.parseaddr(str(raw_from))[1] if raw_from is not None else None
     date_value = None
     raw_date = msg.get("date", failobj=None)
@@ -116,8 +119,18 @@ def envelope_of(content: bytes) -> tuple[str | None, str | None, object]:
 
 
 def leaf_parts(content: bytes) -> list[tuple[str, str, bytes]]:
-    """Depth-first leaf parts: (content type, file name or '', decoded payload)."""
-    msg = _message(content)
+    """Depth-first leaf parts: (content type, file name or '', decoded payload).
+
+    Malformed headers that the strict policy cannot read fall back to the
+    permissive legacy parser, so one broken message never fails a job.
+    """
+    try:
+        return _leaves(_message(content))
+    except Exception:
+        return _leaves(_message(content, policy=email.policy.compat32))
+
+
+def _leaves(msg) -> list[tuple[str, str, bytes]]:
     out = []
     for part in msg.walk():
         if part.is_multipart():

@@ -187,3 +187,20 @@ def test_next_run_skips_consumed_mail(spark, scratch):
 def test_date_header_without_zone_is_utc():
     content = message("x", date="Mon, 30 Nov 2026 23:05:00 -0000")
     assert M.envelope_of(content)[2] == dt.datetime(2026, 11, 30, 23, 5, tzinfo=dt.timezone.utc)
+
+
+def test_malformed_messages_do_not_fail(spark):
+    # Made-up broken mail: junk bytes, a bad encoded word, a truncated multipart.
+    junk = [
+        (1, b"\x00\xff not a message"),
+        (2, b"Subject: =?utf-8?b?!!!?=\r\nFrom: <<<\r\nDate: someday\r\n\r\nbody"),
+        (3, b"Subject: Full Export\r\nContent-Type: multipart/mixed; boundary=zz\r\n\r\n--zz\r\n"
+            b"Content-Type: text/csv; name*=bad''x\r\n\r\na@x.org\r\n"),
+        (4, b""),
+    ]
+    mail = mailbox(spark, junk)
+    assert M.envelopes(mail).count() == 4
+    assert M.mime_parts(mail).count() >= 3
+    run = S.plan_sync(mail, tiers(spark))
+    assert not run.failed()
+    assert lists_of(run)["full"] == {"a@x.org"}
