@@ -204,3 +204,17 @@ def test_malformed_messages_do_not_fail(spark):
     run = S.plan_sync(mail, tiers(spark))
     assert not run.failed()
     assert lists_of(run)["full"] == {"a@x.org"}
+
+
+def test_landed_eml_files_feed_the_sync(spark, scratch):
+    # Made-up landed mail files named by mailbox position.
+    folder = f"{scratch}/inbox"
+    import os
+    os.makedirs(folder)
+    for seq, content in [(7, message("Full Export", [csv_part(b"old@x.org\r\n")])),
+                         (12, message("Full Export", [csv_part(b"new@x.org\r\n")]))]:
+        with open(f"{folder}/{seq}.eml", "wb") as f:
+            f.write(content)
+    mail = M.read_eml_files(spark, folder)
+    assert sorted(r["seq"] for r in mail.collect()) == [7, 12]
+    assert lists_of(S.plan_sync(mail, tiers(spark)))["full"] == {"new@x.org"}
