@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardtier.config import MAX_CONFIG_ROWS
+from cardtier.sources.tables import plan_key
 
 # A key whose probe side holds at least this many rows is split across
 # ceil(rows / HOT_KEY_ROWS) tasks.
@@ -26,7 +27,7 @@ HOT_KEY_SEED = 17
 
 # Row counts of checked plans (by semantic hash): each configuration plan is
 # counted once per process, not once per job that joins it.
-_SIZES: dict[int, int] = {}
+_SIZES: dict[tuple, int] = {}
 
 
 def broadcast_checked(df: DataFrame, max_rows: int = MAX_CONFIG_ROWS) -> DataFrame:
@@ -34,7 +35,7 @@ def broadcast_checked(df: DataFrame, max_rows: int = MAX_CONFIG_ROWS) -> DataFra
 
     Above the bound Catalyst and AQE choose the join strategy themselves.
     """
-    key = df.semanticHash()
+    key = plan_key(df)
     if key not in _SIZES:
         _SIZES[key] = df.limit(max_rows + 1).count()
     return F.broadcast(df) if _SIZES[key] <= max_rows else df

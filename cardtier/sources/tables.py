@@ -150,7 +150,12 @@ class Tables:
         raise AttributeError(name)
 
 
-_CONFIG_ROWS: dict[int, list] = {}
+_CONFIG_ROWS: dict[tuple, list] = {}
+
+
+def plan_key(df: DataFrame) -> tuple:
+    """Identity of a small query for memoising: plan hash, input files and schema."""
+    return df.semanticHash(), tuple(sorted(df.inputFiles())), df.schema.json()
 
 
 def collect_config(df: DataFrame, order_by: str | None = None,
@@ -163,7 +168,7 @@ def collect_config(df: DataFrame, order_by: str | None = None,
     """
     if order_by:
         df = df.orderBy(order_by)
-    key = df.semanticHash()
+    key = plan_key(df)
     if key not in _CONFIG_ROWS:
         rows = df.limit(max_rows + 1).collect()
         if len(rows) > max_rows:
