@@ -26,7 +26,8 @@ from datetime import timezone
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardtier.sources.tables import REPORT_MAIL, read_table
@@ -171,9 +172,8 @@ def csv_first_fields(text: str) -> Iterator[str]:
 def _envelopes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
         subjects, froms, dates = [], [], []
-        contents = b.column("content").to_pylist()
-        for content in contents:
-            s, f, d = envelope_of(content)
+        for head in b.column("head").to_pylist():
+            s, f, d = envelope_of(head)
             subjects.append(s)
             froms.append(f)
             dates.append(d)
@@ -181,7 +181,7 @@ def _envelopes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             b.column("seq"), b.column("received_at"),
             pa.array(subjects, pa.string()), pa.array(froms, pa.string()),
             pa.array(dates, pa.timestamp("us", tz="UTC")),
-            pa.array([len(c) for c in contents], pa.int64()),
+            b.column("size_bytes").cast(pa.int64()),
         ], schema=_arrow_schema(ENVELOPE))
 
 
@@ -255,7 +255,6 @@ def read_eml_files(spark: SparkSession, path: str) -> DataFrame:
     ``seq`` is the number at the start of the file name (mailbox position),
     which must be unique; ``received_at`` is the file's modification time.
     """
-    from pyspark.sql import functions as F
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.eml")
              .option("recursiveFileLookup", "true").load(path))
     name = F.regexp_extract(F.col("path"), r"([0-9]+)[^/]*$", 1)
@@ -264,9 +263,25 @@ def read_eml_files(spark: SparkSession, path: str) -> DataFrame:
                         F.col("content"))
 
 
+def header_block(content: str = "content") -> Column:
+    """The bytes before the first blank line (CR LF or LF): a message's headers.
+
+    Cut in the JVM, byte for byte, so only headers travel to Python; the
+    string view of the bytes is never validated or decoded.
+    """
+    text = F.col(content).cast("string")
+    return F.substring_index(F.substring_index(text, "\r\n\r\n", 1), "\n\n", 1).cast("binary")
+
+
 def envelopes(mail: DataFrame) -> DataFrame:
-    """``seq, received_at, subject, from_address, date_header, size_bytes``."""
-    return mail.select("seq", "received_at", "content").mapInArrow(_envelopes, ENVELOPE)
+    """``seq, received_at, subject, from_address, date_header, size_bytes``.
+
+    Only the header block of each message is parsed in Python; the size is
+    taken in the JVM.
+    """
+    return (mail.select("seq", "received_at", header_block().alias("head"),
+                        F.octet_length("content").cast("long").alias("size_bytes"))
+            .mapInArrow(_envelopes, ENVELOPE))
 
 
 def mime_parts(mail: DataFrame) -> DataFrame:
