@@ -75,3 +75,14 @@ def test_salted_triage_equals_plain(spark, sf0001):
     plain = sorted(map(str, jobs.triage_frame(spark, sf0001).collect()))
     salted = sorted(map(str, jobs.triage_frame(spark, sf0001, hot_rows=20).collect()))
     assert plain == salted
+
+
+def test_salted_anti_and_inner_sender_joins(spark):
+    sets = spark.createDataFrame(SETS, "tier string, priority int, email string")
+    lists = sets.where("tier = 'full' OR email = 'l@x.org'")
+    many = CASES * 5
+    msgs = messages(spark, [(i, *c[1:]) for i, c in enumerate(many)])
+    for fn, right in ((T.sender_not_in_list, lists), (T.sender_in_list, sets)):
+        plain = sorted(map(str, fn(msgs, right, hot_rows=10**9).collect()))
+        salted = sorted(map(str, fn(msgs, right, hot_rows=1).collect()))
+        assert plain == salted and plain
