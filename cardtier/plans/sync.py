@@ -78,8 +78,13 @@ def fetch_messages(mail: DataFrame, seqs: list[int]) -> DataFrame:
 
 
 def plan_sync(mail: DataFrame, tiers: DataFrame, domain: str = STAFF_DOMAIN,
-              already_consumed: DataFrame | None = None) -> SyncRun:
-    """Build the lazy plan of one run over ``mail`` (``seq, received_at, content``)."""
+              already_consumed: DataFrame | None = None,
+              previous_cleaned: DataFrame | None = None) -> SyncRun:
+    """Build the lazy plan of one run over ``mail`` (``seq, received_at, content``).
+
+    ``previous_cleaned`` (``tier, priority, email``), when given, stands in
+    for every tier whose status is not ``ok``: the keep-previous policy.
+    """
     if already_consumed is not None:
         mail = mail.join(already_consumed.select("seq"), "seq", "left_anti")
     tier_rows = rep.tier_settings(tiers)
@@ -97,10 +102,14 @@ def plan_sync(mail: DataFrame, tiers: DataFrame, domain: str = STAFF_DOMAIN,
     tier_of_seq = F.broadcast(chosen.where(F.col("seq").isNotNull()).select("seq", "tier", "priority"))
     values = rep.clean_values(mail_src.csv_records(chosen_mail).join(tier_of_seq, "seq"), domain)
     cleaned = values.where("keep").select("tier", "priority", "email").distinct()
-    lists = resolve_priority(cleaned.select("priority", "email"), tiers)
-
     facts = chosen.join(parts, "seq", "left")
     status = facts.select("tier", rep.report_status(F.col("seq"), F.col("has_csv"), F.col("chars")).alias("status"))
+    if previous_cleaned is not None:
+        unusable = F.broadcast(status.where(F.col("status") != "ok").select("tier"))
+        kept = previous_cleaned.select("tier", "priority", "email").join(unusable, "tier", "left_semi")
+        cleaned = cleaned.unionByName(kept)
+    lists = resolve_priority(cleaned.select("priority", "email"), tiers)
+
     staff = values.groupBy("tier").agg(F.count_if("staff").alias("staff_filtered"))
     n_clean = cleaned.groupBy("tier").agg(F.count(F.lit(1)).alias("cleaned"))
     n_pub = lists.groupBy("tier").agg(F.count(F.lit(1)).alias("published"))
@@ -127,22 +136,34 @@ def consumed_so_far(spark: SparkSession, root: str, done: dict[str, str] | None
     return spark.read.schema(CONSUMED).parquet(*[f"{a}/consumed" for a in attempts])
 
 
+ON_MISSING = ("empty", "keep", "fail")
+
+
 def run_sync(spark: SparkSession, mail: DataFrame, tiers: DataFrame, root: str, version: str,
-             domain: str = STAFF_DOMAIN) -> str | None:
+             domain: str = STAFF_DOMAIN, on_missing: str = "empty") -> str | None:
     """Run one sync and publish it as snapshot ``version`` under ``root``.
 
     Mail consumed by earlier snapshots under ``root`` is left out, as if it
-    had been deleted after those runs.  Returns the snapshot attempt folder,
-    or None when the run failed (then nothing is written and the previous
-    snapshot stays the newest).  A version that is already complete is
-    returned as it is.
+    had been deleted after those runs.  A tier without a usable report (no
+    message, no CSV, empty CSV) is published empty (``on_missing="empty"``),
+    keeps its cleaned set from the newest snapshot (``"keep"``), or fails
+    the run (``"fail"``).  Returns the snapshot attempt folder, or None when
+    the run failed (then nothing is written and the previous snapshot stays
+    the newest).  A version that is already complete is returned as it is.
     """
+    if on_missing not in ON_MISSING:
+        raise ValueError(f"on_missing must be one of {ON_MISSING}")
     done = dict(pub.complete_versions(spark, root))
     if version in done:
         return done[version]
-    run = plan_sync(mail, tiers, domain, consumed_so_far(spark, root, done))
+    previous = None
+    if on_missing == "keep" and done:
+        previous = pub.read_part(spark, done[max(done)], "cleaned", pub.LISTS)
+    run = plan_sync(mail, tiers, domain, consumed_so_far(spark, root, done), previous)
     if run.failed():
         return None
+    if on_missing == "fail" and run.status.where(F.col("status") != "ok").limit(1).count() > 0:
+        return None
     # Lists and metrics both read the decoded CSV values: keep them for the
     # run so attachments are parsed once.  Lost blocks are recomputed.
     run.values.persist()
@@ -151,6 +172,7 @@ def run_sync(spark: SparkSession, mail: DataFrame, tiers: DataFrame, root: str,
             "lists": run.lists,
             "metrics": run.metrics.select([F.col(f.name).cast(f.dataType) for f in METRICS.fields]),
             "consumed": run.consumed,
+            "cleaned": run.cleaned,
         }, done)
     finally:
         run.values.unpersist()

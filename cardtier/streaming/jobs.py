@@ -98,7 +98,7 @@ class SyncRunFailed(RuntimeError):
 
 
 def sync_stream(mail: DataFrame, tiers: DataFrame, lists_root: str, checkpoint: str,
-                domain: str = STAFF_DOMAIN, available_now: bool = True):
+                domain: str = STAFF_DOMAIN, available_now: bool = True, on_missing: str = "empty"):
     """Sync each micro-batch of newly landed report mail into snapshot ``batch_id``.
 
     The checkpoint records which messages were consumed, instead of deleting
@@ -110,9 +110,11 @@ def sync_stream(mail: DataFrame, tiers: DataFrame, lists_root: str, checkpoint:
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        attempt = sync_plan.run_sync(spark, batch, tiers, lists_root, pub.version_name(batch_id), domain)
+        attempt = sync_plan.run_sync(spark, batch, tiers, lists_root, pub.version_name(batch_id), domain,
+                                     on_missing)
         if attempt is None:
-            raise SyncRunFailed(f"batch {batch_id}: a chosen report is not valid UTF-8")
+            raise SyncRunFailed(f"batch {batch_id}: the run failed (invalid UTF-8 in a chosen report, "
+                                f"or a missing report under on_missing='fail')")
 
     return batches.run(mail, handle, checkpoint, available_now)
 

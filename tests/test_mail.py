@@ -218,3 +218,22 @@ def test_landed_eml_files_feed_the_sync(spark, scratch):
     mail = M.read_eml_files(spark, folder)
     assert sorted(r["seq"] for r in mail.collect()) == [7, 12]
     assert lists_of(S.plan_sync(mail, tiers(spark)))["full"] == {"new@x.org"}
+
+
+def test_missing_report_policies(spark, scratch):
+    t = tiers(spark)
+    first = [(1, message("Full Export", [csv_part(b"a@x.org\r\nb@x.org\r\n")])),
+             (2, message("Digital Export", [csv_part(b"b@x.org\r\nd@x.org\r\n")]))]
+    later = first + [(3, message("Digital Export", [csv_part(b"e@x.org\r\nb@x.org\r\n")]))]
+    got = {}
+    for policy in ("empty", "keep", "fail"):
+        root = f"{scratch}/{policy}"
+        S.run_sync(spark, mailbox(spark, first), t, root, pub.version_name(1))
+        S.run_sync(spark, mailbox(spark, later), t, root, pub.version_name(2), on_missing=policy)
+        got[policy] = ({(r["tier"], r["email"]) for r in pub.read_lists(spark, root).collect()},
+                       len(pub.complete_versions(spark, root)))
+    assert got["empty"] == ({("digital", "e@x.org"), ("digital", "b@x.org")}, 2)
+    # Full had no new report: keep its previous set, which still outranks digital for b.
+    assert got["keep"] == ({("full", "a@x.org"), ("full", "b@x.org"), ("digital", "e@x.org")}, 2)
+    # Fail: the second run publishes nothing, the first snapshot stays.
+    assert got["fail"] == ({("full", "a@x.org"), ("full", "b@x.org"), ("digital", "d@x.org")}, 1)
