@@ -46,27 +46,32 @@ def any_flagged(names: Column, wanted: list[str]) -> Column:
     return F.coalesce(F.arrays_overlap(names, F.array(*[F.lit(w) for w in wanted])), F.lit(False))
 
 
-def prepare_messages(messages: DataFrame) -> DataFrame:
-    """Flatten the nested message record into the columns triage needs."""
+def prepare_messages(messages: DataFrame, fold_sender: bool = True) -> DataFrame:
+    """Flatten the nested message record into the columns triage needs.
+
+    ``sender_email`` is the From address trimmed and lower-cased, as the
+    lists are; ``fold_sender=False`` keeps it exactly as written, for a
+    case-sensitive match.
+    """
     raw = sender_address("sender")
     return messages.select(
         "message_id", "received_at", "ingested_at",
         is_inbound("type").alias("is_inbound"),
         raw.alias("sender_raw"),
-        normalize_address(raw).alias("sender_email"),
+        (normalize_address(raw) if fold_sender else raw).alias("sender_email"),
         "verdict",
         flagged_names("flagged_rules").alias("incoming_rules"),
     )
 
 
 def sender_hot_keys(messages: DataFrame, hot_rows: int = HOT_KEY_ROWS,
-                    inbound_only: bool = True) -> DataFrame:
+                    inbound_only: bool = True, fold_sender: bool = True) -> DataFrame:
     """Senders estimated to hold at least ``hot_rows`` rows, from a fixed-seed sample.
 
     The sample is taken before any column is derived, so only sampled rows
     are normalised; it decides how rows are spread, not which rows join.
     """
-    sampled = prepare_messages(messages.sample(False, HOT_KEY_SAMPLE, HOT_KEY_SEED))
+    sampled = prepare_messages(messages.sample(False, HOT_KEY_SAMPLE, HOT_KEY_SEED), fold_sender)
     if inbound_only:
         sampled = sampled.where(F.col("is_inbound"))
     return hot_keys(sampled.select(F.col("sender_email").alias("_key")), "_key", hot_rows, 1 / HOT_KEY_SAMPLE)
@@ -86,7 +91,7 @@ def sender_tiers(prepared: DataFrame, lists: DataFrame, hot: DataFrame,
 
 def triage(messages: DataFrame, lists: DataFrame, tiers: DataFrame, *,
            lists_resolved: bool = True, hot_rows: int = HOT_KEY_ROWS,
-           keep: list[str] | None = None) -> DataFrame:
+           keep: list[str] | None = None, fold_sender: bool = True) -> DataFrame:
     """Label every message row: tier, banner, flags and classification.
 
     ``lists`` holds ``tier, priority, email``; pass ``lists_resolved=False``
@@ -96,7 +101,8 @@ def triage(messages: DataFrame, lists: DataFrame, tiers: DataFrame, *,
     if not lists_resolved:
         lists = resolve_priority(lists.select("priority", "email"), tiers)
     names = rule_names(tiers)
-    labelled = sender_tiers(prepare_messages(messages), lists, sender_hot_keys(messages, hot_rows), hot_rows)
+    labelled = sender_tiers(prepare_messages(messages, fold_sender), lists,
+                            sender_hot_keys(messages, hot_rows, fold_sender=fold_sender), hot_rows)
     settings = broadcast_checked(tiers.select("priority", "tier", "rule_name", "banner_title", "banner_body"))
     joined = labelled.join(settings, "priority", "left")
     fired = F.col("tier").isNotNull()

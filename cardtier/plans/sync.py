@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,11 +79,15 @@ def fetch_messages(mail: DataFrame, seqs: list[int]) -> DataFrame:
 
 def plan_sync(mail: DataFrame, tiers: DataFrame, domain: str = STAFF_DOMAIN,
               already_consumed: DataFrame | None = None,
-              previous_cleaned: DataFrame | None = None) -> SyncRun:
+              previous_cleaned: DataFrame | None = None,
+              trusted: Column | None = None) -> SyncRun:
     """Build the lazy plan of one run over ``mail`` (``seq, received_at, content``).
 
     ``previous_cleaned`` (``tier, priority, email``), when given, stands in
     for every tier whose status is not ``ok``: the keep-previous policy.
+    ``trusted`` is an optional predicate over the envelope columns
+    (``subject, from_address, date_header, ...``); messages failing it are
+    neither chosen nor consumed, so only trusted senders can replace a list.
     """
     if already_consumed is not None:
         mail = mail.join(already_consumed.select("seq"), "seq", "left_anti")
@@ -92,7 +96,10 @@ def plan_sync(mail: DataFrame, tiers: DataFrame, domain: str = STAFF_DOMAIN,
     # Matched messages are few; checkpointing them keeps later actions from
     # parsing every header again.
     work_root(mail.sparkSession)
-    routed = rep.route_by_subject(mail_src.envelopes(mail), tier_rows).checkpoint(eager=True)
+    env = mail_src.envelopes(mail)
+    if trusted is not None:
+        env = env.where(F.coalesce(trusted, F.lit(False)))
+    routed = rep.route_by_subject(env, tier_rows).checkpoint(eager=True)
     latest = rep.latest_per_tier(routed)
     chosen = (config.join(latest, "tier", "left")
               .select("tier", "priority", "seq", "received_at",

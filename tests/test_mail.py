@@ -237,3 +237,15 @@ def test_missing_report_policies(spark, scratch):
     assert got["keep"] == ({("full", "a@x.org"), ("full", "b@x.org"), ("digital", "e@x.org")}, 2)
     # Fail: the second run publishes nothing, the first snapshot stays.
     assert got["fail"] == ({("full", "a@x.org"), ("full", "b@x.org"), ("digital", "d@x.org")}, 1)
+
+
+def test_untrusted_sender_cannot_replace_a_list(spark):
+    from pyspark.sql import functions as F
+    # A made-up report from an outside address.
+    spoof = message("Full Export", [csv_part(b"attacker@x.org\r\n")]).replace(
+        b"reports@example.test", b"someone@elsewhere.test")
+    real = message("Full Export", [csv_part(b"a@x.org\r\n")])
+    trusted = F.col("from_address") == "reports@example.test"
+    run = S.plan_sync(mailbox(spark, [(1, real), (2, spoof)]), tiers(spark), trusted=trusted)
+    assert lists_of(run)["full"] == {"a@x.org"}
+    assert [r["seq"] for r in run.consumed.collect()] == [1]

@@ -86,3 +86,11 @@ def test_salted_anti_and_inner_sender_joins(spark):
         plain = sorted(map(str, fn(msgs, right, hot_rows=10**9).collect()))
         salted = sorted(map(str, fn(msgs, right, hot_rows=1).collect()))
         assert plain == salted and plain
+
+
+def test_exact_sender_match_switch(spark):
+    tiers = spark.createDataFrame(TIERS, TIER_SCHEMA)
+    sets = spark.createDataFrame(SETS, "tier string, priority int, email string")
+    exact = {r["message_id"]: r["tier"] for r in
+             T.triage(messages(spark), sets, tiers, lists_resolved=False, fold_sender=False).collect()}
+    assert exact[1] == "full" and exact[11] is None
