@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cardtier.operators import lists as L
@@ -91,3 +93,19 @@ def test_build_lists_from_tables_is_disjoint_and_clean(spark, sf001):
     bad = lists.where(~F.col("email").contains("@") | F.col("email").endswith("@staff.example")
                       | (F.col("email") != F.lower(F.trim("email"))))
     assert bad.count() == 0
+
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(TIERS), st.sampled_from([f"a{i}@x" for i in range(12)])), max_size=30))
+def test_resolution_is_disjoint_and_keeps_the_union(spark, memberships):
+    rows = [(t, p, e) for (t, p), e in memberships]
+    sets = spark.createDataFrame(rows, "tier string, priority int, email string")
+    lists = [tuple(r) for r in L.resolve_priority(sets.select("priority", "email"), _tiers(spark)).collect()]
+    emails = [e for _, _, e in lists]
+    assert len(emails) == len(set(emails))
+    assert set(emails) == {e for _, _, e in rows}
+    best = {}
+    for t, p, e in rows:
+        best[e] = min(best.get(e, 99), p)
+    assert {(e, p) for _, p, e in lists} == set(best.items())

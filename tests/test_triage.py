@@ -94,3 +94,19 @@ def test_exact_sender_match_switch(spark):
     exact = {r["message_id"]: r["tier"] for r in
              T.triage(messages(spark), sets, tiers, lists_resolved=False, fold_sender=False).collect()}
     assert exact[1] == "full" and exact[11] is None
+
+
+def test_triage_agrees_with_membership_queries(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from cardtier.jobs import triage as jobs
+    tr = jobs.triage_frame(spark, sf001).where("is_inbound")
+    listed = tr.where(F.col("tier").isNotNull()).groupBy("message_id").count()
+    in_any = jobs.sender_in_list(spark, sf001).select("message_id").distinct()
+    inbound_ids = tr.select("message_id").distinct()
+    # Inbound rows with a tier are exactly those whose sender is in some set ...
+    assert listed.select("message_id").exceptAll(in_any.join(inbound_ids, "message_id")).count() == 0
+    assert in_any.join(inbound_ids, "message_id").exceptAll(listed.select("message_id")).count() == 0
+    # ... and the rest are exactly the rows the quarantine rule can act on.
+    unlisted = tr.where(F.col("tier").isNull()).count()
+    assert jobs.sender_not_in_list(spark, sf001).count() == unlisted
