@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cardtier.config import STAFF_DOMAIN
 from cardtier.jobs import accounts as account_jobs
 from cardtier.operators import publish as pub
 from cardtier.operators import reports as rep
+from cardtier.plans import history
 from cardtier.plans import sync as sync_plan
 from cardtier.session import new_work_dir, work_root
 from cardtier.sources import mail as mail_src
@@ -161,8 +163,7 @@ def reconcile_routes(spark: SparkSession, base: str, domain: str = STAFF_DOMAIN)
 
 # ---- nightly replay ---------------------------------------------------------
 
-def _replay(spark: SparkSession, base: str):
-    from cardtier.plans import history
+def _replay(spark: SparkSession, base: str) -> history.Replay:
     return history.replay(_mail(spark, base), Tables(spark, base).tiers)
 
 
@@ -178,9 +179,6 @@ def list_history_keep_mode(spark: SparkSession, base: str) -> DataFrame:
 
 def list_changes(spark: SparkSession, base: str, night_a=None, night_b=None) -> DataFrame:
     """Addresses added, removed or moved between two nights (default: the last two)."""
-    from pyspark.sql.window import Window
-
-    from cardtier.plans import history
     rp = _replay(spark, base)
     lists = rp.lists("clear")
     if night_a is None or night_b is None:
@@ -197,5 +195,4 @@ def list_changes(spark: SparkSession, base: str, night_a=None, night_b=None) ->
 
 def report_delivery_audit(spark: SparkSession, base: str) -> DataFrame:
     """Per noon-to-noon night and tier: copies, on-time copies, CSVs, forwards, last seq."""
-    from cardtier.plans import history
     return history.delivery_audit(_mail(spark, base), Tables(spark, base).tiers)
