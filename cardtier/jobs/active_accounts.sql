@@ -1,4 +1,4 @@
--- Active accounts, stated in SQL.
+-- active_accounts: Accounts whose record status counts as active (status 1).
 -- Addresses are normalised as the sync does: strip the whitespace set W at
 -- both ends, then lower-case ('İ' maps to 'i' plus U+0307, as in Unicode's
 -- full lower-case mapping, which this engine's lower() lacks).

@@ -1,4 +1,4 @@
--- Top senders, stated in SQL.
+-- top_senders: The k busiest inbound senders (a top-k report: the limit is the feature).
 -- Addresses are normalised as the sync does: strip the whitespace set W at
 -- both ends, then lower-case ('İ' maps to 'i' plus U+0307, as in Unicode's
 -- full lower-case mapping, which this engine's lower() lacks).
