@@ -28,7 +28,7 @@ def triage_frame(spark: SparkSession, base: str, keep: list[str] | None = None,
     """Triage of the folder's messages against the lists built from its account tables."""
     t = Tables(spark, base)
     lists = account_jobs.build_lists_direct(spark, base)
-    return tri.triage(t.messages, lists, t.tiers, keep=keep, hot_rows=hot_rows)
+    return tri.triage(t.messages, lists, t.tiers, lists_resolved=True, keep=keep, hot_rows=hot_rows)
 
 
 def triage_messages(spark: SparkSession, base: str) -> DataFrame:

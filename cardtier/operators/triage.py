@@ -90,13 +90,15 @@ def sender_tiers(prepared: DataFrame, lists: DataFrame, hot: DataFrame,
 
 
 def triage(messages: DataFrame, lists: DataFrame, tiers: DataFrame, *,
-           lists_resolved: bool = True, hot_rows: int = HOT_KEY_ROWS,
+           lists_resolved: bool = False, hot_rows: int = HOT_KEY_ROWS,
            keep: list[str] | None = None, fold_sender: bool = True) -> DataFrame:
     """Label every message row: tier, banner, flags and classification.
 
-    ``lists`` holds ``tier, priority, email``; pass ``lists_resolved=False``
-    when an address may sit in several tiers, and priority is resolved
-    first.  Row count is preserved, repeats included.
+    ``lists`` holds ``tier, priority, email``.  Priority is resolved on them
+    first, so an address in several tiers gets one banner and the join never
+    multiplies messages; pass ``lists_resolved=True`` only for lists that
+    are disjoint by construction (published snapshots, ``build_lists``).
+    Row count is preserved, repeats included.
     """
     if not lists_resolved:
         lists = resolve_priority(lists.select("priority", "email"), tiers)

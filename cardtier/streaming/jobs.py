@@ -57,7 +57,7 @@ def triage_stream(messages: DataFrame, lists_root: str, tiers: DataFrame, out_ro
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lists = pub.read_lists(spark, lists_root)
-        batches.append_batch(out_root, batch_id, {"rows": tri.triage(batch, lists, tiers)})
+        batches.append_batch(out_root, batch_id, {"rows": tri.triage(batch, lists, tiers, lists_resolved=True)})
 
     return batches.run(messages, handle, checkpoint, available_now)
 
@@ -73,7 +73,7 @@ def triage_counts_stream(messages: DataFrame, lists_root: str, tiers: DataFrame,
     spark = messages.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        labelled = tri.triage(batch, pub.read_lists(spark, lists_root), tiers)
+        labelled = tri.triage(batch, pub.read_lists(spark, lists_root), tiers, lists_resolved=True)
         counts = labelled.groupBy(utc_date("received_at").alias("day"), "tier", "classification") \
                          .agg(F.count(F.lit(1)).alias("messages"))
         before = batches.read_newest_batch(spark, out_root, "totals", COUNTS)
