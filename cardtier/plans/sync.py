@@ -2,15 +2,17 @@
 
 Plan per run:
 
-1. Parse headers of the pending mail (``mapInArrow``) and route by subject.
+1. Parse the header block of each pending message (``mapInArrow``) and
+   route by subject; mail consumed by earlier runs is left out first.
 2. Choose each tier's latest match: an aggregation on ``(tier, seq)`` only.
-3. Semi-join the raw mail to the chosen ``seq`` values (at most one per
-   tier, so the key set is broadcast) and decode only those attachments.
+3. Fetch the chosen messages with a ``seq IN (...)`` filter (at most one
+   per tier) that reaches the parquet scan, and decode only those
+   attachments.
 4. Clean the CSV values with column expressions, de-duplicate, resolve
    priority with one aggregation keyed by address.
-5. Publish lists, metrics and consumed messages as one snapshot, unless a
-   chosen attachment is not valid UTF-8, in which case the run fails and
-   publishes nothing.
+5. Publish lists, metrics, cleaned sets and consumed messages as one
+   snapshot, unless a chosen attachment is not valid UTF-8, in which case
+   the run fails and publishes nothing.
 """
 
 from __future__ import annotations
