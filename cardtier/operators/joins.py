@@ -1,9 +1,10 @@
 """Join helpers: size-checked broadcasts and a salted join for hot keys.
 
 Configuration tables are broadcast only after their row count is checked.
-Data-sized sides are never broadcast: they go through a shuffle join, and the
-keys that are hot on the probe side are salted so no single task receives a
-third of all rows.
+Data-sized sides get no broadcast hint: they go through a shuffle join
+(Spark may still broadcast them itself when its size statistics say they are
+small), and the keys that are hot on the probe side are salted so no single
+task receives a third of all rows.
 """
 
 from __future__ import annotations
