@@ -65,28 +65,40 @@ def prepare_messages(messages: DataFrame, fold_sender: bool = True) -> DataFrame
 
 
 def sender_hot_keys(messages: DataFrame, hot_rows: int = HOT_KEY_ROWS,
-                    inbound_only: bool = True, fold_sender: bool = True) -> DataFrame:
+                    inbound_only: bool = True, fold_sender: bool = True) -> DataFrame | None:
     """Senders estimated to hold at least ``hot_rows`` rows, from a fixed-seed sample.
 
     The sample is taken before any column is derived, so only sampled rows
     are normalised; it decides how rows are spread, not which rows join.
+    None when the table has fewer than ``hot_rows`` rows, so that no key can
+    be hot (a row count of a table scan reads only file footers).
     """
+    if messages.count() < hot_rows:
+        return None
     sampled = prepare_messages(messages.sample(False, HOT_KEY_SAMPLE, HOT_KEY_SEED), fold_sender)
     if inbound_only:
         sampled = sampled.where(F.col("is_inbound"))
     return hot_keys(sampled.select(F.col("sender_email").alias("_key")), "_key", hot_rows, 1 / HOT_KEY_SAMPLE)
 
 
-def sender_tiers(prepared: DataFrame, lists: DataFrame, hot: DataFrame,
+def _sender_join(left: DataFrame, right: DataFrame, salt_by: list[str], how: str, hot_rows: int,
+                 hot: DataFrame | None) -> DataFrame:
+    if hot is None:
+        return left.join(right, "_key", how)
+    return salted_join(left, right, "_key", salt_by, how, hot_rows, hot)
+
+
+def sender_tiers(prepared: DataFrame, lists: DataFrame, hot: DataFrame | None,
                  hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Attach ``priority`` of the sender's list to inbound rows (null otherwise).
 
-    ``lists`` must hold one row per address (``email, priority``).
+    ``lists`` must hold one row per address (``email, priority``); ``hot``
+    (from ``sender_hot_keys``) names the senders to salt, None for none.
     """
     keyed = prepared.withColumn("_key", F.when(F.col("is_inbound"), F.col("sender_email")))
     right = lists.select(F.col("email").alias("_key"), "priority")
-    return salted_join(keyed, right, "_key", ["message_id", "ingested_at", "sender_email"],
-                       "left", hot_rows, hot).drop("_key")
+    return _sender_join(keyed, right, ["message_id", "ingested_at", "sender_email"], "left",
+                        hot_rows, hot).drop("_key")
 
 
 def triage(messages: DataFrame, lists: DataFrame, tiers: DataFrame, *,
@@ -160,7 +172,7 @@ def sender_in_list(messages: DataFrame, distinct_sets: DataFrame, hot_rows: int
     prepared = prepare_messages(messages).select("message_id", "ingested_at", F.col("sender_email").alias("_key"))
     right = distinct_sets.select(F.col("email").alias("_key"), "tier")
     hot = sender_hot_keys(messages, hot_rows, inbound_only=False)
-    return salted_join(prepared, right, "_key", ["message_id", "ingested_at"], "inner", hot_rows, hot) \
+    return _sender_join(prepared, right, ["message_id", "ingested_at"], "inner", hot_rows, hot) \
         .select("message_id", "tier")
 
 
@@ -170,7 +182,7 @@ def sender_not_in_list(messages: DataFrame, lists: DataFrame, hot_rows: int = HO
                 .withColumn("_key", F.col("sender_email")))
     right = lists.select(F.col("email").alias("_key"))
     hot = sender_hot_keys(messages, hot_rows)
-    return salted_join(prepared, right, "_key", ["message_id", "ingested_at"], "left_anti", hot_rows, hot) \
+    return _sender_join(prepared, right, ["message_id", "ingested_at"], "left_anti", hot_rows, hot) \
         .select("message_id", "sender_email", "verdict")
 
 
