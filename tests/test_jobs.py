@@ -60,3 +60,11 @@ def test_reconcile_is_symmetric_difference(spark, sf001):
     want = {(e, d.get(e), m.get(e)) for e in set(d) | set(m) if d.get(e) != m.get(e)}
     got = {tuple(r) for r in mail_jobs.reconcile_routes(spark, sf001).collect()}
     assert got == want
+
+
+def test_work_folders_live_below_the_checkpoint_folder(spark):
+    from cardtier.session import new_work_dir, work_root
+    root = spark.sparkContext.getCheckpointDir()
+    assert work_root(spark) == root
+    a, b = new_work_dir(spark, "x"), new_work_dir(spark, "x")
+    assert a.startswith(root.rstrip("/") + "/") and a != b
