@@ -29,3 +29,13 @@ def test_messages_scan_reads_only_needed_fields(spark, sf0001):
     plan = physical(tri_jobs.triage_messages(spark, sf0001))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "messages.parquet" in line]
     assert scans and all("subject" not in s and "display_name" not in s for s in scans)
+
+
+def test_chosen_reports_are_fetched_with_a_pushed_filter(spark, sf0001):
+    from cardtier.plans import sync
+    from cardtier.sources import mail
+
+    run = sync.plan_sync(mail.read_report_mail(spark, sf0001), spark.read.parquet(f"{sf0001}/tiers.parquet"))
+    plan = physical(run.lists)
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "report_mail.parquet" in line]
+    assert scans and all("In(seq," in s for s in scans)
