@@ -135,9 +135,10 @@ def choose_terms(terms: dict[str, tuple[set[int], int]], share: float, chance: f
     left = {term: (set(texts), clean) for term, (texts, clean) in terms.items()}
     while left:
         worth = {term: len(texts) - 3 * clean for term, (texts, clean) in left.items()}
-        best = max(worth, key=lambda term: (worth[term], len(term), term))
+        best = max(worth, key=lambda term: (worth[term], term[-1] != "+", len(term), term))
         # A longer word beginning that says almost as much is less likely to hit other words.
-        best = max((term for term in left if term.startswith(best) and worth[term] >= 0.97 * worth[best]), key=len)
+        best = max((term for term in left if term.startswith(best.rstrip("+")) and worth[term] >= 0.97 * worth[best]),
+                   key=lambda term: (len(term.rstrip("+")), term[-1] != "+"))
         texts, clean = left[best]
         if gain(len(texts), clean) <= chance:
             break
