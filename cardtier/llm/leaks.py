@@ -24,13 +24,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardtier.llm.membership import may_contain, member_filter
 from cardtier.llm.words import Texts, Words, mix, split_words, text_slices, window_starts
 from cardtier.session import new_work_dir, table_path
 
 #: Which of twelve consecutive words each mask hashes.
 MASKS = ("111101101011", "110110011111", "101011110111", "111110110101")
 SPAN = 12
-FILTER_BITS = 25
 _FOLDED = np.arange(256, dtype=np.uint8)
 _FOLDED[65:91] += 32
 _FOLDED[[b for b in range(33, 127) if not chr(b).isalnum()]] = 32
@@ -66,10 +66,7 @@ def _seed_rows(rows: DataFrame, reach: int, bits: Broadcast | None = None) -> Da
             for texts in text_slices(batch.column(1)):
                 starts, hashes, words = _seeds(texts)
                 for found in hashes:
-                    keep = np.arange(len(found))
-                    for probe in _probes(found) if bits else ():
-                        place = probe[keep]
-                        keep = keep[bits.value[place >> 3] >> (place & 7).astype(np.uint8) & 1 > 0]
+                    keep = may_contain(bits.value, found) if bits else np.arange(len(found))
                     text = np.searchsorted(words.ptr, starts[keep], "right") - 1 + texts.first_row
                     around = pa.array([row.tobytes() for row in _around(words, starts[keep], reach)], pa.binary())
                     yield pa.RecordBatch.from_arrays(
@@ -79,24 +76,6 @@ def _seed_rows(rows: DataFrame, reach: int, bits: Broadcast | None = None) -> Da
     return rows.mapInArrow(seeds, f"id {dict(rows.dtypes)['id']}, seed long, around binary")
 
 
-def _probes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The two places of each hash in the filter."""
-    return (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64), (hashes & np.uint64(2**FILTER_BITS - 1)).astype(np.int64)
-
-
-def _filter(seeds: DataFrame) -> np.ndarray:
-    """A bitmap of ``2 ** FILTER_BITS`` bits in which every seed's two places are set."""
-    first = F.shiftrightunsigned("seed", 64 - FILTER_BITS)
-    second = F.col("seed").bitwiseAND(F.lit(2**FILTER_BITS - 1))
-    places = seeds.select(F.explode(F.array(first, second)).alias("place"))
-    groups = places.groupBy(F.shiftright("place", 5).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(place & 31 as int))")).alias("bits"))
-    bits = np.zeros(2**FILTER_BITS // 32, "<u4")
-    for row in groups.toLocalIterator():  # at most one row for each 32 bits of the filter
-        bits[row["word"]] = row["bits"]
-    return bits.view(np.uint8)
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: int = 15, similarity: float = 0.8,
                id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id",
                item_text_column: str = "text") -> DataFrame:
@@ -112,7 +91,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: int = 15, similar
     items = benchmark.select(benchmark[item_column].alias("id"), benchmark[item_text_column].alias("text"))
     _seed_rows(items, reach).write.parquet(path)
     seeds = spark.read.parquet(path)
-    bits = spark.sparkContext.broadcast(_filter(seeds))  # of fixed size
+    bits = spark.sparkContext.broadcast(member_filter(seeds, "seed"))  # of fixed size
     hits = _seed_rows(docs.select(docs[id_column].alias("id"), docs[text_column].alias("text")), reach, bits)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

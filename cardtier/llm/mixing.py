@@ -67,19 +67,22 @@ def _place(key: Column, size: Column, seed: int) -> Column:
 
 
 def mixing_plan(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_epochs: float = 3.0, seed: int = 17,
-                work_dir: str | None = None, id_column: str = "doc_id", text_column: str = "text",
+                id_column: str = "doc_id", text_column: str = "text",
                 source_column: str = "source") -> tuple[DataFrame, DataFrame]:
     """The sizes of all documents, and per source how many copies to take of which.
 
     The second table has one row per source: ``whole`` copies of every document
-    and one more of those whose place is at most ``last_extra``.
+    and one more of those whose place is at most ``last_extra``.  Both are
+    written, so that Spark knows how small the plan is and joins it without a
+    shuffle by source.
     """
     sized = docs.select(docs[id_column].alias("doc_id"), docs[source_column].alias("source"),
                         words_in(docs[text_column]).alias("size"))
     sized = sized.withColumn("place", _place(F.col("doc_id"), F.col("size"), seed))
-    path = work_dir or new_work_dir(docs.sparkSession, "mixing")
+    spark = docs.sparkSession
+    path = new_work_dir(spark, "mixing")
     sized.write.parquet(path)
-    sized = docs.sparkSession.read.parquet(path)
+    sized = spark.read.parquet(path)
     part = F.shiftright("place", 64 - PARTS.bit_length() + 1)
     parts = sized.groupBy("source", part.alias("part")).agg(F.sum("size").alias("part_size"))
     sources = parts.groupBy("source").agg(F.sum("part_size").alias("source_size"))
@@ -106,7 +109,9 @@ def mixing_plan(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_epo
     ends = cuts.withColumn("last_extra", F.coalesce("cut", F.shiftleft("part", 64 - PARTS.bit_length() + 1) - 1))
     plan = (targets.alias("t").join(ends.alias("s"), same_source, "left")
             .select("t.source", "source_size", "weight", "target", "whole", "last_extra"))
-    return sized, plan
+    path = new_work_dir(spark, "mixing-plan")
+    plan.write.parquet(path)
+    return sized, spark.read.parquet(path)
 
 
 def copies(place: Column) -> Column:
@@ -116,16 +121,9 @@ def copies(place: Column) -> Column:
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_epochs: float = 3.0,
                 seed: int = 17) -> DataFrame:
-    """The mixed documents: each row of ``docs`` as often as the plan takes it.
-
-    The plan is written first, so that Spark knows its size and need not shuffle
-    the texts to join it.
-    """
-    spark = docs.sparkSession
+    """The mixed documents: each row of ``docs`` as often as the plan takes it."""
     _, plan = mixing_plan(docs, weights, max_epochs, seed)
-    path = new_work_dir(spark, "mixing-plan")
-    plan.select(F.col("source").alias("_source"), "whole", "last_extra").write.parquet(path)
-    plan = spark.read.parquet(path)
+    plan = plan.select(F.col("source").alias("_source"), "whole", "last_extra")
     place = _place(docs["doc_id"], words_in(docs["text"]), seed)
     taken = docs.join(plan, docs["source"].eqNullSafe(F.col("_source"))).withColumn("_copies", copies(place))
     times = F.explode(F.expr("sequence(1, _copies)")).alias("_copy")

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardtier.llm.membership import texts_of
 from cardtier.llm.words import Words, mix, split_words, text_slices, window_starts, windows
 from cardtier.session import new_work_dir, table_path
 
@@ -131,8 +132,8 @@ def shared_passages(docs: DataFrame, min_words: int = 50, id_column: str = "doc_
             .groupBy("node", F.col("near.node").alias("other"))
             .agg(F.collect_list(F.struct("place", F.col("near.place").alias("other_place"))).alias("hits")))
     hits = written(hits, "hits")
-    needed = hits.select(F.explode(F.array("node", "other")).alias("node")).distinct()
-    kept = written(texts.join(needed, "node").dropDuplicates(["node"]), "texts")
+    needed = written(hits.select(F.explode(F.array("node", "other")).alias("node")).distinct(), "needed")
+    kept = written(texts_of(texts, needed), "texts")
     both = (hits.join(kept, "node")
             .join(kept.select(F.col("node").alias("other"), F.col("text").alias("other_text")), "other")
             .select("node", "other", "hits", "text", "other_text"))
