@@ -17,7 +17,6 @@ from cardtier.config import ACTIVE_STATUSES, STAFF_DOMAIN
 from cardtier.functions.addresses import (
     WHITESPACE, is_blank_sql, is_staff, is_staff_subdomain, normalize_address, normalize_sql,
 )
-from cardtier.operators.joins import broadcast_checked
 
 
 def active_accounts(accounts: DataFrame, statuses: Iterable[int] = ACTIVE_STATUSES) -> DataFrame:
@@ -44,7 +43,7 @@ def tier_code_map(tier_codes: DataFrame, tiers: DataFrame) -> DataFrame:
 def assign_tier(accounts: DataFrame, tier_codes: DataFrame, tiers: DataFrame,
                 statuses: Iterable[int] = ACTIVE_STATUSES) -> DataFrame:
     """Active accounts with the tier their card code feeds; others drop out."""
-    codes = broadcast_checked(tier_code_map(tier_codes, tiers))
+    codes = tier_code_map(tier_codes, tiers)
     return (active_accounts(accounts, statuses)
             .join(codes, "code_id")
             .select("account_id", "code_id", "tier", "priority"))
@@ -65,7 +64,7 @@ def left_join_registrations(accounts: DataFrame, registrations: DataFrame) -> Da
 
 def join_codes(accounts: DataFrame, account_codes: DataFrame) -> DataFrame:
     """Accounts with their card-code description; unknown codes drop out."""
-    return (accounts.join(broadcast_checked(account_codes), "code_id")
+    return (accounts.join(account_codes, "code_id")
             .select("account_id", "code_id", "status_id", "description"))
 
 
@@ -79,7 +78,7 @@ def profile_rows(accounts: DataFrame, account_codes: DataFrame, registrations: D
     """Active accounts joined to their code's description and left-joined to
     their registration: the rows the code profile counts."""
     active = active_accounts(accounts, statuses).select("account_id", "code_id")
-    return (active.join(broadcast_checked(account_codes), "code_id")
+    return (active.join(account_codes, "code_id")
             .join(registrations.select("account_id", "email"), "account_id", "left"))
 
 
@@ -120,9 +119,9 @@ def unmapped_active_codes(accounts: DataFrame, account_codes: DataFrame, tier_co
                           statuses: Iterable[int] = ACTIVE_STATUSES) -> DataFrame:
     """Codes held by active accounts that feed no tier."""
     counts = (active_accounts(accounts, statuses)
-              .join(broadcast_checked(tier_codes.select("code_id").distinct()), "code_id", "left_anti")
+              .join(tier_codes.select("code_id").distinct(), "code_id", "left_anti")
               .groupBy("code_id").agg(F.count(F.lit(1)).alias("accounts")))
-    return (counts.join(broadcast_checked(account_codes), "code_id", "left")
+    return (counts.join(account_codes, "code_id", "left")
             .select("code_id", "description", "accounts"))
 
 

@@ -1,10 +1,8 @@
-"""Join helpers: size-checked broadcasts and a salted join for hot keys.
+"""A salted join for hot keys.
 
-Configuration tables are broadcast only after their row count is checked.
-Data-sized sides get no broadcast hint: they go through a shuffle join
-(Spark may still broadcast them itself when its size statistics say they are
-small), and the keys that are hot on the probe side are salted so no single
-task receives a third of all rows.
+Spark chooses what to broadcast by its own size statistics.  In a shuffle join
+the keys that are hot on the probe side are salted, and rows without a key are
+spread, so no single task receives a third of all rows.
 """
 
 from __future__ import annotations
@@ -12,34 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardtier.config import MAX_CONFIG_ROWS
-from cardtier.sources.tables import plan_key
-
 # A key whose probe side holds at least this many rows is split across
 # ceil(rows / HOT_KEY_ROWS) tasks.
 HOT_KEY_ROWS = 1_000_000
 
-# Fraction of the probe side sampled (fixed seed) to find hot keys.  With
+# Fraction of the probe side sampled to find hot keys.  With
 # HOT_KEY_ROWS rows a key is seen ~10,000 times in the sample, so its count
 # is estimated within about 1%.
 HOT_KEY_SAMPLE = 0.01
-HOT_KEY_SEED = 17
-
-
-# Row counts of checked plans (by semantic hash): each configuration plan is
-# counted once per process, not once per job that joins it.
-_SIZES: dict[tuple, int] = {}
-
-
-def broadcast_checked(df: DataFrame, max_rows: int = MAX_CONFIG_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
-
-    Above the bound Catalyst and AQE choose the join strategy themselves.
-    """
-    key = plan_key(df)
-    if key not in _SIZES:
-        _SIZES[key] = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if _SIZES[key] <= max_rows else df
 
 
 def hot_keys(keys: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS, scale: float = 1.0) -> DataFrame:
@@ -47,13 +25,18 @@ def hot_keys(keys: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS, scale: flo
 
     ``keys`` holds the key column of the probe side, or of a sample of it
     taken with fraction ``1 / scale``; counts are scaled back up.  The result
-    has at most ``rows / hot_rows`` entries, which bounds its broadcast.
+    has at most ``rows / hot_rows`` entries.
     """
     counts = keys.where(F.col(key).isNotNull()).groupBy(key).agg((F.count(F.lit(1)) * F.lit(scale)).alias("_n"))
     return (counts.where(F.col("_n") >= F.lit(hot_rows))
             .select(F.col(key), F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_salts")))
 
 
+def spread_of(*columns: Column | str) -> Column:
+    """A number from a hash of ``columns`` that spreads rows without a join key."""
+    return F.pmod(F.xxhash64(*columns), F.lit(2**31 - 1)).cast("int")
+
+
 def salted_join(left: DataFrame, right: DataFrame, key: str, salt_by: list[Column | str],
                 how: str = "left", hot_rows: int = HOT_KEY_ROWS, hot: DataFrame | None = None) -> DataFrame:
     """Equi-join on ``key`` that splits hot left-side keys over several tasks.
@@ -63,13 +46,15 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, salt_by: list[Colum
     get a deterministic salt in ``[0, n)`` from a hash of ``salt_by`` (so a
     retried task reproduces the same split), and their right rows are
     replicated ``n`` times, ``n = ceil(rows / hot_rows)``.  Every other key
-    has salt 0 and joins as usual.  Which keys are hot only changes how rows
+    has salt 0 and joins as usual; left rows without a key match nothing and
+    are spread by their hash.  Which keys are hot only changes how rows
     are spread over tasks, never the result.  ``how`` is ``inner``,
     ``left``, ``left_semi`` or ``left_anti``.
     """
-    hot = F.broadcast(hot if hot is not None else hot_keys(left.select(key), key, hot_rows))
+    hot = hot if hot is not None else hot_keys(left.select(key), key, hot_rows)
     salted_left = (left.join(hot, key, "left")
-                   .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
+                   .withColumn("_salt", F.when(F.col(key).isNull(), spread_of(*salt_by))
+                               .when(F.col("_salts").isNull(), F.lit(0))
                                .otherwise(F.pmod(F.xxhash64(*salt_by), F.col("_salts")).cast("int")))
                    .drop("_salts"))
     salted_right = (right.join(hot, key, "left")

@@ -18,7 +18,6 @@ from cardtier.functions.addresses import (
     has_at_sign, is_blank_sql, is_list_address, is_staff, normalize_address, normalize_sql,
 )
 from cardtier.operators.accounts import assign_tier
-from cardtier.operators.joins import broadcast_checked
 
 
 def tier_candidates(accounts: DataFrame, registrations: DataFrame, tier_codes: DataFrame,
@@ -48,7 +47,7 @@ def resolve_priority(tier_rows: DataFrame, tiers: DataFrame) -> DataFrame:
     has one row per address: ``tier, priority, email``.
     """
     best = tier_rows.groupBy("email").agg(F.min("priority").alias("priority"))
-    names = broadcast_checked(tiers.select("tier", "priority"))
+    names = tiers.select("tier", "priority")
     return best.join(names, "priority").select("tier", "priority", "email")
 
 
@@ -141,7 +140,7 @@ def list_sizes(distinct_sets: DataFrame, lists: DataFrame, tiers: DataFrame) ->
     """Per configured tier: cleaned and published sizes, zero when empty."""
     cleaned = distinct_sets.groupBy("tier").agg(F.count(F.lit(1)).alias("cleaned"))
     published = lists.groupBy("tier").agg(F.count(F.lit(1)).alias("published"))
-    return (broadcast_checked(tiers.select("tier", "priority"))
+    return (tiers.select("tier", "priority")
             .join(cleaned, "tier", "left").join(published, "tier", "left")
             .select("tier",
                     F.coalesce("cleaned", F.lit(0)).cast("long").alias("cleaned"),
@@ -155,7 +154,7 @@ def staff_filtered_count(assigned: DataFrame, registrations: DataFrame, tiers: D
     staff = (assigned.join(regs, "account_id")
              .where(has_at_sign("email") & is_staff("email", domain))
              .groupBy("tier").agg(F.count(F.lit(1)).alias("staff_filtered")))
-    return (broadcast_checked(tiers.select("tier")).join(staff, "tier", "left")
+    return (tiers.select("tier").join(staff, "tier", "left")
             .select("tier", F.coalesce("staff_filtered", F.lit(0)).cast("long").alias("staff_filtered")))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardtier.functions.addresses import normalize_address, sender_address
-from cardtier.operators.joins import HOT_KEY_ROWS, HOT_KEY_SAMPLE, HOT_KEY_SEED, broadcast_checked, hot_keys, salted_join
+from cardtier.operators.joins import HOT_KEY_ROWS, HOT_KEY_SAMPLE, hot_keys, salted_join, spread_of
 from cardtier.operators.lists import resolve_priority
 from cardtier.sources.tables import collect_config
 
@@ -65,17 +65,15 @@ def prepare_messages(messages: DataFrame, fold_sender: bool = True) -> DataFrame
 
 
 def sender_hot_keys(messages: DataFrame, hot_rows: int = HOT_KEY_ROWS,
-                    inbound_only: bool = True, fold_sender: bool = True) -> DataFrame | None:
-    """Senders estimated to hold at least ``hot_rows`` rows, from a fixed-seed sample.
+                    inbound_only: bool = True, fold_sender: bool = True) -> DataFrame:
+    """Senders estimated to hold at least ``hot_rows`` rows, from a sample.
 
     The sample is taken before any column is derived, so only sampled rows
     are normalised; it decides how rows are spread, not which rows join.
-    None when the table has fewer than ``hot_rows`` rows, so that no key can
-    be hot (a row count of a table scan reads only file footers).
+    Rows are chosen by a hash of their content, so every evaluation agrees.
     """
-    if messages.count() < hot_rows:
-        return None
-    sampled = prepare_messages(messages.sample(False, HOT_KEY_SAMPLE, HOT_KEY_SEED), fold_sender)
+    chosen = F.pmod(F.xxhash64("message_id", "ingested_at"), F.lit(10_000)) < F.lit(int(HOT_KEY_SAMPLE * 10_000))
+    sampled = prepare_messages(messages.where(chosen), fold_sender)
     if inbound_only:
         sampled = sampled.where(F.col("is_inbound"))
     return hot_keys(sampled.select(F.col("sender_email").alias("_key")), "_key", hot_rows, 1 / HOT_KEY_SAMPLE)
@@ -84,7 +82,9 @@ def sender_hot_keys(messages: DataFrame, hot_rows: int = HOT_KEY_ROWS,
 def _sender_join(left: DataFrame, right: DataFrame, salt_by: list[str], how: str, hot_rows: int,
                  hot: DataFrame | None) -> DataFrame:
     if hot is None:
-        return left.join(right, "_key", how)
+        spread = F.when(F.col("_key").isNull(), spread_of(*salt_by)).otherwise(F.lit(0))
+        return left.withColumn("_spread", spread).join(
+            right.withColumn("_spread", F.lit(0)), ["_key", "_spread"], how).drop("_spread")
     return salted_join(left, right, "_key", salt_by, how, hot_rows, hot)
 
 
@@ -117,7 +117,7 @@ def triage(messages: DataFrame, lists: DataFrame, tiers: DataFrame, *,
     names = rule_names(tiers)
     labelled = sender_tiers(prepare_messages(messages, fold_sender), lists,
                             sender_hot_keys(messages, hot_rows, fold_sender=fold_sender), hot_rows)
-    settings = broadcast_checked(tiers.select("priority", "tier", "rule_name", "banner_title", "banner_body"))
+    settings = tiers.select("priority", "tier", "rule_name", "banner_title", "banner_body")
     joined = labelled.join(settings, "priority", "left")
     fired = F.col("tier").isNotNull()
     known = fired | any_flagged(F.col("incoming_rules"), names)

@@ -26,7 +26,6 @@ from pyspark.sql import types as T
 from cardtier.config import STAFF_DOMAIN
 from cardtier.operators import publish as pub
 from cardtier.operators import reports as rep
-from cardtier.operators.joins import broadcast_checked
 from cardtier.operators.lists import resolve_priority
 from cardtier.session import work_root
 from cardtier.sources import mail as mail_src
@@ -94,7 +93,7 @@ def plan_sync(mail: DataFrame, tiers: DataFrame, domain: str = STAFF_DOMAIN,
     if already_consumed is not None:
         mail = mail.join(already_consumed.select("seq"), "seq", "left_anti")
     tier_rows = rep.tier_settings(tiers)
-    config = broadcast_checked(tiers.select("tier", "priority"))
+    config = tiers.select("tier", "priority")
     # Matched messages are few; checkpointing them keeps later actions from
     # parsing every header again.
     work_root(mail.sparkSession)

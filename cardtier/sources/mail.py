@@ -162,6 +162,7 @@ def decode_payload(payload: bytes) -> str | None:
 
 def csv_first_fields(text: str) -> Iterator[str]:
     """Field 0 of every non-empty CSV record (comma, double quotes, quoted newlines)."""
+    csv.field_size_limit(2**31 - 1)  # an unclosed quote can make one field of the whole report
     for row in csv.reader(io.StringIO(text, newline="")):
         if row:
             yield row[0]

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardtier.config import MAX_CONFIG_ROWS
 from cardtier.session import table_path
 
 ACCOUNTS = T.StructType([
@@ -120,20 +119,12 @@ def check_schema(found: T.StructType, declared: T.StructType, name: str) -> None
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
-# Paths whose stored schema already passed the check in this process.  Reading
-# a parquet schema starts a (small) Spark job, so each table is checked once.
-_CHECKED: set[tuple[str, str]] = set()
-
-
 def read_table(spark: SparkSession, base: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
     """Read ``base/name.parquet`` with its declared schema, after checking it."""
     schema = schema or SCHEMAS[name]
     path = table_path(base, name)
-    key = (path, schema.json())
-    if key not in _CHECKED:
-        check_schema(spark.read.parquet(path).schema, schema, name)
-        _CHECKED.add(key)
+    check_schema(spark.read.parquet(path).schema, schema, name)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -150,31 +141,13 @@ class Tables:
         raise AttributeError(name)
 
 
-_CONFIG_ROWS: dict[tuple, list] = {}
-
-
-def plan_key(df: DataFrame) -> tuple:
-    """Identity of a small query for memoising: plan hash, input files and schema."""
-    return df.semanticHash(), tuple(sorted(df.inputFiles())), df.schema.json()
-
-
-def collect_config(df: DataFrame, order_by: str | None = None,
-                   max_rows: int = MAX_CONFIG_ROWS) -> list:
-    """Rows of a small configuration table, checked against a size bound.
+def collect_config(df: DataFrame, order_by: str | None = None) -> list:
+    """Rows of a small configuration table, read anew on each call.
 
     Used for the tier settings only: they become literals in column
-    expressions, which keeps routing and rule tests free of joins.  Results
-    are remembered per query plan, so repeated jobs read the table once.
+    expressions, which keeps routing and rule tests free of joins.
     """
-    if order_by:
-        df = df.orderBy(order_by)
-    key = plan_key(df)
-    if key not in _CONFIG_ROWS:
-        rows = df.limit(max_rows + 1).collect()
-        if len(rows) > max_rows:
-            raise ValueError(f"configuration table has more than {max_rows} rows")
-        _CONFIG_ROWS[key] = rows
-    return _CONFIG_ROWS[key]
+    return (df.orderBy(order_by) if order_by else df).collect()
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
