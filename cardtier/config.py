@@ -17,12 +17,3 @@ LATE_AFTER_SECONDS = 3600
 
 # Time of day (UTC) at which the nightly sync runs, as (hour, minute).
 SYNC_TIME = (23, 30)
-
-# Configuration tables (tiers, tier_codes, account_codes) are broadcast and,
-# for tiers, read on the driver to build column expressions.  They are
-# checked against this bound first so a mis-pointed path cannot broadcast data.
-MAX_CONFIG_ROWS = 10_000
-
-# Sender keys holding at least this share of all messages are routed through
-# a broadcast join instead of the shuffle join (see operators.joins).
-HOT_KEY_SHARE = 0.001

@@ -249,3 +249,17 @@ def test_untrusted_sender_cannot_replace_a_list(spark):
     run = S.plan_sync(mailbox(spark, [(1, real), (2, spoof)]), tiers(spark), trusted=trusted)
     assert lists_of(run)["full"] == {"a@x.org"}
     assert [r["seq"] for r in run.consumed.collect()] == [1]
+
+
+def test_a_very_long_field_does_not_end_a_report():
+    from cardtier.sources.mail import csv_first_fields
+    text = 'EmailAddress\n"' + "x" * 200_000 + '"\na@example.org\n'
+    assert [len(field) for field in csv_first_fields(text)] == [12, 200_000, 13]
+
+
+def test_rewritten_settings_are_read_anew(spark, scratch):
+    from cardtier.sources.tables import collect_config
+    path = f"{scratch}/settings"
+    for subject in ("old", "new"):
+        spark.createDataFrame([(subject,)], "subject string").write.mode("overwrite").parquet(path)
+        assert [row.subject for row in collect_config(spark.read.parquet(path))] == [subject]
