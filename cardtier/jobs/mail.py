@@ -88,9 +88,12 @@ def latest_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fill_missing_tiers(spark: SparkSession, base: str) -> DataFrame:
-    """Every tier's cleaned set, with a null-address row for an empty tier."""
+    """Every tier's cleaned set, with a null-address row for an empty tier.
+
+    A run that fails on an invalid report has no sets, so it gives no rows.
+    """
     run = _plan(spark, base)
-    return rep.fill_missing(run.chosen, run.status, run.cleaned)
+    return rep.fill_missing(run.chosen, run.status, run.cleaned).where(F.lit(not run.failed()))
 
 
 def report_stats(spark: SparkSession, base: str) -> DataFrame:

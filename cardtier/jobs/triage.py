@@ -9,7 +9,7 @@ task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -119,22 +119,40 @@ def case_mismatch_senders(spark: SparkSession, base: str) -> DataFrame:
             .select("message_id", "sender_raw", "sender_email", "tier"))
 
 
+def _with_tier(spark: SparkSession, base: str, senders: DataFrame) -> DataFrame:
+    """Add the ``tier`` of each row's sender; ``senders`` is aggregated, so no sender is hot."""
+    lists = account_jobs.build_lists_direct(spark, base)
+    return senders.join(lists.select(F.col("email").alias("sender_email"), "tier"), "sender_email", "left")
+
+
 def hourly_inbound_volume(spark: SparkSession, base: str) -> DataFrame:
     """Inbound mail per UTC hour: total, from listed senders, classified Malicious."""
-    tr = triage_frame(spark, base).where("is_inbound")
-    return (tr.groupBy(utc_hour("received_at").alias("hour")).agg(
-        F.count(F.lit(1)).alias("inbound"),
-        F.count("tier").alias("listed"),
-        F.count_if(F.col("classification") == "Malicious").alias("malicious")))
+    t = Tables(spark, base)
+    suspect = (F.col("verdict") == "malicious") & ~tri.any_flagged(F.col("incoming_rules"), tri.rule_names(t.tiers))
+    senders = (tri.prepare_messages(t.messages).where("is_inbound")
+               .groupBy(utc_hour("received_at").alias("hour"), "sender_email")
+               .agg(F.count(F.lit(1)).alias("messages"), F.count_if(suspect).alias("suspect")))
+    listed = F.col("tier").isNotNull()
+    return _with_tier(spark, base, senders).groupBy("hour").agg(
+        F.sum("messages").alias("inbound"),
+        F.sum(F.when(listed, F.col("messages")).otherwise(0)).alias("listed"),
+        F.sum(F.when(listed, 0).otherwise(F.col("suspect"))).alias("malicious"))
+
+
+def _inbound_senders(spark: SparkSession, base: str) -> GroupedData:
+    """Inbound messages with a sender, grouped by it."""
+    messages = tri.prepare_messages(Tables(spark, base).messages)
+    return messages.where(F.col("is_inbound") & F.col("sender_email").isNotNull()).groupBy("sender_email")
 
 
 def sender_domain_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per sender domain: inbound volume, listed share and model-malicious count."""
-    tr = triage_frame(spark, base).where(F.col("is_inbound") & F.col("sender_email").isNotNull())
-    out = tr.groupBy(email_domain("sender_email").alias("domain")).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count("tier").alias("listed"),
-        F.count_if(F.col("verdict") == "malicious").alias("malicious_verdicts"))
+    senders = _inbound_senders(spark, base).agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if(F.col("verdict") == "malicious").alias("malicious_verdicts"))
+    out = _with_tier(spark, base, senders).groupBy(email_domain("sender_email").alias("domain")).agg(
+        F.sum("messages").alias("messages"),
+        F.sum(F.when(F.col("tier").isNotNull(), F.col("messages")).otherwise(0)).alias("listed"),
+        F.sum("malicious_verdicts").alias("malicious_verdicts"))
     return out.withColumn("listed_share", F.col("listed") / F.col("messages"))
 
 
@@ -151,9 +169,8 @@ def listed_sender_activity(spark: SparkSession, base: str) -> DataFrame:
 
 def top_senders(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     """The ``k`` busiest inbound senders (a top-k report: the limit is the feature)."""
-    tr = triage_frame(spark, base).where(F.col("is_inbound") & F.col("sender_email").isNotNull())
-    counts = tr.groupBy("sender_email", "tier").agg(F.count(F.lit(1)).alias("messages"))
-    top = counts.orderBy(F.desc("messages"), F.asc("sender_email")).limit(k)
+    counts = _inbound_senders(spark, base).agg(F.count(F.lit(1)).alias("messages"))
+    top = _with_tier(spark, base, counts.orderBy(F.desc("messages"), F.asc("sender_email")).limit(k))
     rank = F.row_number().over(Window.orderBy(F.desc("messages"), F.asc("sender_email")))
     return top.select(rank.cast("int").alias("rank"), "sender_email", "messages", "tier")
 
@@ -196,9 +213,12 @@ def append_new(df: DataFrame, path: str, key: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def quarantine_queue(spark: SparkSession, base: str) -> DataFrame:
-    """Quarantined messages appended to a review table without duplicates."""
+def quarantine_queue(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Quarantined messages appended to the review table at ``path`` without duplicates.
+
+    Without a path, the table is a new one.
+    """
     tr = triage_frame(spark, base, keep=["incoming_rules", "ingested_at"])
-    path = new_work_dir(spark, "quarantine-queue")
+    path = path or new_work_dir(spark, "quarantine-queue")
     append_new(quarantine_rows(tr), path, "message_id")
     return spark.read.parquet(path)

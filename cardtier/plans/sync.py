@@ -90,14 +90,12 @@ def plan_sync(mail: DataFrame, tiers: DataFrame, domain: str = STAFF_DOMAIN,
     (``subject, from_address, date_header, ...``); messages failing it are
     neither chosen nor consumed, so only trusted senders can replace a list.
     """
-    if already_consumed is not None:
-        mail = mail.join(already_consumed.select("seq"), "seq", "left_anti")
     tier_rows = rep.tier_settings(tiers)
     config = tiers.select("tier", "priority")
     # Matched messages are few; checkpointing them keeps later actions from
     # parsing every header again.
     work_root(mail.sparkSession)
-    env = mail_src.envelopes(mail)
+    env = mail_src.envelopes(mail, already_consumed)
     if trusted is not None:
         env = env.where(F.coalesce(trusted, F.lit(False)))
     routed = rep.route_by_subject(env, tier_rows).checkpoint(eager=True)

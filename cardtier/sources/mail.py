@@ -274,15 +274,18 @@ def header_block(content: str = "content") -> Column:
     return F.substring_index(F.substring_index(text, "\r\n\r\n", 1), "\n\n", 1).cast("binary")
 
 
-def envelopes(mail: DataFrame) -> DataFrame:
+def envelopes(mail: DataFrame, consumed: DataFrame | None = None) -> DataFrame:
     """``seq, received_at, subject, from_address, date_header, size_bytes``.
 
     Only the header block of each message is parsed in Python; the size is
-    taken in the JVM.
+    taken in the JVM.  Messages whose ``seq`` is in ``consumed`` are left out
+    once their headers are cut, so that join never shuffles whole messages.
     """
-    return (mail.select("seq", "received_at", header_block().alias("head"),
+    heads = mail.select("seq", "received_at", header_block().alias("head"),
                         F.octet_length("content").cast("long").alias("size_bytes"))
-            .mapInArrow(_envelopes, ENVELOPE))
+    if consumed is not None:
+        heads = heads.join(consumed.select("seq"), "seq", "left_anti")
+    return heads.mapInArrow(_envelopes, ENVELOPE)
 
 
 def mime_parts(mail: DataFrame) -> DataFrame:

@@ -97,22 +97,34 @@ class SyncRunFailed(RuntimeError):
     """A chosen report is not valid UTF-8; the batch publishes nothing."""
 
 
+def _waiting_mail(spark: SparkSession, waiting_root: str, lists_root: str, version: str) -> DataFrame | None:
+    """Mail of the batches that failed since the newest published lists and before ``version``."""
+    published = max((v for v, _ in pub.complete_versions(spark, lists_root)), default="")
+    attempts = [a for v, a in pub.complete_versions(spark, waiting_root) if published < v < version]
+    return spark.read.schema(REPORT_MAIL).parquet(*[f"{a}/mail" for a in attempts]) if attempts else None
+
+
 def sync_stream(mail: DataFrame, tiers: DataFrame, lists_root: str, checkpoint: str,
                 domain: str = STAFF_DOMAIN, available_now: bool = True, on_missing: str = "empty"):
     """Sync each micro-batch of newly landed report mail into snapshot ``batch_id``.
 
     The checkpoint records which messages were consumed, instead of deleting
-    mail.  A failing batch raises, so its offsets are not committed and the
-    same messages are offered again on restart.
+    mail.  A failing batch sets its mail aside and raises.  On restart it is
+    tried once more; if it fails again the stream goes on, and the next batch
+    takes the mail set aside together with its own.
     """
     spark = mail.sparkSession
+    waiting_root = f"{lists_root.rstrip('/')}/waiting"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        attempt = sync_plan.run_sync(spark, batch, tiers, lists_root, pub.version_name(batch_id), domain,
-                                     on_missing)
-        if attempt is None:
+        version = pub.version_name(batch_id)
+        waiting = _waiting_mail(spark, waiting_root, lists_root, version)
+        pending = batch if waiting is None else batch.unionByName(waiting)
+        attempt = sync_plan.run_sync(spark, pending, tiers, lists_root, version, domain, on_missing)
+        if attempt is None and version not in dict(pub.complete_versions(spark, waiting_root)):
+            pub.publish_snapshot(spark, waiting_root, version, {"mail": batch})
             raise SyncRunFailed(f"batch {batch_id}: the run failed (invalid UTF-8 in a chosen report, "
                                 f"or a missing report under on_missing='fail')")
 

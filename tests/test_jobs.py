@@ -68,3 +68,8 @@ def test_work_folders_live_below_the_checkpoint_folder(spark):
     assert work_root(spark) == root
     a, b = new_work_dir(spark, "x"), new_work_dir(spark, "x")
     assert a.startswith(root.rstrip("/") + "/") and a != b
+
+
+def test_review_table_keeps_earlier_rows_once(spark, sf0001, scratch):
+    first = tri_jobs.quarantine_queue(spark, sf0001, f"{scratch}/queue").count()
+    assert tri_jobs.quarantine_queue(spark, sf0001, f"{scratch}/queue").count() == first > 0

@@ -263,3 +263,16 @@ def test_rewritten_settings_are_read_anew(spark, scratch):
     for subject in ("old", "new"):
         spark.createDataFrame([(subject,)], "subject string").write.mode("overwrite").parquet(path)
         assert [row.subject for row in collect_config(spark.read.parquet(path))] == [subject]
+
+
+def test_consumed_mail_is_left_out_before_contents_could_be_shuffled(spark):
+    mail = mailbox(spark, [(1, message("Full Export")), (2, message("Full Export"))])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = M.envelopes(mail, spark.createDataFrame([(1,)], "seq long"))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert [r.seq for r in found.collect()] == [2]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Exchange" in plan
+    assert "content" not in plan[:plan.index("Exchange")]

@@ -10,6 +10,7 @@ from cardtier.jobs import accounts as acc_jobs
 from cardtier.jobs import mail as mail_jobs
 from cardtier.jobs import triage as tri_jobs
 from cardtier.operators import publish as pub
+from cardtier.plans.sync import CONSUMED
 from cardtier.sources.tables import MESSAGES, REPORT_MAIL
 from cardtier.streaming import batches
 from cardtier.streaming import jobs as S
@@ -72,24 +73,35 @@ def test_dedup_across_batches_keeps_first_landing(spark, sf0001, scratch):
     assert got.join(earliest, ["message_id", "ingested_at"], "left_anti").count() == 0
 
 
-def test_failed_sync_batch_publishes_nothing(spark, scratch):
+def test_sync_recovers_from_a_failed_batch(spark, scratch):
     import datetime as dt
     import os
 
     import pyarrow as pa
     landing, root, ck = f"{scratch}/in", f"{scratch}/lists", f"{scratch}/ck"
     os.makedirs(landing)
-    # A made-up report whose attachment holds an invalid UTF-8 byte.
-    bad = message("Full Export", [csv_part(b"bad\xff@x.org\r\n")])
-    pq.write_table(pa.table({"seq": [1], "received_at": pa.array([dt.datetime(2026, 12, 1, 23)], pa.timestamp("us", "UTC")),
-                             "content": [bad]}), f"{landing}/m1.parquet")
-    stream = batches.stream_table(spark, landing, REPORT_MAIL)
-    with pytest.raises(Exception):
-        S.sync_stream(stream, tiers(spark), root, ck)
-    assert pub.complete_versions(spark, root) == []
-    with pytest.raises(Exception):
+
+    def arrive(seq, subject, csv):
+        pq.write_table(pa.table({
+            "seq": [seq], "received_at": pa.array([dt.datetime(2026, 12, seq, 23)], pa.timestamp("us", "UTC")),
+            "content": [message(subject, [csv_part(csv)])]}), f"{landing}/m{seq}.parquet")
+
+    def sync():
         S.sync_stream(batches.stream_table(spark, landing, REPORT_MAIL), tiers(spark), root, ck)
+
+    # Made-up reports; the second holds an invalid UTF-8 byte.
+    arrive(1, "Digital Export", b"d@x.org\r\n")
+    arrive(2, "Full Export", b"bad\xff@x.org\r\n")
+    with pytest.raises(Exception, match="invalid UTF-8"):
+        sync()
+    assert pub.complete_versions(spark, root) == []
+    sync()  # a restart without new mail publishes nothing and does not block the stream
     assert pub.complete_versions(spark, root) == []
+    arrive(3, "Full Export", b"good@x.org\r\n")
+    sync()
+    assert {(r.tier, r.email) for r in pub.read_lists(spark, root).collect()} == {("full", "good@x.org"), ("digital", "d@x.org")}
+    consumed = pub.read_part(spark, pub.newest_attempt(spark, root), "consumed", CONSUMED)
+    assert sorted(r.seq for r in consumed.collect()) == [1, 2, 3]
 
 
 def test_new_snapshot_applies_from_the_next_batch(spark, scratch):
