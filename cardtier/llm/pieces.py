@@ -61,7 +61,8 @@ class PieceCache(dict):
 
     def __missing__(self, word: str):
         if word.isalpha():
-            value = self.value([token.id for token in self.model.tokenize(_letters(" " + word))])
+            letters = BYTE_LETTERS[32] + word if word.isascii() else _letters(" " + word)
+            value = self.value([token.id for token in self.model.tokenize(letters)])
         else:
             value = self.value(self.ids(" " + word))
         if len(word) <= LONGEST_KEPT:

@@ -18,7 +18,9 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +53,12 @@ def unpack(packed: bytes, bits: int, start: int, stop: int) -> np.ndarray:
     return (around >> (places & np.uint64(7)) & np.uint64((1 << bits) - 1)).astype("<u4")
 
 
+@lru_cache(maxsize=1)
+def worker_cache(tokenizer_path: str, modified: float) -> PieceCache:
+    """The ids of words as bytes, kept from task to task until the tokenizer's file changes."""
+    return PieceCache(load_tokenizer(tokenizer_path), lambda ids: array("I", ids).tobytes(), limit=600_000)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int | None = None,
                       id_column: str = "doc_id", text_column: str = "text") -> None:
     """Encode all texts in ascending order of document id and write them to a new folder ``path``.
@@ -63,7 +71,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                         ("packed", pa.binary())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = PieceCache(load_tokenizer(tokenizer_path), lambda ids: np.array(ids, "<u4").tobytes(), limit=300_000)
+        cache = worker_cache(tokenizer_path, os.path.getmtime(tokenizer_path))
         end = b"" if end_id is None else end_id.to_bytes(4, "little")
         part, block, first = TaskContext.get().partitionId(), 0, 0
         doc_ids, ends, held, size = [], [], [], 0
