@@ -28,8 +28,9 @@ from cardtier.llm.membership import may_contain, member_filter
 from cardtier.llm.words import Texts, Words, mix, split_words, text_slices, window_starts
 from cardtier.session import new_work_dir, table_path
 
-#: Which of twelve consecutive words each mask hashes.
-MASKS = ("111101101011", "110110011111", "101011110111", "111110110101")
+#: Which of twelve consecutive words each mask hashes.  Wherever three of fifteen words are exchanged, one of the
+#: masks still finds the other twelve.
+MASKS = ("110011000101", "101000110011", "110010100011", "100111001001", "100011110001")
 SPAN = 12
 _FOLDED = np.arange(256, dtype=np.uint8)
 _FOLDED[65:91] += 32

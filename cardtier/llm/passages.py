@@ -6,7 +6,9 @@ choose the same places in it, so about one word in eleven is enough to find ever
 passage of ``min_words``.  The suffixes are ordered by their first words; those
 that begin alike are neighbours, and each is compared with the first or last of
 its neighbours from another text.  Matches are then extended word by word to the
-left and right.
+left and right.  A neighbour may turn out to share too few words where another one
+shares enough, so the suffixes of such a group are ordered once more, by all
+``min_words`` words of every passage that they can belong to.
 
 Equal texts are searched once.  A group of neighbours is only aggregated and
 joined back, so that a passage in a third of all documents needs no large task.
@@ -77,25 +79,57 @@ def sparse_suffixes(texts: DataFrame, spread: int, prefix: int) -> DataFrame:
     return texts.select("node", "text").mapInArrow(choose, "start long, node long, place int")
 
 
+def passage_windows(texts: DataFrame, spread: int, min_words: int) -> DataFrame:
+    """(start, node, place) of every window of ``min_words`` words around the chosen ``places`` of (node, places, text)."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, places, text in zip(*batch.columns):
+                hashes, _ = windows(split_words(next(text_slices(pa.array([text.as_py()])))), min_words)
+                first = np.unique(np.array(places.as_py())[:, None] - np.arange(spread))
+                first = first[(first >= 0) & (first < len(hashes))]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes[first].view(np.int64)), pa.array(np.full(len(first), node.as_py())),
+                     pa.array(first.astype(np.int32))], ["start", "node", "place"])
+
+    return texts.select("node", "places", "text").mapInArrow(choose, "start long, node long, place int")
+
+
 def extend(a: np.ndarray, b: np.ndarray, hits: list[tuple[int, int]], min_words: int) -> list[tuple[int, int]]:
-    """Maximal equal stretches (first word in ``a``, words) of two texts' word hashes around aligned hits."""
+    """Maximal equal stretches (first word in ``a``, words) of two texts' word hashes around aligned hits.
+
+    A hit whose stretch is shorter than ``min_words`` gives its place and 0.
+    """
     found: list[tuple[int, int]] = []
-    done: dict[int, int] = {}
+    done: dict[int, tuple[int, bool]] = {}
     for i, j in sorted(hits):
-        if done.get(i - j, -1) > i:  # inside the last stretch with the same shift
-            continue
-        size = min(len(a) - i, len(b) - j)
-        right = np.flatnonzero(a[i:i + size] != b[j:j + size])
-        right = int(right[0]) if len(right) else size
-        size = min(i, j)
-        left = np.flatnonzero(a[i - size:i][::-1] != b[j - size:j][::-1])
-        left = int(left[0]) if len(left) else size
-        done[i - j] = i + right
-        if left + right >= min_words:
-            found.append((i - left, left + right))
+        end, enough = done.get(i - j, (-1, False))
+        if end <= i:  # else inside the last stretch with the same shift
+            size = min(len(a) - i, len(b) - j)
+            right = np.flatnonzero(a[i:i + size] != b[j:j + size])
+            right = int(right[0]) if len(right) else size
+            size = min(i, j)
+            left = np.flatnonzero(a[i - size:i][::-1] != b[j - size:j][::-1])
+            left = int(left[0]) if len(left) else size
+            enough = left + right >= min_words
+            done[i - j] = i + right, enough
+            if enough:
+                found.append((i - left, left + right))
+        if not enough:
+            found.append((i, 0))
     return found
 
 
+def neighbours(suffixes: DataFrame) -> DataFrame:
+    """(node, other, hits): each text's suffixes beside the first or last text whose suffix begins alike."""
+    ends = suffixes.groupBy("start").agg(F.min(F.struct("node", "place")).alias("low"), F.max(F.struct("node", "place")).alias("high"))
+    ends = ends.where("low.node < high.node")
+    near = F.when(F.col("node") == F.col("low.node"), F.col("high")).otherwise(F.col("low"))
+    return (suffixes.join(ends, "start").withColumn("near", near)
+            .groupBy("node", F.col("near.node").alias("other"))
+            .agg(F.collect_list(F.struct("place", F.col("near.place").alias("other_place"))).alias("hits")))
+
+
 def shared_passages(docs: DataFrame, min_words: int = 50, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Passages of ``min_words`` or more that stand in another document too.
 
@@ -125,19 +159,22 @@ def shared_passages(docs: DataFrame, min_words: int = 50, id_column: str = "doc_
 
     texts = docs.select(F.xxhash64(docs[text_column]).alias("node"), docs[text_column].alias("text"))
     suffixes = written(sparse_suffixes(texts, spread, prefix).distinct(), "suffixes")
-    ends = suffixes.groupBy("start").agg(F.min(F.struct("node", "place")).alias("low"), F.max(F.struct("node", "place")).alias("high"))
-    ends = ends.where("low.node < high.node")
-    near = F.when(F.col("node") == F.col("low.node"), F.col("high")).otherwise(F.col("low"))
-    hits = (suffixes.join(ends, "start").withColumn("near", near)
-            .groupBy("node", F.col("near.node").alias("other"))
-            .agg(F.collect_list(F.struct("place", F.col("near.place").alias("other_place"))).alias("hits")))
-    hits = written(hits, "hits")
+    hits = written(neighbours(suffixes), "hits")
     needed = written(hits.select(F.explode(F.array("node", "other")).alias("node")).distinct(), "needed")
     kept = written(texts_of(texts, needed), "texts")
-    both = (hits.join(kept, "node")
-            .join(kept.select(F.col("node").alias("other"), F.col("text").alias("other_text")), "other")
-            .select("node", "other", "hits", "text", "other_text"))
-    found = both.mapInArrow(stretches, "node long, other long, first_word int, n_words int")
+
+    def compared(hits: DataFrame) -> DataFrame:
+        both = (hits.join(kept, "node")
+                .join(kept.select(F.col("node").alias("other"), F.col("text").alias("other_text")), "other")
+                .select("node", "other", "hits", "text", "other_text"))
+        return both.mapInArrow(stretches, "node long, other long, first_word int, n_words int")
+
+    found = written(compared(hits), "found")
+    short = found.where("n_words = 0").select("node", F.col("first_word").alias("place"))
+    unsettled = suffixes.join(short, ["node", "place"], "left_semi").select("start").distinct()
+    places = suffixes.join(unsettled, "start", "left_semi").groupBy("node").agg(F.collect_set("place").alias("places"))
+    exact = written(passage_windows(places.join(kept, "node"), spread, min_words), "windows")
+    found = found.where("n_words > 0").union(compared(neighbours(exact)).where("n_words > 0"))
     # All documents with the same text share all of it.
     ids = docs.select(docs[id_column].alias("id"), F.xxhash64(docs[text_column]).alias("node"),
                       F.size(F.split(docs[text_column], r"[\x20\x09-\x0D]+")).alias("about"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -97,6 +98,16 @@ def test_leaks_are_found_with_exchanged_words(spark, docs, rows, nothing):
     assert find_leaks(nothing, items).count() == 0 and find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_any_three_exchanged_words_of_fifteen_are_tolerated(spark):
+    words = [f"w{i}" for i in range(15)]
+    rows = []
+    for i, places in enumerate(combinations(range(15), 3)):
+        rows.append((i, " ".join("other" if k in places else word for k, word in enumerate(words))))
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), items)
+    assert {r.doc_id for r in found.collect()} == set(range(len(rows)))
+
+
 def test_near_copies_share_a_class(docs, rows, nothing):
     classes = {r.doc_id: r.class_id for r in duplicate_classes(docs).collect()}
     assert classes[200] == 0 and classes[201] == 4 and classes[206] == 206
@@ -122,6 +133,17 @@ def test_shared_passages_are_maximal(docs, rows, nothing):
     assert shared_passages(nothing).count() == 0
 
 
+def test_passages_are_found_behind_neighbours_that_share_less(spark):
+    passages = [[f"p{k}-{i}" for i in range(60)] for k in range(8)]
+    common = [f"c{i}" for i in range(36)]  # in every text, but too short to count
+    rows = []
+    for i in range(64):  # texts with the same remainder share all that follows the common words
+        rows.append((i, " ".join([f"a{i}"] * 5 + common + passages[i % 8][:30] + [f"z{i}"] * 5)))
+    rows += [(100 + i, " ".join([f"b{i}"] * 9 + common + [f"y{i}"] * 30)) for i in range(40)]
+    found = {r.doc_id for r in shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == set(range(64))
+
+
 def test_languages_are_told_apart(docs, nothing):
     found = identify_languages(docs, learn_languages(docs.where("doc_id % 3 <> 1"))).collect()
     assert all(r.lang_pred == r.lang for r in found if r.doc_id < 160)
