@@ -72,9 +72,9 @@ def mixing_plan(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_epo
     """The sizes of all documents, and per source how many copies to take of which.
 
     The second table has one row per source: ``whole`` copies of every document
-    and one more of those whose place is at most ``last_extra``.  Both are
-    written, so that Spark knows how small the plan is and joins it without a
-    shuffle by source.
+    and one more of those whose place is at most ``last_extra``, or of none if
+    that is null.  Both are written, so that Spark knows how small the plan is
+    and joins it without a shuffle by source.
     """
     sized = docs.select(docs[id_column].alias("doc_id"), docs[source_column].alias("source"),
                         words_in(docs[text_column]).alias("size"))
@@ -95,7 +95,7 @@ def mixing_plan(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_epo
     running = Window.partitionBy("source").orderBy("part")
     crossing = (parts.withColumn("before", F.sum("part_size").over(running) - F.col("part_size")).alias("s")
                 .join(targets.alias("t"), same_source)
-                .where((F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("part_size")))
+                .where((F.col("rest") > 0) & (F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("part_size")))
                 .select("s.source", "s.part", "before", "rest"))
     # Only the documents of the part in which the rest runs out need an order of their own.
     within = Window.partitionBy("source", "part").orderBy("place")
@@ -105,8 +105,9 @@ def mixing_plan(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_epo
              .groupBy("source", "part", "place", "before", "rest").agg(F.sum("size").alias("size"))
              .withColumn("middle", F.col("before") + F.sum("size").over(within) - F.col("size") / 2))
     cuts = inner.groupBy("source", "part").agg(F.max(F.when(F.col("middle") <= F.col("rest"), F.col("place"))).alias("cut"))
-    # Without a document before the middle mark, the extra copies end with the part before.
-    ends = cuts.withColumn("last_extra", F.coalesce("cut", F.shiftleft("part", 64 - PARTS.bit_length() + 1) - 1))
+    # Without a document before the middle mark, the extra copies end with the part before; the first part has none.
+    part_before = F.when(F.col("part") > -PARTS // 2, F.shiftleft("part", 64 - PARTS.bit_length() + 1) - 1)
+    ends = cuts.withColumn("last_extra", F.coalesce("cut", part_before))
     plan = (targets.alias("t").join(ends.alias("s"), same_source, "left")
             .select("t.source", "source_size", "weight", "target", "whole", "last_extra"))
     path = new_work_dir(spark, "mixing-plan")

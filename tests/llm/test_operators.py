@@ -61,6 +61,22 @@ def test_mix_takes_what_the_plan_says(docs, nothing):
     assert mix_sources(nothing).count() == 0
 
 
+def test_a_capped_source_of_many_documents_keeps_to_its_cap(spark):
+    short = spark.range(12_000).selectExpr("id as doc_id", "if(id % 100 = 0, '', 'word') as text", "'a' as source")
+    long = spark.range(12_000, 12_300).selectExpr("id as doc_id", "repeat('word ', 1000) as text", "if(id % 2 = 0, 'b', 'c') as source")
+    docs = short.union(long)
+    taken = mix_sources(docs).where("source = 'a'").groupBy("doc_id").count().groupBy("count").agg({"doc_id": "count"})
+    assert [tuple(row) for row in taken.collect()] == [(3, 12_000)]
+
+
+def test_extra_copies_can_end_before_the_first_document(spark):
+    many = spark.range(50_000).selectExpr("id as doc_id", "'word' as text", "'a' as source")
+    first = mixing_plan(many)[0].orderBy("place").first().doc_id
+    docs = spark.createDataFrame([(first, "word", "a"), (-1, "word", "b")], "doc_id long, text string, source string")
+    taken = mix_sources(docs, weights=(1, 4)).collect()  # 0.4 and 1.6 copies are asked for
+    assert [row.doc_id for row in taken] == [-1, -1]
+
+
 def test_tokens_are_those_of_the_tokenizer(spark, docs, rows, nothing):
     tokenizer = load_tokenizer(TOKENIZER)
     expected = sorted((i, (t or "")) for i, t, *_ in rows)
