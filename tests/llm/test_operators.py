@@ -133,6 +133,16 @@ def test_near_copies_share_a_class(docs, rows, nothing):
     assert duplicate_classes(nothing).count() == 0
 
 
+def test_copies_are_linked_through_any_text_of_their_band(spark):
+    def words(name, n):
+        return "".join(f" {name}-{k}" for k in range(n))
+
+    family = [words("common", 100) + words(f"end{i}", 5) for i in range(300)]
+    longer = [text + words(f"more{i}", 20) for i, text in enumerate(family[:60])]  # each is like one text of the family
+    docs = spark.createDataFrame(list(enumerate(family + longer)), "doc_id long, text string")
+    assert {r.class_id for r in duplicate_classes(docs).collect()} == {0}
+
+
 def test_components_follow_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(40, 30), (30, 35)], "a long, b long")
     roots = {r.node: r.root for r in connected_components(links).collect()}
