@@ -136,18 +136,19 @@ def signatures(texts: DataFrame, counts: Broadcast, percent: int) -> DataFrame:
     return texts.mapInArrow(sign, "node long, size long, typical double, bits binary, keys array<long>")
 
 
-def shared_keys(signed: DataFrame, keys: DataFrame) -> DataFrame:
-    """(node, key) of the texts' keys that may be among ``keys``."""
+def with_shared_keys(signed: DataFrame, keys: DataFrame) -> DataFrame:
+    """(node, typical, key) of the texts' keys that may be among ``keys``."""
     bits = signed.sparkSession.sparkContext.broadcast(member_filter(keys, "key"))  # of fixed size
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, rows = batch.column(1).flatten(), batch.column(1).value_lengths().to_numpy()
+            found = batch.column(2).flatten()
             keep = may_contain(bits.value, found.to_numpy().view(np.uint64))
-            nodes = np.repeat(batch.column(0).to_numpy(), rows)[keep]
-            yield pa.RecordBatch.from_arrays([pa.array(nodes), found.take(pa.array(keep))], ["node", "key"])
+            rows = pa.array(np.repeat(np.arange(batch.num_rows), batch.column(2).value_lengths().to_numpy())[keep])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), found.take(pa.array(keep))],
+                                             ["node", "typical", "key"])
 
-    return signed.select("node", "keys").mapInArrow(likely, "node long, key long")
+    return signed.select("node", "typical", "keys").mapInArrow(likely, "node long, typical double, key long")
 
 
 def compare_with_typical(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -228,10 +229,13 @@ def similar_components(docs: DataFrame, percent: int = 85, id_column: str = "doc
     counts = spark.sparkContext.broadcast(slot_counts(texts))  # one number for each slot
     signed = written(signatures(texts, counts, percent), "signed")
 
-    groups = signed.select("node", "typical", F.explode("keys").alias("key")).groupBy("key").agg(
-        F.min(F.struct("typical", "node")).alias("first"), F.min("node").alias("low"), F.max("node").alias("high"))
-    groups = written(groups.where("low <> high").select("key", F.col("first.node").alias("family")), "groups")
-    families = written(shared_keys(signed, groups).join(groups, "key").select("family", "node").distinct(), "families")
+    # Nearly all keys belong to one text; the others are found first, from as narrow rows as can be.
+    shared = signed.select("node", F.explode("keys").alias("key")).groupBy("key").agg(
+        F.min("node").alias("low"), F.max("node").alias("high"))
+    shared = written(shared.where("low <> high").select("key"), "shared-keys")
+    members = written(with_shared_keys(signed, shared).join(shared, "key"), "members")
+    groups = members.groupBy("key").agg(F.min(F.struct("typical", "node")).alias("first")).select("key", F.col("first.node").alias("family"))
+    families = written(members.join(groups, "key").select("family", "node").distinct(), "families")
 
     profiles = signed.join(families.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
         F.first("size").alias("size"), F.first("bits").alias("bits"))
