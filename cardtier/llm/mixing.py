@@ -56,7 +56,8 @@ def water_fill(sources: DataFrame, total: Column | None = None, max_epochs: floa
             .withColumn("_fill", F.col("_cap") / F.col("weight"))
             .withColumn("_total", (total if total is not None else F.sum("source_size").over(everything)).cast("double"))
             .withColumn("_level", level)
-            .withColumn("_first", F.min(F.when(F.col("_level") <= F.col("_fill"), F.struct("_fill", "_level"))).over(everything))
+            .withColumn("_place", F.row_number().over(order))
+            .withColumn("_first", F.min(F.when(F.col("_level") <= F.col("_fill"), F.struct("_place", "_level"))).over(everything))
             .withColumn("target", F.least("_cap", F.coalesce(F.col("_first._level") * F.col("weight"), F.col("_cap"))))
             .select("source", "source_size", "weight", "target"))
 
@@ -115,24 +116,23 @@ def mixing_plan(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_epo
     return sized, spark.read.parquet(path)
 
 
-def copies(place: Column) -> Column:
+def copies(place: Column, whole: Column, last_extra: Column) -> Column:
     """How often a document is taken, given its source's row of the plan."""
-    return F.col("whole") + F.coalesce((place <= F.col("last_extra")).cast("int"), F.lit(0))
+    return whole + F.coalesce((place <= last_extra).cast("int"), F.lit(0))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_epochs: float = 3.0,
                 seed: int = 17) -> DataFrame:
     """The mixed documents: each row of ``docs`` as often as the plan takes it."""
     _, plan = mixing_plan(docs, weights, max_epochs, seed)
-    plan = plan.select(F.col("source").alias("_source"), "whole", "last_extra")
     place = _place(docs["doc_id"], words_in(docs["text"]), seed)
-    taken = docs.join(plan, docs["source"].eqNullSafe(F.col("_source"))).withColumn("_copies", copies(place))
-    times = F.explode(F.expr("sequence(1, _copies)")).alias("_copy")
-    return taken.where("_copies > 0").select(*(docs[c] for c in docs.columns), times).drop("_copy")
+    times = copies(place, plan["whole"], plan["last_extra"])
+    taken = docs.join(plan, docs["source"].eqNullSafe(plan["source"])).where(times > 0)
+    return taken.select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), times)).alias("_copy")).drop("_copy")
 
 
 def mixed_sizes(spark: SparkSession, tables: str) -> DataFrame:
     """Mix the whole ``documents`` table: per document, how many words the mix takes."""
     sized, plan = mixing_plan(spark.read.parquet(table_path(tables, "documents")))
     return (sized.alias("s").join(plan.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source")))
-            .select("doc_id", "size", "source_size", "target", (F.col("size") * copies(F.col("place"))).alias("taken")))
+            .select("doc_id", "size", "source_size", "target", (F.col("size") * copies(F.col("place"), F.col("whole"), F.col("last_extra"))).alias("taken")))
