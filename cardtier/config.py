@@ -17,3 +17,6 @@ LATE_AFTER_SECONDS = 3600
 
 # Time of day (UTC) at which the nightly sync runs, as (hour, minute).
 SYNC_TIME = (23, 30)
+
+# Address of an account's record; the account id is added at its end.
+RECORD_ADDRESS = "https://records.example/accounts/"

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardtier.config import STAFF_DOMAIN
+from cardtier.config import RECORD_ADDRESS, STAFF_DOMAIN
 from cardtier.operators import accounts as acc
 from cardtier.operators import lists as lst
 from cardtier.operators.ordering import sorted_positions
@@ -229,3 +229,10 @@ def list_size_by_code(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     cand = _candidates(t)
     return lst.list_size_by_code(cand, lst.resolve_priority(cand.select("priority", "email"), t.tiers))
+
+
+def banner_record_links(spark: SparkSession, base: str, base_address: str = RECORD_ADDRESS) -> DataFrame:
+    """Links from each listed address's banner to the records of its accounts."""
+    t = Tables(spark, base)
+    assigned = acc.assign_tier(t.accounts, t.tier_codes, t.tiers)
+    return acc.record_links(assigned, t.registrations, build_lists_direct(spark, base), base_address)

@@ -63,9 +63,11 @@ def decode_report(spark: SparkSession, base: str) -> DataFrame:
 
 def csv_first_column(spark: SparkSession, base: str) -> DataFrame:
     """Field 0 of every CSV record of every valid attachment; invalid ones quarantined."""
-    mail = _mail(spark, base)
-    _quarantine_invalid(spark, mail_src.csv_parts(mail), "quarantine-csv")
-    return mail_src.csv_records(mail)
+    path = new_work_dir(spark, "csv-records")  # each message is parsed once, for both results
+    mail_src.checked_csv_records(_mail(spark, base)).write.parquet(path)
+    rows = spark.read.parquet(path)
+    rows.where(~F.col("valid")).select("seq").write.parquet(new_work_dir(spark, "quarantine-csv"))
+    return rows.where("valid").drop("valid")
 
 
 def route_by_subject(spark: SparkSession, base: str) -> DataFrame:
@@ -130,6 +132,12 @@ def consumed_reports(spark: SparkSession, base: str) -> DataFrame:
     return pub.read_part(spark, attempt, "consumed", sync_plan.CONSUMED)
 
 
+def sync_lists_failed_run(spark: SparkSession, base: str) -> DataFrame:
+    """The lists still in force after each failed run of a mailbox that was synced run by run."""
+    tables = Tables(spark, base)
+    return sync_plan.lists_after_failures(tables.run_mail, tables.tiers, new_work_dir(spark, "sync-runs"))
+
+
 def publish_lists(spark: SparkSession, base: str) -> DataFrame:
     """Publish the synced lists as a new snapshot and read the newest back.
 
@@ -175,6 +183,11 @@ def nightly_list_history(spark: SparkSession, base: str) -> DataFrame:
     return _replay(spark, base).sizes("clear")
 
 
+def list_membership_periods(spark: SparkSession, base: str) -> DataFrame:
+    """Who was on which list from which night until which, one row for each unbroken stay."""
+    return _replay(spark, base).periods()
+
+
 def list_history_keep_mode(spark: SparkSession, base: str) -> DataFrame:
     """Nightly lists when a tier without a usable report keeps its previous set."""
     return _replay(spark, base).lists("keep").select("night", "tier", "email")

@@ -17,9 +17,12 @@ from cardtier.config import LATE_AFTER_SECONDS
 from cardtier.functions.addresses import email_domain
 from cardtier.functions.time import utc_date, utc_hour
 from cardtier.jobs import accounts as account_jobs
+from cardtier.operators import publish as pub
 from cardtier.operators import triage as tri
 from cardtier.operators.joins import HOT_KEY_ROWS
+from cardtier.plans import history
 from cardtier.session import new_work_dir
+from cardtier.sources.mail import read_report_mail
 from cardtier.sources.tables import Tables
 
 
@@ -222,3 +225,54 @@ def quarantine_queue(spark: SparkSession, base: str, path: str | None = None) ->
     path = path or new_work_dir(spark, "quarantine-queue")
     append_new(quarantine_rows(tr), path, "message_id")
     return spark.read.parquet(path)
+
+
+def append_review_run(rows: DataFrame, root: str, run_date: str) -> None:
+    """Add a day's quarantined messages to the lasting review table under ``root``.
+
+    ``rows`` are the day's malicious message rows.  Only ids that no earlier run
+    added are written, as the table's version ``run_date``.  A version is written
+    once, so running a date again adds nothing and earlier rows never change.
+    """
+    spark = rows.sparkSession
+    done = pub.complete_versions(spark, root)
+    fresh = quarantine_rows(rows)
+    if done:
+        known = spark.read.parquet(*[f"{attempt}/rows" for _, attempt in done]).select("message_id")
+        fresh = fresh.join(known, "message_id", "left_anti")
+    pub.publish_snapshot(spark, root, run_date, {"rows": fresh.withColumn("run_date", F.lit(run_date).cast("date"))}, dict(done))
+
+
+def quarantine_review_runs(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """The review table after one run for each date on which messages landed.
+
+    Without a ``root``, the table is a new one.
+    """
+    root = root or new_work_dir(spark, "quarantine-reviews")
+    held = new_work_dir(spark, "quarantined")
+    malicious = triage_frame(spark, base, keep=["incoming_rules", "ingested_at"]).where("classification = 'Malicious'")
+    malicious.withColumn("landed", utc_date("ingested_at").cast("string")).write.partitionBy("landed").parquet(held)
+    schema = malicious.schema.add("landed", "string")
+    rows = spark.read.schema(schema).parquet(held)
+    for day in sorted(r["landed"] for r in rows.select("landed").distinct().collect()):  # as many as there are dates
+        append_review_run(rows.where(F.col("landed") == day), root, day)
+    attempts = [f"{attempt}/rows" for _, attempt in pub.complete_versions(spark, root)]
+    if not attempts:
+        return quarantine_rows(rows).withColumn("run_date", F.lit(None).cast("date"))
+    return spark.read.parquet(*attempts)
+
+
+def _as_received(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    replay = history.replay(read_report_mail(spark, base), t.tiers)
+    return tri.triage_as_received(t.messages, replay.periods(), replay.nights, t.tiers)
+
+
+def triage_as_received(spark: SparkSession, base: str) -> DataFrame:
+    """Every message row as triaged by the lists in force when it was received: the banner that staff saw."""
+    return _as_received(spark, base).drop("ingested_at")
+
+
+def quarantine_release(spark: SparkSession, base: str) -> DataFrame:
+    """Quarantined mail whose sender the lists of the time lacked, though it is a listed patron: to be released."""
+    return tri.quarantine_release(_as_received(spark, base), account_jobs.build_lists_direct(spark, base))

@@ -2,7 +2,7 @@
 
 Joins of accounts and registrations are big-to-big equi-joins on the unique
 ``account_id``; filters run before them so only qualifying rows shuffle.
-Dimension tables (card codes, tier codes) are broadcast after a size check.
+Spark broadcasts the small dimension tables (card codes, tier codes) by itself.
 """
 
 from __future__ import annotations
@@ -115,6 +115,19 @@ def code_profile(accounts: DataFrame, account_codes: DataFrame, registrations: D
                                         "position")
 
 
+def record_links(assigned: DataFrame, registrations: DataFrame, lists: DataFrame, base_address: str) -> DataFrame:
+    """Per listed address: its tier, its accounts in ascending order, and a link to each account's record.
+
+    ``assigned`` holds the active accounts whose code feeds some tier.  Accounts of
+    lower tiers than the address's own are included: staff may need any of them.
+    """
+    regs = registrations.select("account_id", normalize_address("email").alias("email"))
+    accounts = assigned.select("account_id").join(regs, "account_id").join(lists.select("email", "tier"), "email")
+    ids = accounts.groupBy("email", "tier").agg(F.array_sort(F.collect_set("account_id")).alias("account_ids"))
+    links = F.transform("account_ids", lambda i: F.concat(F.lit(base_address), i.cast("string")))
+    return ids.select("email", "tier", "account_ids", links.alias("links"))
+
+
 def unmapped_active_codes(accounts: DataFrame, account_codes: DataFrame, tier_codes: DataFrame,
                           statuses: Iterable[int] = ACTIVE_STATUSES) -> DataFrame:
     """Codes held by active accounts that feed no tier."""

@@ -13,11 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardtier.config import SYNC_TIME
 from cardtier.functions.addresses import normalize_address, sender_address
-from cardtier.operators.joins import HOT_KEY_ROWS, HOT_KEY_SAMPLE, hot_keys, salted_join, spread_of
+from cardtier.functions.time import utc_date, utc_instant
+from cardtier.operators.joins import HOT_KEY_ROWS, HOT_KEY_SAMPLE, hot_keys, measured, salted_join
 from cardtier.operators.lists import resolve_priority
 from cardtier.sources.tables import collect_config
 
+
 def rule_names(tiers: DataFrame) -> list[str]:
     """The tier rules' names, highest priority first."""
     return [r["rule_name"] for r in collect_config(tiers.select("priority", "rule_name"), "priority")]
@@ -76,29 +79,25 @@ def sender_hot_keys(messages: DataFrame, hot_rows: int = HOT_KEY_ROWS,
     sampled = prepare_messages(messages.where(chosen), fold_sender)
     if inbound_only:
         sampled = sampled.where(F.col("is_inbound"))
-    return hot_keys(sampled.select(F.col("sender_email").alias("_key")), "_key", hot_rows, 1 / HOT_KEY_SAMPLE)
-
-
-def _sender_join(left: DataFrame, right: DataFrame, salt_by: list[str], how: str, hot_rows: int,
-                 hot: DataFrame | None) -> DataFrame:
-    if hot is None:
-        spread = F.when(F.col("_key").isNull(), spread_of(*salt_by)).otherwise(F.lit(0))
-        return left.withColumn("_spread", spread).join(
-            right.withColumn("_spread", F.lit(0)), ["_key", "_spread"], how).drop("_spread")
-    return salted_join(left, right, "_key", salt_by, how, hot_rows, hot)
+    keys = sampled.select(F.col("sender_email").alias("_key"))
+    return measured(hot_keys(keys, "_key", hot_rows, 1 / HOT_KEY_SAMPLE))
 
 
-def sender_tiers(prepared: DataFrame, lists: DataFrame, hot: DataFrame | None,
-                 hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def sender_tiers(prepared: DataFrame, lists: DataFrame, hot: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Attach ``priority`` of the sender's list to inbound rows (null otherwise).
 
-    ``lists`` must hold one row per address (``email, priority``); ``hot``
-    (from ``sender_hot_keys``) names the senders to salt, None for none.
+    ``lists`` must hold one row per address (``email, priority``), or one row per
+    address and span of time (``in_force``, ``replaced``: null for still in force)
+    of which no two overlap.  ``hot`` (from ``sender_hot_keys``) names the senders
+    to salt.
     """
     keyed = prepared.withColumn("_key", F.when(F.col("is_inbound"), F.col("sender_email")))
-    right = lists.select(F.col("email").alias("_key"), "priority")
-    return _sender_join(keyed, right, ["message_id", "ingested_at", "sender_email"], "left",
-                        hot_rows, hot).drop("_key")
+    spans = [c for c in ("in_force", "replaced") if c in lists.columns]
+    right = lists.select(F.col("email").alias("_key"), "priority", *spans)
+    within = ((F.col("received_at") >= F.col("in_force"))
+              & (F.col("replaced").isNull() | (F.col("received_at") < F.col("replaced")))) if spans else None
+    return salted_join(keyed, right, "_key", ["message_id", "ingested_at", "sender_email"], "left",
+                       hot_rows, hot, within).drop("_key", *spans)
 
 
 def triage(messages: DataFrame, lists: DataFrame, tiers: DataFrame, *,
@@ -114,9 +113,13 @@ def triage(messages: DataFrame, lists: DataFrame, tiers: DataFrame, *,
     """
     if not lists_resolved:
         lists = resolve_priority(lists.select("priority", "email"), tiers)
+    hot = sender_hot_keys(messages, hot_rows, fold_sender=fold_sender)
+    return classify(sender_tiers(prepare_messages(messages, fold_sender), lists, hot, hot_rows), tiers, keep)
+
+
+def classify(labelled: DataFrame, tiers: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Banner, flags and classification of prepared messages that have their sender's ``priority``."""
     names = rule_names(tiers)
-    labelled = sender_tiers(prepare_messages(messages, fold_sender), lists,
-                            sender_hot_keys(messages, hot_rows, fold_sender=fold_sender), hot_rows)
     settings = tiers.select("priority", "tier", "rule_name", "banner_title", "banner_body")
     joined = labelled.join(settings, "priority", "left")
     fired = F.col("tier").isNotNull()
@@ -132,6 +135,45 @@ def triage(messages: DataFrame, lists: DataFrame, tiers: DataFrame, *,
     return out
 
 
+def triage_as_received(messages: DataFrame, periods: DataFrame, nights: DataFrame, tiers: DataFrame,
+                       sync_time: tuple[int, int] = SYNC_TIME, hot_rows: int = HOT_KEY_ROWS,
+                       keep: list[str] | None = None) -> DataFrame:
+    """Triage each message row against the lists in force when it was received.
+
+    ``periods`` says from which night's run until which other one an address was on
+    a list; ``nights`` names for each night the run whose lists were in force after
+    it.  The join is by address and time, so an address is held once for each
+    unbroken stay on a list, however many nights it lasts.  ``list_night`` is the
+    night of the run whose lists applied, null before the first.
+    """
+    hour, minute = sync_time
+    lists = periods.join(tiers.select("tier", "priority"), "tier").select(
+        "email", "priority", utc_instant("from_night", hour, minute).alias("in_force"),
+        utc_instant("until_night", hour, minute).alias("replaced"))
+    labelled = sender_tiers(prepare_messages(messages), lists, sender_hot_keys(messages, hot_rows), hot_rows)
+    out = classify(labelled, tiers, ["ingested_at", *(keep or [])])
+    last = nights.agg(F.max("night").alias("night"), F.max("source_night").alias("source_night")).first()
+    day = utc_date("received_at")
+    run = F.when(F.col("received_at") < utc_instant(day, hour, minute), F.date_sub(day, 1)).otherwise(day)
+    calendar = F.broadcast(nights.select(F.col("night").alias("_run"), "source_night"))  # one row for each night
+    return (out.withColumn("_run", run).join(calendar, "_run", "left")
+            .withColumn("list_night", F.when(F.col("_run") > F.lit(last["night"]), F.lit(last["source_night"]))
+                        .otherwise(F.col("source_night")))
+            .select("message_id", "received_at", "list_night", "sender_email", "tier", "classification",
+                    "ingested_at", *(keep or [])))
+
+
+def quarantine_release(as_received: DataFrame, lists: DataFrame) -> DataFrame:
+    """Messages quarantined under the lists of their time whose sender is on today's ``lists``.
+
+    One row per message id, its first landing, with the tier that the sender has now.
+    """
+    held = as_received.where(F.col("classification") == "Malicious").drop("tier", "classification")
+    now = lists.select(F.col("email").alias("sender_email"), "tier")
+    found = salted_join(held, now, "sender_email", ["message_id", "ingested_at"], "inner")
+    return first_landing(found).select("message_id", "received_at", "sender_email", "list_night", "tier")
+
+
 def rule_fired(triaged: DataFrame, tier: str) -> DataFrame:
     """``message_id, fired`` for one tier's detection rule."""
     return triaged.select("message_id", F.coalesce(F.col("tier") == F.lit(tier), F.lit(False)).alias("fired"))
@@ -172,7 +214,7 @@ def sender_in_list(messages: DataFrame, distinct_sets: DataFrame, hot_rows: int
     prepared = prepare_messages(messages).select("message_id", "ingested_at", F.col("sender_email").alias("_key"))
     right = distinct_sets.select(F.col("email").alias("_key"), "tier")
     hot = sender_hot_keys(messages, hot_rows, inbound_only=False)
-    return _sender_join(prepared, right, ["message_id", "ingested_at"], "inner", hot_rows, hot) \
+    return salted_join(prepared, right, "_key", ["message_id", "ingested_at"], "inner", hot_rows, hot) \
         .select("message_id", "tier")
 
 
@@ -182,25 +224,20 @@ def sender_not_in_list(messages: DataFrame, lists: DataFrame, hot_rows: int = HO
                 .withColumn("_key", F.col("sender_email")))
     right = lists.select(F.col("email").alias("_key"))
     hot = sender_hot_keys(messages, hot_rows)
-    return _sender_join(prepared, right, ["message_id", "ingested_at"], "left_anti", hot_rows, hot) \
+    return salted_join(prepared, right, "_key", ["message_id", "ingested_at"], "left_anti", hot_rows, hot) \
         .select("message_id", "sender_email", "verdict")
 
 
 def first_landing(df: DataFrame) -> DataFrame:
     """One row per ``message_id``: the earliest ``ingested_at``.
 
-    Ties go to the earliest ``received_at``, then the smallest sender (nulls
-    last), so repeats that disagree still give a reproducible row.  It is a
+    Ties go to the earliest ``received_at``, then the smallest sender (null
+    first), so repeats that disagree still give a reproducible row.  It is a
     ``min`` over a struct led by those keys, which combines map-side, so even
     a message delivered a huge number of times reduces to one row per task
     before the shuffle.
     """
-    keys = [c for c in ("ingested_at", "received_at") if c in df.columns]
-    if "sender_email" in df.columns:
-        keys += ["_sender_missing", "sender_email"]
-        df = df.withColumn("_sender_missing", F.col("sender_email").isNull())
+    keys = [c for c in ("ingested_at", "received_at", "sender_email") if c in df.columns]
     rest = [c for c in df.columns if c not in keys and c != "message_id"]
     best = df.groupBy("message_id").agg(F.min(F.struct(*keys, *rest)).alias("_first"))
-    cols = [c for c in df.columns if c != "_sender_missing"]
-    return best.select("message_id", *[F.col("_first")[c].alias(c) for c in cols if c != "message_id"]) \
-               .select(*cols)
+    return best.select(*["message_id" if c == "message_id" else F.col("_first")[c].alias(c) for c in df.columns])

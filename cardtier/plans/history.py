@@ -41,15 +41,34 @@ class Replay:
     cleaned: DataFrame    # seq, email: cleaned set of every chosen attachment
     nights: DataFrame     # night, failed, source_night
 
+    def published(self) -> DataFrame:
+        """``source_night, tier, priority, email``: the lists that each successful run published."""
+        inputs = (self.grid.where(~F.col("failed") & (F.col("status") == "ok"))
+                  .select(F.col("night").alias("source_night"), "tier", "priority", "seq"))
+        return _resolve(self.cleaned.join(F.broadcast(inputs), "seq"), "source_night")
+
+    def periods(self) -> DataFrame:
+        """``email, tier, from_night, until_night``: each unbroken stay of an address on a list.
+
+        ``until_night`` is the night whose run took the address off the list, null
+        if it is still there.  A failed run changes no list and breaks no stay.
+        """
+        # One row for each successful night, numbered without gaps.
+        runs = self.nights.where(~F.col("failed")).select("night", F.row_number().over(Window.orderBy("night")).alias("run"))
+        rows = self.published().join(F.broadcast(runs.withColumnRenamed("night", "source_night")), "source_night")
+        in_turn = F.row_number().over(Window.partitionBy("email", "tier").orderBy("run"))
+        stays = (rows.select("email", "tier", "run", (F.col("run") - in_turn).alias("stay"))
+                 .groupBy("email", "tier", "stay").agg(F.min("run").alias("first"), (F.max("run") + 1).alias("next")))
+        return (stays.join(F.broadcast(runs.toDF("from_night", "first")), "first")
+                .join(F.broadcast(runs.toDF("until_night", "next")), "next", "left")
+                .select("email", "tier", "from_night", "until_night"))
+
     def lists(self, policy: str = "clear") -> DataFrame:
         """``night, tier, priority, email``: the lists in force after each night's run."""
         if policy == "clear":
-            inputs = (self.grid.where(~F.col("failed") & (F.col("status") == "ok"))
-                      .select(F.col("night").alias("source_night"), "tier", "priority", "seq"))
-            per_source = _resolve(self.cleaned.join(F.broadcast(inputs), "seq"), "source_night")
             return (self.nights.where(F.col("source_night").isNotNull())
                     .select("night", "source_night")
-                    .join(per_source, "source_night")
+                    .join(self.published(), "source_night")
                     .select("night", "tier", "priority", "email"))
         if policy == "keep":
             inputs = self.grid.where(F.col("keep_seq").isNotNull()) \

@@ -182,3 +182,44 @@ def run_sync(spark: SparkSession, mail: DataFrame, tiers: DataFrame, root: str,
         }, done)
     finally:
         run.values.unpersist()
+
+
+@dataclass
+class RunRecord:
+    """What one run left behind."""
+
+    run: int
+    failed: bool
+    in_force: int | None  # the run whose lists are in force after it
+    attempt: str | None   # where these lists are
+
+
+def sync_runs(mail: DataFrame, tiers: DataFrame, root: str, on_missing: str = "empty") -> list[RunRecord]:
+    """Sync a mailbox run by run, as scheduled runs would have, and record each.
+
+    ``mail`` says in ``run`` before which run a message arrived.  A run sees the
+    mail of its own and of all runs since the last successful one.  If it fails, it
+    publishes and consumes nothing, and the next run sees its mail again.
+    """
+    spark, records = mail.sparkSession, []
+    in_force, attempt = None, None
+    for run in sorted(r["run"] for r in mail.select("run").distinct().collect()):  # one row for each run
+        pending = mail.where(F.col("run") <= run)
+        if in_force is not None:
+            pending = pending.where(F.col("run") > in_force)
+        done = run_sync(spark, pending.drop("run"), tiers, root, pub.version_name(run), on_missing=on_missing)
+        if done is not None:
+            in_force, attempt = run, done
+        records.append(RunRecord(run, done is None, in_force, attempt))
+    return records
+
+
+def lists_after_failures(mail: DataFrame, tiers: DataFrame, root: str) -> DataFrame:
+    """``run, snapshot_run, tier, priority, email``: the lists still in force after each failed run."""
+    spark = mail.sparkSession
+    out = spark.createDataFrame([], "run int, snapshot_run int, tier string, priority int, email string")
+    for record in sync_runs(mail, tiers, root):
+        if record.failed and record.attempt is not None:
+            lists = pub.read_part(spark, record.attempt, "lists", pub.LISTS)
+            out = out.union(lists.select(F.lit(record.run), F.lit(record.in_force), "tier", "priority", "email"))
+    return out

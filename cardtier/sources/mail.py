@@ -72,6 +72,7 @@ RECORDS = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("record_no", T.IntegerType()),
     T.StructField("value", T.StringType()),
+    T.StructField("valid", T.BooleanType()),
 ])
 
 
@@ -218,6 +219,8 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for seq, content in zip(b.column("seq").to_pylist(), b.column("content").to_pylist()):
             found = first_csv(content)
             text = None if found is None else decode_payload(found[2])
+            if found is not None and text is None:
+                yield _batch({"seq": [seq], "record_no": [None], "value": [None], "valid": [False]}, RECORDS)
             if not text:
                 continue
             seqs, nos, values = [], [], []
@@ -226,10 +229,10 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 nos.append(n)
                 values.append(value)
                 if len(values) >= RECORD_BATCH:
-                    yield _batch({"seq": seqs, "record_no": nos, "value": values}, RECORDS)
+                    yield _batch({"seq": seqs, "record_no": nos, "value": values, "valid": [True] * len(seqs)}, RECORDS)
                     seqs, nos, values = [], [], []
             if values:
-                yield _batch({"seq": seqs, "record_no": nos, "value": values}, RECORDS)
+                yield _batch({"seq": seqs, "record_no": nos, "value": values, "valid": [True] * len(seqs)}, RECORDS)
 
 
 def _arrow_schema(schema: T.StructType) -> pa.Schema:
@@ -298,6 +301,14 @@ def csv_parts(mail: DataFrame) -> DataFrame:
     return mail.select("seq", "content").mapInArrow(_csv_parts, CSV_PART)
 
 
+def checked_csv_records(mail: DataFrame) -> DataFrame:
+    """``seq, record_no, value, valid``: field 0 of each CSV record.
+
+    An attachment that is not valid UTF-8 gives one row without a record.
+    """
+    return mail.select("seq", "content").mapInArrow(_records, RECORDS)
+
+
 def csv_records(mail: DataFrame) -> DataFrame:
     """``seq, record_no, value``: field 0 of each CSV record of valid attachments."""
-    return mail.select("seq", "content").mapInArrow(_records, RECORDS)
+    return checked_csv_records(mail).where("valid").drop("valid")

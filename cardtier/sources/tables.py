@@ -53,6 +53,9 @@ REPORT_MAIL = T.StructType([
     T.StructField("content", T.BinaryType()),
 ])
 
+RUN_MAIL = T.StructType([REPORT_MAIL["seq"], T.StructField("run", T.IntegerType()), REPORT_MAIL["received_at"],
+                         REPORT_MAIL["content"]])
+
 MESSAGE_TYPE = T.StructType([
     T.StructField("inbound", T.BooleanType()),
     T.StructField("outbound", T.BooleanType()),
@@ -86,6 +89,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "tiers": TIERS,
     "tier_codes": TIER_CODES,
     "report_mail": REPORT_MAIL,
+    "run_mail": RUN_MAIL,
     "messages": MESSAGES,
 }
 

@@ -39,3 +39,27 @@ def test_chosen_reports_are_fetched_with_a_pushed_filter(spark, sf0001):
     plan = physical(run.lists)
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "report_mail.parquet" in line]
     assert scans and all("In(seq," in s for s in scans)
+
+
+def test_messages_are_shuffled_once_by_sender_and_salt(spark, sf0001):
+    """Without adaptive execution, as in a stream: hot senders get their salt before the only shuffle."""
+    from cardtier.operators import joins
+
+    left = spark.range(1000).selectExpr("id", "if(id % 3 = 0, 'hot', concat('k', id)) AS sender", "repeat('x', 50) AS body")
+    path = joins.new_work_dir(spark, "plan-test")
+    left.write.parquet(path)
+    left = spark.read.parquet(path)
+    right = spark.range(1000).selectExpr("concat('k', id) AS sender", "id AS n")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
+        joined = joins.salted_join(left, right, "sender", ["id"], hot_rows=100)
+        plan = physical(joined)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 2 and all("sender" in s and "_salt" in s for s in shuffles)  # one for each side
+    assert joined.count() == 1000
