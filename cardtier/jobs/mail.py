@@ -154,13 +154,16 @@ def list_payload_json(spark: SparkSession, base: str) -> DataFrame:
     return pub.list_payloads(sync_lists(spark, base), Tables(spark, base).tiers)
 
 
+def write_report_csv(spark: SparkSession, base: str, path: str) -> None:
+    """Write the per-tier extracts as report CSVs to the new folder ``path``."""
+    names = [r["tier"] for r in rep.tier_settings(Tables(spark, base).tiers)]
+    pub.export_report_csv(account_jobs.tier_extract(spark, base), names, path)
+
+
 def export_report_csv(spark: SparkSession, base: str) -> DataFrame:
     """Write the per-tier extracts as report CSVs and read them back."""
-    t = Tables(spark, base)
-    extract = account_jobs.tier_extract(spark, base)
-    names = [r["tier"] for r in rep.tier_settings(t.tiers)]
     path = new_work_dir(spark, "report-csv")
-    pub.export_report_csv(extract, names, path)
+    write_report_csv(spark, base, path)
     return pub.read_report_csv(spark, path)
 
 

@@ -117,7 +117,8 @@ def export_report_csv(extract: DataFrame, tier_names: list[str], path: str) -> N
                "quoteAll": False, "escape": '"'}
     (extract.select(F.col("email").alias("EmailAddress"), "tier")
      .write.mode("errorifexists").options(**options).partitionBy("tier").csv(path))
-    present = {r["tier"] for r in extract.select("tier").distinct().collect()}
+    written = spark.read.schema("EmailAddress string, tier string").csv(path)
+    present = {r["tier"] for r in written.select("tier").distinct().collect()}  # from the folders' names
     for tier in tier_names:
         if tier not in present:
             (spark.createDataFrame([], "EmailAddress string").coalesce(1)

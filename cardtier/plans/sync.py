@@ -29,6 +29,7 @@ from cardtier.operators import reports as rep
 from cardtier.operators.lists import resolve_priority
 from cardtier.session import work_root
 from cardtier.sources import mail as mail_src
+from cardtier.sources.landed_csv import read_landed_csv
 
 METRICS = T.StructType([
     T.StructField("tier", T.StringType()),
@@ -184,6 +185,22 @@ def run_sync(spark: SparkSession, mail: DataFrame, tiers: DataFrame, root: str,
         run.values.unpersist()
 
 
+def sync_landed(spark: SparkSession, folder: str, tiers: DataFrame, root: str, version: str,
+                domain: str = STAFF_DOMAIN) -> str:
+    """Publish the lists of report files that landed in ``folder`` as snapshot ``version``.
+
+    For reports too large for one mail message.  A tier's files are those below
+    ``tier=<name>``; its set is their union, empty without a file.  A file that is
+    not valid UTF-8 fails the whole run, and nothing is published.
+    """
+    values = read_landed_csv(spark, folder)
+    named = values.select(F.regexp_extract("file", "/tier=([^/]*)/", 1).alias("tier"), "value")
+    cleaned = (rep.clean_values(named, domain).where("keep").join(tiers.select("tier", "priority"), "tier")
+               .select("tier", "priority", "email").distinct())
+    return pub.publish_snapshot(spark, root, version, {
+        "lists": resolve_priority(cleaned.select("priority", "email"), tiers), "cleaned": cleaned})
+
+
 @dataclass
 class RunRecord:
     """What one run left behind."""
