@@ -103,12 +103,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 def read_blocks(spark: SparkSession, path: str) -> DataFrame:
     """The blocks of a token file set, with ``start``: the ids of the whole stream before each.
 
-    Only one sum per written file is ordered in a single task.
+    Only one sum per written file is ordered in a single task.  These sums are
+    written, so that Spark knows how small they are and does not shuffle blocks.
     """
     blocks = spark.read.schema(BLOCK).parquet(path)
     parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("part_ids"))
     before = F.sum("part_ids").over(Window.orderBy("part")) - F.col("part_ids")
-    return blocks.join(parts.select("part", before.alias("before")), "part").withColumn("start", F.col("before") + F.col("first"))
+    sums = new_work_dir(spark, "token-starts")
+    parts.select("part", before.alias("before")).write.parquet(sums)
+    return blocks.join(spark.read.parquet(sums), "part").withColumn("start", F.col("before") + F.col("first"))
 
 
 def read_ids(spark: SparkSession, path: str, start: int, stop: int) -> np.ndarray:
