@@ -47,3 +47,20 @@ def texts_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
             yield batch.take(pa.array(may_contain(bits.value, batch.column(0).to_numpy().view(np.uint64))))
 
     return texts.mapInArrow(likely, "node long, text string").join(nodes, "node").dropDuplicates(["node"])
+
+
+def split_by_member(rows: DataFrame, column: str, members: DataFrame, member_column: str) -> tuple[DataFrame, DataFrame]:
+    """``rows`` in two parts: those whose hash in ``column`` may be among ``members``, and those for which it cannot."""
+    bits = rows.sparkSession.sparkContext.broadcast(member_filter(members, member_column))  # of fixed size
+    place = rows.columns.index(column)
+
+    def part(wanted: bool) -> DataFrame:
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = np.zeros(batch.num_rows, bool)
+                found[may_contain(bits.value, batch.column(place).to_numpy().view(np.uint64))] = True
+                yield batch.filter(pa.array(found == wanted))
+
+        return rows.mapInArrow(choose, rows.schema)
+
+    return part(True), part(False)

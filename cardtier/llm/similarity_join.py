@@ -38,6 +38,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardtier.llm.bitmaps import Bitmaps, differing_bits, parity_bits
 from cardtier.llm.components import connected_components
 from cardtier.llm.membership import may_contain, member_filter, texts_of
 from cardtier.llm.words import Texts, mix, split_words, text_slices, windows
@@ -98,18 +99,6 @@ def index_keys(own: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def parity_bits(own: np.ndarray) -> bytes:
-    """A bitmap in which each shingle flips one bit: two sets differ in at least as many shingles as bits."""
-    size = max(64, 1 << (4 * len(own) - 1).bit_length())
-    places = (own >> np.uint64(20) & np.uint64(size - 1)).astype(np.int64)
-    return np.packbits(np.bincount(places, minlength=size).astype(np.uint8) & 1).tobytes()
-
-
-def folded(bits: np.ndarray, width: int) -> np.ndarray:
-    """Rows of a bitmap brought to ``width`` numbers of 64 bits; a longer one is folded onto itself."""
-    return np.bitwise_xor.reduce(bits.reshape(len(bits), -1, width), 1)
-
-
 def may_link(size_x, size_y, differing, percent: int):
     """Whether two sets that differ in at least so many shingles may be similar enough."""
     return differing * (100 + percent) <= (100 - percent) * (size_x + size_y)
@@ -154,38 +143,25 @@ def with_shared_keys(signed: DataFrame, keys: DataFrame) -> DataFrame:
 def compare_with_typical(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Keep the pairs (a, b, size_a, size_b, bits_a, bits_b) that may be similar."""
     for batch in batches:
-        keep = []
-        for size_a, size_b, x, y in zip(*(column.to_pylist() for column in batch.columns[2:])):
-            width = min(len(x), len(y)) // 8
-            x, y = (folded(np.frombuffer(bits, "<u8")[None, :], width) for bits in (x, y))
-            keep.append(bool(may_link(size_a, size_b, int(np.bitwise_count(x ^ y).sum()), percent)))
+        keep = [bool(may_link(size_a, size_b, differing_bits(x, y), percent))
+                for size_a, size_b, x, y in zip(*(column.to_pylist() for column in batch.columns[2:]))]
         yield pa.RecordBatch.from_arrays([column.filter(pa.array(keep, pa.bool_())) for column in batch.columns[:2]], ["a", "b"])
 
 
 def compare_block(rows: pa.Table, percent: int) -> pa.Table:
     """Pairs (a, b) of a block (node, root, size, part, bits) that may be similar and are in different components."""
     node, root, size, part = (rows[name].to_numpy() for name in ("node", "root", "size", "part"))
-    bits = rows["bits"].to_pylist()
-    widths = np.array([len(b) // 8 for b in bits])
+    bitmaps, two_parts = Bitmaps(rows["bits"].to_pylist()), part.min() != part.max()
     roots, counts = np.unique(root, return_counts=True)
-    main = roots[counts.argmax()]
-    pairs = []
-    for width in np.unique(widths):
-        # Similar sets have bitmaps of equal or neighbouring widths; the wider one is folded.
-        near = np.flatnonzero((widths == width) | (widths == 2 * width))
-        maps = np.concatenate([folded(np.frombuffer(bits[i], "<u8")[None, :], width) for i in near])
-        for i in np.flatnonzero((widths[near] == width)):
-            x = near[i]
-            # A pair with one text in the largest component is found from its other text, unless the widths differ.
-            others = (root[near] != root[x]) & ((widths[near] > width) | (root[x] != main))
-            if part.min() != part.max():
-                others &= part[near] != part[x]
-            others = np.flatnonzero(others)
-            if len(others):
-                differing = np.bitwise_count(maps[others] ^ maps[i]).sum(1, dtype=np.int64)
-                y = near[others[may_link(size[x], size[near[others]], differing, percent)]]
-                pairs.append(np.stack([np.minimum(node[x], node[y]), np.maximum(node[x], node[y])], 1))
-    found = np.concatenate(pairs) if pairs else np.empty((0, 2), np.int64)
+    pairs = [np.empty((0, 2), np.int64)]
+    for x in np.flatnonzero(root != roots[counts.argmax()]):  # every pair across components has such a text
+        y, differing = bitmaps.differing(x)
+        across = (root[y] != root[x]) & may_link(size[x], size[y], differing, percent)
+        if two_parts:  # texts of one part meet in a block of their own
+            across &= part[y] != part[x]
+        y = node[y[across]]
+        pairs.append(np.stack([np.minimum(node[x], y), np.maximum(node[x], y)], 1))
+    found = np.concatenate(pairs)
     return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
 

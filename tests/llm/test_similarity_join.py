@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from cardtier.llm import similarity_join as join
+from cardtier.llm.bitmaps import Bitmaps, differing_bits, parity_bits
 
 
 def sets_of(rows, size=4):
@@ -82,11 +83,13 @@ def test_bitmaps_never_overstate_the_difference():
     draw = np.random.default_rng(5)
     for size in (1, 10, 100, 1000):
         x = np.unique(draw.integers(1, 2**63, size, dtype=np.uint64))
-        y = np.unique(np.append(x[: size // 2], draw.integers(1, 2**63, 2 * size, dtype=np.uint64)))
-        bits = [np.frombuffer(join.parity_bits(own), "<u8")[None, :] for own in (x, y)]
-        width = min(b.shape[1] for b in bits)
-        differing = np.bitwise_count(join.folded(bits[0], width) ^ join.folded(bits[1], width)).sum()
-        assert differing <= len(np.setxor1d(x, y))
+        sets = [x, np.unique(np.append(x[: size // 2], draw.integers(1, 2**63, 2 * size, dtype=np.uint64))), x[: size // 2 + 1], x]
+        bits = [parity_bits(own) for own in sets]
+        for a, own in enumerate(sets):
+            rows, differing = Bitmaps(bits).differing(a)
+            for b, n in zip(rows, differing):
+                assert n == differing_bits(bits[a], bits[b]) <= len(np.setxor1d(own, sets[b]))
+            assert a in rows
 
 
 def test_empty_table(nothing):
