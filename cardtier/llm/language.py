@@ -117,9 +117,12 @@ def learn_languages(docs: DataFrame, language: str = "lang", per_language: int =
     if not found:
         return None
     labels = np.array([row.label for row in found], object)
-    features = np.stack([np.frombuffer(row.features, np.float32) for row in found]).astype(np.float64)
-    spread = features.std(0) + 1e-4
-    features = np.hstack([features / spread, np.ones((len(found), 1))])
+    features = np.ones((len(found), SLOTS + 1), np.float32)  # filled and scaled in place to spare the driver's memory
+    for own, row in zip(features, found):
+        own[:-1] = np.frombuffer(row.features, np.float32)
+    del found
+    spread = features[:, :-1].std(0) + np.float32(1e-4)
+    features[:, :-1] /= spread
     languages = sorted(set(labels))
     families = sorted({family(code) for code in languages})
     pairs = [(a, b) for a, b in combinations(languages, 2) if family(a) == family(b)]
@@ -128,7 +131,7 @@ def learn_languages(docs: DataFrame, language: str = "lang", per_language: int =
     tasks += [((labels == a) | (labels == b), labels == a) for a, b in pairs]
     columns = []
     for rows_used, positive in tasks:
-        sign = np.where(positive[rows_used], 1.0, -1.0)[:, None]
+        sign = np.where(positive[rows_used], np.float32(1), np.float32(-1))[:, None]
         columns.append(fit(features[rows_used] * sign, "squared_hinge", penalty=0.3))
     columns = np.array(columns).T
     return LanguageModel(families, languages, pairs, columns[:-1] / spread[:, None], columns[-1])

@@ -33,11 +33,11 @@ def fit(rows: np.ndarray, loss: str, penalty: float, steps: int = 300) -> np.nda
     or ``squared_hinge`` (a linear support vector machine).
     """
     n, size = rows.shape
-    weights = ahead = np.zeros(size, np.float64)
-    direction = np.ones(size)
+    weights = ahead = np.zeros(size, rows.dtype)
+    direction = np.ones(size, rows.dtype)
     for _ in range(20):  # the largest curvature sets the step
         direction = rows.T @ (rows @ (direction / np.linalg.norm(direction))) / n
-    step = 1 / (np.linalg.norm(direction) * (0.25 if loss == "logistic" else 2.0) + penalty + 1e-12)
+    step = 1 / (float(np.linalg.norm(direction)) * (0.25 if loss == "logistic" else 2.0) + penalty + 1e-12)
     for k in range(steps):
         margin = rows @ ahead
         slope = -1 / (1 + np.exp(np.clip(margin, -50, 50))) if loss == "logistic" else -2 * np.maximum(0, 1 - margin)
