@@ -10,8 +10,10 @@ hashes without a partner from being shuffled.  It grows fuller with the
 benchmark, never larger, and drops no hash that has a partner.
 
 Case and ASCII punctuation are ignored.  Null and empty texts have no hits.
-Benchmark items shorter than ``overlap`` words cannot be told from common
-phrases and are not searched.  An empty benchmark gives an empty result.
+Benchmark items too short for a mask are found only as exact copies, by one hash of
+all their words: anywhere in a text from ``SHORTEST`` words on, and as the whole text
+below that, where they cannot be told from common phrases.  Repeated rows count
+once.  An empty benchmark gives an empty result.
 """
 
 from __future__ import annotations
@@ -25,13 +27,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardtier.llm.membership import may_contain, member_filter
-from cardtier.llm.words import Texts, Words, mix, split_words, text_slices, window_starts
+from cardtier.llm.words import Texts, Words, mix, split_words, text_slices, window_starts, windows
 from cardtier.session import new_work_dir, table_path
 
 #: Which of twelve consecutive words each mask hashes.  Wherever three of fifteen words are exchanged, one of the
 #: masks still finds the other twelve.
 MASKS = ("110011000101", "101000110011", "110010100011", "100111001001", "100011110001")
 SPAN = 12
+SHORTEST = 5
 _FOLDED = np.arange(256, dtype=np.uint8)
 _FOLDED[65:91] += 32
 _FOLDED[[b for b in range(33, 127) if not chr(b).isalnum()]] = 32
@@ -77,6 +80,29 @@ def _seed_rows(rows: DataFrame, reach: int, bits: Broadcast | None = None) -> Da
     return rows.mapInArrow(seeds, f"id {dict(rows.dtypes)['id']}, seed long, around binary")
 
 
+def _short_rows(rows: DataFrame, lengths: list[int], bits: Broadcast | None = None) -> DataFrame:
+    """(id, seed, equal_words) of the runs of so many words of (id, text).
+
+    With ``bits`` these are the runs that may have a partner, without it only those that are all of a text.
+    """
+
+    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_slices(batch.column(1)):
+                words = split_words(Texts(texts.first_row, _FOLDED[texts.data], texts.offsets))
+                for size in lengths:
+                    hashes, ptr = windows(words, size)
+                    text = np.repeat(np.arange(len(texts)), np.diff(ptr))
+                    keep = may_contain(bits.value, hashes) if bits else np.arange(len(text))
+                    if size < SHORTEST or not bits:
+                        keep = keep[words.counts()[text[keep]] == size]
+                    ids = batch.column(0).take(pa.array(text[keep] + texts.first_row))
+                    yield pa.RecordBatch.from_arrays(
+                        [ids, pa.array(hashes[keep].view(np.int64)), pa.array(np.full(len(ids), size, np.int32))], ["id", "seed", "equal_words"])
+
+    return rows.mapInArrow(seeds, f"id {dict(rows.dtypes)['id']}, seed long, equal_words int")
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: int = 15, similarity: float = 0.8,
                id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id",
                item_text_column: str = "text") -> DataFrame:
@@ -111,6 +137,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: int = 15, similar
     kinds = dict(pairs.dtypes)
     found = pairs.mapInArrow(
         compare, f"`{id_column}` {kinds[id_column]}, `{item_column}` {kinds[item_column]}, equal_words int")
+    path = new_work_dir(spark, "short-items")
+    _short_rows(items, list(range(1, SPAN))).distinct().write.parquet(path)
+    short = spark.read.parquet(path)
+    lengths = [row.equal_words for row in short.select("equal_words").distinct().collect()]  # fewer than ``SPAN``
+    if lengths:
+        texts = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
+        bits = spark.sparkContext.broadcast(member_filter(short, "seed"))
+        copies = _short_rows(texts, lengths, bits).alias("h").join(short.alias("s"), ["seed", "equal_words"])
+        found = found.union(copies.select("h.id", "s.id", "equal_words"))
     return found.groupBy(id_column, item_column).agg(F.max("equal_words").alias("equal_words"))
 
 

@@ -16,23 +16,34 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardtier.llm.pieces import PieceCache, load_tokenizer
+from cardtier.llm.pieces import LONGEST_KEPT, PieceCache, load_tokenizer
 from cardtier.session import table_path
 
 
-def frequent_lengths(docs: DataFrame, tokenizer_path: str, text_column: str = "text", size: int = 20_000,
-                     sample_texts: int = 2_000) -> dict[str, int]:
-    """Token lengths of the ``size`` most frequent words of the first ``sample_texts`` texts read.
+def frequent_lengths(docs: DataFrame, tokenizer_path: str, text_column: str = "text", size: int = 20_000) -> dict[str, int]:
+    """Token lengths of about the ``size`` most frequent words of all texts.
 
-    The table only saves work: a word that it lacks is encoded by the worker
-    that meets it, so the sample never changes a count.
+    Each task counts the words of its texts in a table of bounded size, which now
+    and then drops its rarest words; Spark sums these tables.  The result only
+    saves work: a word that it lacks is encoded by the worker that meets it.
     """
-    counts: Counter[str] = Counter()
-    for row in docs.select(docs[text_column].alias("text")).limit(sample_texts).toLocalIterator():
-        counts.update((row.text or "").split(" ")[1:])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[str] = Counter()
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                counts.update((text or "").split(" ")[1:])
+                if len(counts) > 20 * size:
+                    counts = Counter(dict(counts.most_common(size)))
+        found = [(word, n) for word, n in counts.most_common(size) if n > 1 and len(word) <= LONGEST_KEPT and word.isalpha()]
+        yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in found], pa.string()), pa.array([n for _, n in found], pa.int64())],
+                                         ["word", "n"])
+
+    words = docs.select(docs[text_column]).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     cache = PieceCache(load_tokenizer(tokenizer_path), len)
-    return {word: len(cache.ids(" " + word)) for word, _ in counts.most_common(size) if word.isalpha()}
+    return {row.word: len(cache.ids(" " + row.word)) for row in words.orderBy(F.desc("n"), "word").limit(size).collect()}
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024, id_column: str = "doc_id",
