@@ -236,3 +236,10 @@ def banner_record_links(spark: SparkSession, base: str, base_address: str = RECO
     t = Tables(spark, base)
     assigned = acc.assign_tier(t.accounts, t.tier_codes, t.tiers)
     return acc.record_links(assigned, t.registrations, build_lists_direct(spark, base), base_address)
+
+
+def tier_code_impact(spark: SparkSession, base: str) -> DataFrame:
+    """How many listed addresses depend on each card code, before a change of the codes that feed a list."""
+    t = Tables(spark, base)
+    candidates = lst.tier_candidates(t.accounts, t.registrations, t.tier_codes, t.tiers)
+    return lst.tier_code_impact(candidates, t.tier_codes, t.account_codes)

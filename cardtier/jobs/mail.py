@@ -154,6 +154,12 @@ def list_payload_json(spark: SparkSession, base: str) -> DataFrame:
     return pub.list_payloads(sync_lists(spark, base), Tables(spark, base).tiers)
 
 
+def sync_lists_keep_policy(spark: SparkSession, base: str) -> DataFrame:
+    """The lists of each run of a mailbox when a tier without a usable report keeps its previous addresses."""
+    tables = Tables(spark, base)
+    return sync_plan.lists_of_runs(tables.run_mail, tables.tiers, new_work_dir(spark, "kept-lists"), "keep")
+
+
 def write_report_csv(spark: SparkSession, base: str, path: str) -> None:
     """Write the per-tier extracts as report CSVs to the new folder ``path``."""
     names = [r["tier"] for r in rep.tier_settings(Tables(spark, base).tiers)]

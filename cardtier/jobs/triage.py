@@ -39,44 +39,37 @@ def triage_messages(spark: SparkSession, base: str) -> DataFrame:
     return triage_frame(spark, base)
 
 
-def _sets_triage(spark: SparkSession, base: str) -> DataFrame:
-    """Triage for the rule queries.
-
-    Each lower tier's rule demands that the sender be in no higher list;
-    resolving priority on the per-tier sets gives exactly that, so the
-    rules read the same labelled rows as ``triage_messages``.
-    """
-    return triage_frame(spark, base)
-
+# Each lower tier's rule demands that the sender be in no higher list.  Resolving priority on the lists gives exactly
+# that, so the rules read the same labelled rows as triage_messages.
 
 def rule_full(spark: SparkSession, base: str) -> DataFrame:
     """Whether the full tier's detection rule fires, per message row."""
-    return tri.rule_fired(_sets_triage(spark, base), "full")
+    return tri.rule_fired(triage_frame(spark, base), "full")
 
 
 def rule_digital(spark: SparkSession, base: str) -> DataFrame:
     """Whether the digital tier's rule fires: in digital, not in full."""
-    return tri.rule_fired(_sets_triage(spark, base), "digital")
+    return tri.rule_fired(triage_frame(spark, base), "digital")
 
 
 def rule_limited(spark: SparkSession, base: str) -> DataFrame:
     """Whether the limited tier's rule fires: in limited, in neither higher list."""
-    return tri.rule_fired(_sets_triage(spark, base), "limited")
+    return tri.rule_fired(triage_frame(spark, base), "limited")
 
 
 def attach_banner(spark: SparkSession, base: str) -> DataFrame:
     """The firing tier rule's name, banner title and body per message row."""
-    return tri.attach_banner(_sets_triage(spark, base))
+    return tri.attach_banner(triage_frame(spark, base))
 
 
 def auto_benign(spark: SparkSession, base: str) -> DataFrame:
     """Whether the patron automation classifies the message row Benign."""
-    return tri.auto_benign(_sets_triage(spark, base))
+    return tri.auto_benign(triage_frame(spark, base))
 
 
 def auto_malicious(spark: SparkSession, base: str) -> DataFrame:
     """Whether the quarantine automation classifies the message row Malicious."""
-    return tri.auto_malicious(_sets_triage(spark, base))
+    return tri.auto_malicious(triage_frame(spark, base))
 
 
 def any_flagged_rule(spark: SparkSession, base: str) -> DataFrame:

@@ -158,6 +158,27 @@ def staff_filtered_count(assigned: DataFrame, registrations: DataFrame, tiers: D
             .select("tier", F.coalesce("staff_filtered", F.lit(0)).cast("long").alias("staff_filtered")))
 
 
+def tier_code_impact(candidates: DataFrame, tier_codes: DataFrame, account_codes: DataFrame) -> DataFrame:
+    """Per card code that feeds a tier: the listed addresses it has, and those lost or moved without it.
+
+    An address depends on a code only if that code alone gives it its best tier.
+    Without the code it moves to the best tier that its other codes give, or is lost
+    if there is none.  Each address has at most as many codes as feed a tier.
+    """
+    codes = F.array_sort(F.collect_set(F.struct("priority", "code_id")))
+    held = candidates.groupBy("email").agg(codes.alias("codes"))
+    others = F.size("codes") > 1
+    alone = ~others | (F.try_element_at("codes", F.lit(2))["priority"] > F.col("codes")[0]["priority"])
+    counts = (held.select(F.posexplode("codes").alias("place", "code"), others.alias("others"), alone.alias("alone"))
+              .groupBy(F.col("code.code_id").alias("code_id")).agg(
+                  F.count(F.lit(1)).alias("addresses"),
+                  F.count_if((F.col("place") == 0) & F.col("alone") & ~F.col("others")).alias("lost"),
+                  F.count_if((F.col("place") == 0) & F.col("alone") & F.col("others")).alias("moved")))
+    numbers = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("addresses", "lost", "moved")]
+    return (tier_codes.join(account_codes, "code_id", "left").join(counts, "code_id", "left")
+            .select("code_id", "tier", "description", *numbers))
+
+
 def list_size_by_code(candidates: DataFrame, lists: DataFrame) -> DataFrame:
     """Per published tier and card code: addresses the code brings into the list.
 

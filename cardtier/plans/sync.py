@@ -240,3 +240,13 @@ def lists_after_failures(mail: DataFrame, tiers: DataFrame, root: str) -> DataFr
             lists = pub.read_part(spark, record.attempt, "lists", pub.LISTS)
             out = out.union(lists.select(F.lit(record.run), F.lit(record.in_force), "tier", "priority", "email"))
     return out
+
+
+def lists_of_runs(mail: DataFrame, tiers: DataFrame, root: str, on_missing: str) -> DataFrame:
+    """``run, tier, priority, email``: what each successful run published."""
+    spark = mail.sparkSession
+    out = spark.createDataFrame([], "run int, tier string, priority int, email string")
+    for record in sync_runs(mail, tiers, root, on_missing):
+        if not record.failed:
+            out = out.union(pub.read_part(spark, record.attempt, "lists", pub.LISTS).select(F.lit(record.run), "tier", "priority", "email"))
+    return out

@@ -1,8 +1,7 @@
 """First-landing de-duplication of a message stream.
 
 Redeliveries repeat a ``message_id`` with a later ``ingested_at``.  Each
-micro-batch keeps, per id, its earliest landing (a window over the batch,
-partitioned by id), then drops ids that an earlier batch already wrote.
+micro-batch keeps, per id, its earliest landing, then drops ids that an earlier batch already wrote.
 
 The state of seen ids is the committed output itself, kept per batch by the
 versioned table in ``batches``: ids are read back only within the id range
