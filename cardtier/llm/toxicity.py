@@ -10,17 +10,19 @@ The lexicon is learned from labelled texts: a word beginning enters it if it is
 so much more frequent in toxic texts that chance would not give one such entry
 among all candidates.  Frequent clean continuations of an entry become
 exceptions, and callers may add phrases of both kinds.  An entry that clean
-texts also use now and then counts only where it is dense: the learner compares
-both readings and marks such an entry with a ``+``.
+texts also use now and then counts only where the text keeps coming back to it:
+the learner compares both readings and marks such an entry with a ``+``.
 
 Null and empty texts score 0.  Repeated rows get equal scores.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -34,8 +36,12 @@ from cardtier.session import table_path
 #: Cyrillic and Greek letters that look like Latin ones, and what digits and signs stand for.
 LOOK_ALIKE = dict(zip("асеорхуіјѕԁһкмтвнαεικνορτυχ", "aceopxyijsdhkmtbhaeiknoptux")) | dict(zip("0134578@$", "oieastbas"))
 SHORTEST, LONGEST = 3, 10
-#: A dense entry occurs at least once in as many characters.
-DENSE = 1_000
+#: A marked entry occurs at least twice, and at least once in as many characters.
+DENSE = 2_000
+
+
+def _frequent(hits: int, characters: int) -> bool:
+    return hits >= 2 and hits * DENSE >= characters
 
 
 class _Folding(dict):
@@ -78,9 +84,12 @@ class Lexicon:
         places, spared = [], []
         for end, (size, term) in automaton.iter(folded):
             (places if term else spared).append((end - size + 1, end, term))
-        hits = Counter(term for start, _, term in places if not any(a <= start <= b for a, b, _ in spared))
+        spared.sort()
+        starts = [start for start, _, _ in spared]
+        reach = [-1, *accumulate((end for _, end, _ in spared), max)]  # how far the first phrases extend
+        hits = Counter(term for start, _, term in places if reach[bisect_right(starts, start)] < start)
         return sum(n * self.weights[term] for term, n in hits.items()
-                   if not term.endswith("+") or n * DENSE >= len(folded))
+                   if not term.endswith("+") or _frequent(n, len(folded)))
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = 4_000,
@@ -92,7 +101,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_
             for text_id, toxic, text in zip(*(column.to_pylist() for column in batch.columns)):
                 folded = fold(text or "")
                 counts = Counter(w[:n] for w in folded.split() for n in range(SHORTEST, min(len(w), LONGEST) + 1))
-                dense = [term + "+" for term, n in counts.items() if n * DENSE >= len(folded)]
+                dense = [term + "+" for term, n in counts.items() if _frequent(n, len(folded))]
                 terms = pa.array([*counts, *dense], pa.string())
                 yield pa.RecordBatch.from_arrays([pa.array([text_id] * len(terms), pa.int64()),
                                                   pa.array([toxic] * len(terms), pa.int32()), terms], ["text", "toxic", "term"])

@@ -21,7 +21,7 @@ from cardtier.llm.quality import learn_quality, score_quality
 from cardtier.llm.repetition import repetition_rules
 from cardtier.llm.token_counts import count_tokens
 from cardtier.llm.token_files import pack, read_ids, token_index, unpack, write_token_files
-from cardtier.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
+from cardtier.llm.toxicity import Lexicon, fold, learn_lexicon, score_toxicity
 from cardtier.session import new_work_dir
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -196,3 +196,18 @@ def test_toxic_words_are_learned_and_folded(spark, docs):
     lexicon = Lexicon(lexicon.weights, ["zorblat cheese"])
     scores = score_toxicity(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), lexicon)
     assert [r.score >= 0.3 for r in scores.orderBy("doc_id").collect()] == [True, True, False, False, False, False]
+
+
+def test_marked_entries_count_where_a_text_repeats_them():
+    # Made-up words stand for insults.
+    lexicon = Lexicon({"grumf+": 4.0, "zorblat": 7.0}, ["zorblat cheese"])
+    found = lexicon.automaton()
+
+    def weight(text):
+        return lexicon.weight(found, fold(text))
+
+    assert weight("a grumfy day") == 0
+    assert weight("a grumfy day, a grumfish night") == 8
+    assert weight("grumf " + "plain words " * 1_000 + "grumf") == 0
+    assert weight("zorblat cheese, zorblat and more zorblat cheese") == 7
+    assert weight("") == weight("cheese") == 0
