@@ -20,6 +20,7 @@ from cardtier.plans import sync as sync_plan
 from cardtier.session import new_work_dir, table_path
 from cardtier.sources.tables import MESSAGES, REPORT_MAIL, Tables
 from cardtier.streaming import batches
+from cardtier.streaming import bursts as brs
 from cardtier.streaming.dedup import dedup_batch
 
 TRIAGED = T.StructType([
@@ -169,6 +170,14 @@ def stream_dedup_messages(spark: SparkSession, base: str) -> DataFrame:
     return rows.select("message_id", "received_at", "ingested_at", "verdict", "subject")
 
 
+def stream_misused_accounts(spark: SparkSession, base: str, gap_seconds: int = 3_600) -> DataFrame:
+    """Bursts of malicious mail from listed senders, found as the messages stream in."""
+    out = new_work_dir(spark, "stream-suspects")
+    brs.suspect_stream(_messages_stream(spark, base), _direct_lists_root(spark, base),
+                       Tables(spark, base).tiers, out, out + "-checkpoint")
+    return brs.bursts(batches.read_all_batches(spark, out, "rows", brs.SUSPECT), gap_seconds)
+
+
 def stream_sync(spark: SparkSession, base: str) -> DataFrame:
     """Sync the report mailbox as a stream; return the newest published lists."""
     root = new_work_dir(spark, "stream-sync")
