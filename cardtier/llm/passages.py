@@ -13,6 +13,9 @@ shares enough, so the suffixes of such a group are ordered once more, by all
 Equal texts are searched once.  A group of neighbours is only aggregated and
 joined back, so that a passage in a third of all documents needs no large task.
 
+A reported passage can lack up to 20 words at either edge where the neighbour shares
+less of it than a third text does; the document itself is still reported.
+
 Null and empty texts have no passages.  Repeats inside one document don't count.
 Rows with equal ids are treated as one document with several texts.
 """
@@ -177,13 +180,13 @@ def shared_passages(docs: DataFrame, min_words: int = 50, id_column: str = "doc_
     found = found.where("n_words > 0").union(compared(neighbours(exact)).where("n_words > 0"))
     # All documents with the same text share all of it.
     ids = docs.select(docs[id_column].alias("id"), F.xxhash64(docs[text_column]).alias("node"),
-                      F.size(F.split(docs[text_column], r"[\x20\x09-\x0D]+")).alias("about"))
-    owners = written(ids.groupBy("node").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.first("about").alias("about")), "owners")
-    copies = owners.where(F.col("least") < F.col("most")).where(F.col("about") >= min_words).select(
-        "node", F.col("node").alias("other"), F.lit(0).alias("first_word"), F.col("about").alias("n_words"))
+                      F.regexp_count(docs[text_column], F.lit(r"[^\x20\x09-\x0D]+")).alias("words"))
+    owners = written(ids.groupBy("node").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.first("words").alias("words")), "owners")
+    copies = owners.where(F.col("least") < F.col("most")).where(F.col("words") >= min_words).select(
+        "node", F.col("node").alias("other"), F.lit(0).alias("first_word"), F.col("words").alias("n_words"))
     spans = found.union(copies).join(owners.select(F.col("node").alias("other"), "least", "most"), "other")
     other = F.when(F.col("id") == F.col("least"), F.col("most")).otherwise(F.col("least"))
-    return (ids.drop("about").join(spans, "node").withColumn("other_id", other).where(F.col("other_id") != F.col("id"))
+    return (ids.drop("words").join(spans, "node").withColumn("other_id", other).where(F.col("other_id") != F.col("id"))
             .select(F.col("id").alias(id_column), "first_word", "n_words", "other_id").distinct())
 
 

@@ -211,3 +211,9 @@ def test_marked_entries_count_where_a_text_repeats_them():
     assert weight("grumf " + "plain words " * 1_000 + "grumf") == 0
     assert weight("zorblat cheese, zorblat and more zorblat cheese") == 7
     assert weight("") == weight("cheese") == 0
+
+
+def test_white_space_around_equal_texts_is_no_word(spark):
+    short, enough = (" " + " ".join(f"w{size}x{i}" for i in range(size)) + " \n" for size in (48, 50))
+    docs = spark.createDataFrame([(1, short), (2, short), (3, enough), (4, enough), (5, None), (6, " ")], "doc_id long, text string")
+    assert {(r.doc_id, r.first_word, r.n_words, r.other_id) for r in shared_passages(docs).collect()} == {(3, 0, 50, 4), (4, 0, 50, 3)}
