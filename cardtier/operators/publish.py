@@ -33,18 +33,21 @@ def version_name(n: int) -> str:
     return f"{n:020d}"
 
 
-def _markers(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(MARKER).json(f"{root.rstrip('/')}/v=*/_complete")
+def _markers(spark: SparkSession, root: str, after: str) -> DataFrame:
+    """Markers of versions above ``after``; by the folder's name ``v``, so older ones are not opened."""
+    root = root.rstrip("/")
+    schema = T.StructType([*MARKER.fields, T.StructField("v", T.StringType())])
+    return spark.read.schema(schema).option("basePath", root).json(f"{root}/v=*/_complete").where(F.col("v") > after)
 
 
-def complete_versions(spark: SparkSession, root: str) -> list:
-    """(version, attempt) of every complete snapshot, oldest first.
+def complete_versions(spark: SparkSession, root: str, after: str = "") -> list:
+    """(version, attempt) of every complete snapshot above version ``after``, oldest first.
 
     There is one marker row per complete version, so this is bounded by the
     number of published runs.
     """
     try:
-        rows = _markers(spark, root).orderBy("version").collect()
+        rows = _markers(spark, root, after).orderBy("version").collect()
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return []
@@ -53,12 +56,14 @@ def complete_versions(spark: SparkSession, root: str) -> list:
 
 
 def publish_snapshot(spark: SparkSession, root: str, version: str, parts: dict[str, DataFrame],
-                     done: dict[str, str] | None = None) -> str:
+                     done: dict[str, str] | None = None, folders: dict[str, str] | None = None) -> str:
     """Write every DataFrame in ``parts`` into a new attempt of ``version``.
 
     Returns the attempt folder.  Skips the write when the version is
     already complete, so replaying a run is harmless.  ``done`` may pass
-    the complete versions when the caller has just read them.
+    the complete versions when the caller has just read them; it gains this one.
+    ``folders`` names, for a part, the column that gives each value a folder
+    of its own.
     """
     root = root.rstrip("/")
     done = dict(complete_versions(spark, root)) if done is None else done
@@ -66,9 +71,11 @@ def publish_snapshot(spark: SparkSession, root: str, version: str, parts: dict[s
         return done[version]
     attempt = f"{root}/v={version}/attempt={uuid.uuid4().hex[:12]}"
     for name, df in parts.items():
-        df.write.mode("errorifexists").parquet(f"{attempt}/{name}")
+        by = [folders[name]] if folders and name in folders else []
+        df.write.mode("errorifexists").partitionBy(*by).parquet(f"{attempt}/{name}")
     marker = spark.createDataFrame([(version, attempt)], MARKER)
     marker.coalesce(1).write.mode("errorifexists").json(f"{root}/v={version}/_complete")
+    done[version] = attempt
     return attempt
 
 
@@ -77,6 +84,28 @@ def newest_attempt(spark: SparkSession, root: str) -> str | None:
     return versions[-1][1] if versions else None
 
 
+class SnapshotLog:
+    """The complete versions below ``root``, followed while they grow.
+
+    For a stream, which needs them in every batch: a marker is opened once, by the
+    first look after it was written, however many there are.  Versions must be
+    published in ascending order, as batches are.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        self._done: dict[str, str] = {}
+
+    def done(self) -> dict[str, str]:
+        """Version -> attempt folder, oldest first, with all that was published until now."""
+        self._done.update(complete_versions(self.spark, self.root, next(reversed(self._done), "")))
+        return self._done
+
+    def newest(self) -> str | None:
+        """The attempt folder of the newest version, None before the first."""
+        return next(reversed(self.done().values()), None)
+
+
 def read_part(spark: SparkSession, attempt: str | None, name: str, schema: T.StructType) -> DataFrame:
     """One part of a snapshot with its schema (an empty part reads as no rows)."""
     if attempt is None:

@@ -147,7 +147,7 @@ ON_MISSING = ("empty", "keep", "fail")
 
 
 def run_sync(spark: SparkSession, mail: DataFrame, tiers: DataFrame, root: str, version: str,
-             domain: str = STAFF_DOMAIN, on_missing: str = "empty") -> str | None:
+             domain: str = STAFF_DOMAIN, on_missing: str = "empty", done: dict[str, str] | None = None) -> str | None:
     """Run one sync and publish it as snapshot ``version`` under ``root``.
 
     Mail consumed by earlier snapshots under ``root`` is left out, as if it
@@ -157,10 +157,11 @@ def run_sync(spark: SparkSession, mail: DataFrame, tiers: DataFrame, root: str,
     the run (``"fail"``).  Returns the snapshot attempt folder, or None when
     the run failed (then nothing is written and the previous snapshot stays
     the newest).  A version that is already complete is returned as it is.
+    ``done`` may pass the complete versions when the caller has just read them.
     """
     if on_missing not in ON_MISSING:
         raise ValueError(f"on_missing must be one of {ON_MISSING}")
-    done = dict(pub.complete_versions(spark, root))
+    done = dict(pub.complete_versions(spark, root)) if done is None else done
     if version in done:
         return done[version]
     previous = None

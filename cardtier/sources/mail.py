@@ -172,7 +172,9 @@ def csv_first_fields(text: str) -> Iterator[str]:
 # ---- Arrow batch functions -----------------------------------------------
 
 def _envelopes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Envelope columns after any further columns that the messages carry."""
     for b in batches:
+        further = [f for f in b.schema if f.name not in ("seq", "received_at", "head", "size_bytes")]
         subjects, froms, dates = [], [], []
         for head in b.column("head").to_pylist():
             s, f, d = envelope_of(head)
@@ -180,11 +182,11 @@ def _envelopes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             froms.append(f)
             dates.append(d)
         yield pa.RecordBatch.from_arrays([
-            b.column("seq"), b.column("received_at"),
+            *[b.column(f.name) for f in further], b.column("seq"), b.column("received_at"),
             pa.array(subjects, pa.string()), pa.array(froms, pa.string()),
             pa.array(dates, pa.timestamp("us", tz="UTC")),
             b.column("size_bytes").cast(pa.int64()),
-        ], schema=_arrow_schema(ENVELOPE))
+        ], schema=pa.schema([*further, *_arrow_schema(ENVELOPE)]))
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -277,18 +279,20 @@ def header_block(content: str = "content") -> Column:
     return F.substring_index(F.substring_index(text, "\r\n\r\n", 1), "\n\n", 1).cast("binary")
 
 
-def envelopes(mail: DataFrame, consumed: DataFrame | None = None) -> DataFrame:
+def envelopes(mail: DataFrame, consumed: DataFrame | None = None, mailbox: tuple[str, ...] = ()) -> DataFrame:
     """``seq, received_at, subject, from_address, date_header, size_bytes``.
 
     Only the header block of each message is parsed in Python; the size is
     taken in the JVM.  Messages whose ``seq`` is in ``consumed`` are left out
     once their headers are cut, so that join never shuffles whole messages.
+    The columns in ``mailbox``, if any, tell mailboxes apart that each have
+    their own ``seq``; they come first in the result.
     """
-    heads = mail.select("seq", "received_at", header_block().alias("head"),
+    heads = mail.select(*mailbox, "seq", "received_at", header_block().alias("head"),
                         F.octet_length("content").cast("long").alias("size_bytes"))
     if consumed is not None:
-        heads = heads.join(consumed.select("seq"), "seq", "left_anti")
-    return heads.mapInArrow(_envelopes, ENVELOPE)
+        heads = heads.join(consumed.select(*mailbox, "seq"), [*mailbox, "seq"], "left_anti")
+    return heads.mapInArrow(_envelopes, T.StructType([*[mail.schema[c] for c in mailbox], *ENVELOPE.fields]))
 
 
 def mime_parts(mail: DataFrame) -> DataFrame:

@@ -27,10 +27,9 @@ def stream_table(spark: SparkSession, folder: str, schema: T.StructType, glob: s
     return spark.readStream.schema(schema).option("pathGlobFilter", glob).parquet(folder)
 
 
-def append_batch(root: str, batch_id: int, parts: dict[str, DataFrame]) -> str:
-    """Write one micro-batch's parts as version ``batch_id`` of ``root``."""
-    spark = next(iter(parts.values())).sparkSession
-    return pub.publish_snapshot(spark, root, pub.version_name(batch_id), parts)
+def append_batch(out: pub.SnapshotLog, batch_id: int, parts: dict[str, DataFrame]) -> str:
+    """Write one micro-batch's parts as version ``batch_id`` of the table that ``out`` follows."""
+    return pub.publish_snapshot(out.spark, out.root, pub.version_name(batch_id), parts, out.done())
 
 
 def stream_table_at(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -49,7 +48,11 @@ def stream_table_at(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
 def read_all_batches(spark: SparkSession, root: str, part: str, schema: T.StructType) -> DataFrame:
     """Union of ``part`` over every committed batch (the table's contents)."""
-    attempts = [a for _, a in pub.complete_versions(spark, root)]
+    return read_attempts(spark, [a for _, a in pub.complete_versions(spark, root)], part, schema)
+
+
+def read_attempts(spark: SparkSession, attempts: list[str], part: str, schema: T.StructType) -> DataFrame:
+    """Union of ``part`` over the given attempt folders."""
     if not attempts:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[f"{a}/{part}" for a in attempts])

@@ -28,11 +28,13 @@ def suspect_stream(messages: DataFrame, lists_root: str, tiers: DataFrame, out_r
                    checkpoint: str, available_now: bool = True):
     """Set aside mail of listed senders that the model calls malicious, batch by batch."""
     spark = messages.sparkSession
+    published, out = pub.SnapshotLog(spark, lists_root), pub.SnapshotLog(spark, out_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        triaged = tri.triage(batch, pub.read_lists(spark, lists_root), tiers, lists_resolved=True)
+        lists = pub.read_part(spark, published.newest(), "lists", pub.LISTS)
+        triaged = tri.triage(batch, lists, tiers, lists_resolved=True)
         suspect = triaged.where(F.col("tier").isNotNull() & (F.col("verdict") == "malicious"))
-        batches.append_batch(out_root, batch_id, {"rows": suspect.select(*SUSPECT.names).distinct()})
+        batches.append_batch(out, batch_id, {"rows": suspect.select(*SUSPECT.names).distinct()})
 
     return batches.run(messages, handle, checkpoint, available_now)
 

@@ -22,23 +22,22 @@ from cardtier.operators.triage import first_landing
 from cardtier.streaming import batches
 
 
-def new_first_landings(batch: DataFrame, out_root: str, schema: T.StructType) -> DataFrame | None:
+def new_first_landings(batch: DataFrame, out: pub.SnapshotLog, schema: T.StructType) -> DataFrame | None:
     """The batch's first landings whose id no committed batch holds yet."""
     spark = batch.sparkSession
     firsts = first_landing(batch)
     bounds = firsts.agg(F.min("message_id").alias("lo"), F.max("message_id").alias("hi")).first()
     if bounds["lo"] is None:
         return None
-    seen = (batches.read_all_batches(spark, out_root, "rows", schema).select("message_id")
+    seen = (batches.read_attempts(spark, list(out.done().values()), "rows", schema).select("message_id")
             .where(F.col("message_id").between(bounds["lo"], bounds["hi"])))
     return firsts.join(seen, "message_id", "left_anti")
 
 
-def dedup_batch(batch: DataFrame, batch_id: int, out_root: str, schema: T.StructType) -> None:
+def dedup_batch(batch: DataFrame, batch_id: int, out: pub.SnapshotLog, schema: T.StructType) -> None:
     """Append one micro-batch's new first landings as version ``batch_id``."""
-    spark = batch.sparkSession
-    if pub.version_name(batch_id) in dict(pub.complete_versions(spark, out_root)):
+    if pub.version_name(batch_id) in out.done():
         return
-    fresh = new_first_landings(batch, out_root, schema)
+    fresh = new_first_landings(batch, out, schema)
     if fresh is not None:
-        batches.append_batch(out_root, batch_id, {"rows": fresh.sortWithinPartitions("message_id")})
+        batches.append_batch(out, batch_id, {"rows": fresh.sortWithinPartitions("message_id")})

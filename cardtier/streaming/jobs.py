@@ -55,10 +55,11 @@ def triage_stream(messages: DataFrame, lists_root: str, tiers: DataFrame, out_ro
     published list takes effect between batches.
     """
     spark = messages.sparkSession
+    published, out = pub.SnapshotLog(spark, lists_root), pub.SnapshotLog(spark, out_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lists = pub.read_lists(spark, lists_root)
-        batches.append_batch(out_root, batch_id, {"rows": tri.triage(batch, lists, tiers, lists_resolved=True)})
+        lists = pub.read_part(spark, published.newest(), "lists", pub.LISTS)
+        batches.append_batch(out, batch_id, {"rows": tri.triage(batch, lists, tiers, lists_resolved=True)})
 
     return batches.run(messages, handle, checkpoint, available_now)
 
@@ -72,24 +73,27 @@ def triage_counts_stream(messages: DataFrame, lists_root: str, tiers: DataFrame,
     updates the count of its own day.
     """
     spark = messages.sparkSession
+    published, out = pub.SnapshotLog(spark, lists_root), pub.SnapshotLog(spark, out_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        labelled = tri.triage(batch, pub.read_lists(spark, lists_root), tiers, lists_resolved=True)
+        lists = pub.read_part(spark, published.newest(), "lists", pub.LISTS)
+        labelled = tri.triage(batch, lists, tiers, lists_resolved=True)
         counts = labelled.groupBy(utc_date("received_at").alias("day"), "tier", "classification") \
                          .agg(F.count(F.lit(1)).alias("messages"))
-        before = batches.read_newest_batch(spark, out_root, "totals", COUNTS)
+        before = pub.read_part(spark, out.newest(), "totals", COUNTS)
         totals = before.unionByName(counts).groupBy("day", "tier", "classification") \
                        .agg(F.sum("messages").cast("long").alias("messages"))
-        batches.append_batch(out_root, batch_id, {"totals": totals})
+        batches.append_batch(out, batch_id, {"totals": totals})
 
     return batches.run(messages, handle, checkpoint, available_now)
 
 
 def dedup_stream(messages: DataFrame, out_root: str, checkpoint: str, available_now: bool = True):
     """Write each message id once, as first landed, across batches and restarts."""
+    out = pub.SnapshotLog(messages.sparkSession, out_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        dedup_batch(batch, batch_id, out_root, MESSAGES)
+        dedup_batch(batch, batch_id, out, MESSAGES)
 
     return batches.run(messages, handle, checkpoint, available_now)
 
@@ -98,10 +102,11 @@ class SyncRunFailed(RuntimeError):
     """A chosen report is not valid UTF-8; the batch publishes nothing."""
 
 
-def _waiting_mail(spark: SparkSession, waiting_root: str, lists_root: str, version: str) -> DataFrame | None:
+def _waiting_mail(spark: SparkSession, waiting: dict[str, str], published: dict[str, str],
+                  version: str) -> DataFrame | None:
     """Mail of the batches that failed since the newest published lists and before ``version``."""
-    published = max((v for v, _ in pub.complete_versions(spark, lists_root)), default="")
-    attempts = [a for v, a in pub.complete_versions(spark, waiting_root) if published < v < version]
+    newest = max(published, default="")
+    attempts = [a for v, a in waiting.items() if newest < v < version]
     return spark.read.schema(REPORT_MAIL).parquet(*[f"{a}/mail" for a in attempts]) if attempts else None
 
 
@@ -115,17 +120,19 @@ def sync_stream(mail: DataFrame, tiers: DataFrame, lists_root: str, checkpoint:
     takes the mail set aside together with its own.
     """
     spark = mail.sparkSession
-    waiting_root = f"{lists_root.rstrip('/')}/waiting"
+    published = pub.SnapshotLog(spark, lists_root)
+    set_aside = pub.SnapshotLog(spark, f"{lists_root.rstrip('/')}/waiting")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         version = pub.version_name(batch_id)
-        waiting = _waiting_mail(spark, waiting_root, lists_root, version)
+        done, failed = published.done(), set_aside.done()
+        waiting = _waiting_mail(spark, failed, done, version)
         pending = batch if waiting is None else batch.unionByName(waiting)
-        attempt = sync_plan.run_sync(spark, pending, tiers, lists_root, version, domain, on_missing)
-        if attempt is None and version not in dict(pub.complete_versions(spark, waiting_root)):
-            pub.publish_snapshot(spark, waiting_root, version, {"mail": batch})
+        attempt = sync_plan.run_sync(spark, pending, tiers, lists_root, version, domain, on_missing, done)
+        if attempt is None and version not in failed:
+            pub.publish_snapshot(spark, set_aside.root, version, {"mail": batch}, failed)
             raise SyncRunFailed(f"batch {batch_id}: the run failed (invalid UTF-8 in a chosen report, "
                                 f"or a missing report under on_missing='fail')")
 

@@ -125,3 +125,17 @@ def test_new_snapshot_applies_from_the_next_batch(spark, scratch):
     S.triage_stream(stream(), lists_root, t, out, ck)
     tiers_seen = [r["tier"] for r in batches.read_all_batches(spark, out, "rows", S.TRIAGED).collect()]
     assert sorted(tiers_seen, key=str) == sorted(["full", None], key=str)
+
+
+def test_markers_are_opened_once(spark, scratch):
+    from pathlib import Path
+    lists = spark.createDataFrame([("full", 0, "a@x.org")], pub.LISTS)
+    log = pub.SnapshotLog(spark, scratch)
+    assert log.newest() is None
+    first = pub.publish_snapshot(spark, scratch, pub.version_name(0), {"lists": lists})
+    assert log.newest() == first
+    # Were the first marker opened again, its new text would end the look-up or change the result.
+    marker = next(Path(scratch, f"v={pub.version_name(0)}", "_complete").glob("part-*"))
+    marker.write_text(marker.read_text().replace("attempt=", "changed="))
+    second = pub.publish_snapshot(spark, scratch, pub.version_name(1), {"lists": lists}, log.done())
+    assert list(log.done().items()) == [(pub.version_name(0), first), (pub.version_name(1), second)]
