@@ -13,8 +13,10 @@ shares enough, so the suffixes of such a group are ordered once more, by all
 Equal texts are searched once.  A group of neighbours is only aggregated and
 joined back, so that a passage in a third of all documents needs no large task.
 
-A reported passage can lack up to 20 words at either edge where the neighbour shares
-less of it than a third text does; the document itself is still reported.
+A neighbour may also share less of a passage than a third text does.  So the windows
+of ``min_words`` that reach one word beyond a match are looked up in all texts, and
+where another text has one, the two are compared, until no match reaches further.
+Every word of every shared passage is then in a reported one.
 
 Null and empty texts have no passages.  Repeats inside one document don't count.
 Rows with equal ids are treated as one document with several texts.
@@ -29,8 +31,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardtier.llm.membership import texts_of
-from cardtier.llm.words import Words, mix, split_words, text_slices, window_starts, windows
+from cardtier.llm.membership import may_contain, member_filter, texts_of
+from cardtier.llm.words import Words, mix, split_words, text_slices, window_hashes, window_starts, windows
 from cardtier.session import new_work_dir, table_path
 
 #: Words that are hashed to choose places.
@@ -98,6 +100,31 @@ def passage_windows(texts: DataFrame, spread: int, min_words: int) -> DataFrame:
     return texts.select("node", "places", "text").mapInArrow(choose, "start long, node long, place int")
 
 
+def windows_among(texts: DataFrame, wanted: DataFrame, min_words: int) -> DataFrame:
+    """(start, node, place) of the windows of (node, text) whose hash is in ``wanted.start``, and of a few others."""
+    bits = texts.sparkSession.sparkContext.broadcast(member_filter(wanted, "start"))  # of fixed size
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch.column(1)):
+                words = split_words(part)
+                hashes, _ = windows(words, min_words)
+                keep = may_contain(bits.value, hashes)
+                first = window_starts(words, min_words)[keep]
+                text = np.searchsorted(words.ptr, first, "right") - 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes[keep].view(np.int64)), batch.column(0).take(pa.array(text + part.first_row)),
+                     pa.array((first - words.ptr[text]).astype(np.int32))], ["start", "node", "place"])
+
+    return texts.select("node", "text").mapInArrow(choose, "start long, node long, place int")
+
+
+def edge_windows(words: np.ndarray, first: int, size: int, min_words: int) -> list[int]:
+    """Hashes of the windows that reach one word beyond a stretch, to the left and to the right."""
+    places = [first - 1] * (first > 0 and size > 0) + [first + size - min_words + 1] * (0 < size < len(words) - first)
+    return window_hashes(words, np.array(places, np.int64), min_words).view(np.int64).tolist()
+
+
 def extend(a: np.ndarray, b: np.ndarray, hits: list[tuple[int, int]], min_words: int) -> list[tuple[int, int]]:
     """Maximal equal stretches (first word in ``a``, words) of two texts' word hashes around aligned hits.
 
@@ -123,12 +150,15 @@ def extend(a: np.ndarray, b: np.ndarray, hits: list[tuple[int, int]], min_words:
     return found
 
 
-def neighbours(suffixes: DataFrame) -> DataFrame:
-    """(node, other, hits): each text's suffixes beside the first or last text whose suffix begins alike."""
+def neighbours(suffixes: DataFrame, seekers: DataFrame | None = None) -> DataFrame:
+    """(node, other, hits): each text's suffixes beside the first or last text whose suffix begins alike.
+
+    With ``seekers``, some of the suffixes, only these get a neighbour.
+    """
     ends = suffixes.groupBy("start").agg(F.min(F.struct("node", "place")).alias("low"), F.max(F.struct("node", "place")).alias("high"))
     ends = ends.where("low.node < high.node")
     near = F.when(F.col("node") == F.col("low.node"), F.col("high")).otherwise(F.col("low"))
-    return (suffixes.join(ends, "start").withColumn("near", near)
+    return ((suffixes if seekers is None else seekers).join(ends, "start").withColumn("near", near)
             .groupBy("node", F.col("near.node").alias("other"))
             .agg(F.collect_list(F.struct("place", F.col("near.place").alias("other_place"))).alias("hits")))
 
@@ -154,11 +184,12 @@ def shared_passages(docs: DataFrame, min_words: int = 50, id_column: str = "doc_
             for node, other, hits, text, other_text in zip(*batch.columns):
                 a, b = (split_words(next(text_slices(pa.array([t.as_py()])))).hashes for t in (text, other_text))
                 pairs = [(h["place"], h["other_place"]) for h in hits.as_py()]
-                rows += [(node.as_py(), other.as_py(), *span) for span in extend(a, b, pairs, min_words)]
-            columns = list(zip(*rows)) if rows else [(), (), (), ()]
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
+                rows += [(node.as_py(), other.as_py(), *span, edge_windows(a, *span, min_words))
+                         for span in extend(a, b, pairs, min_words)]
+            columns = list(zip(*rows)) if rows else [(), (), (), (), ()]
+            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)],
-                                             ["node", "other", "first_word", "n_words"])
+                                             ["node", "other", "first_word", "n_words", "edges"])
 
     texts = docs.select(F.xxhash64(docs[text_column]).alias("node"), docs[text_column].alias("text"))
     suffixes = written(sparse_suffixes(texts, spread, prefix).distinct(), "suffixes")
@@ -166,18 +197,32 @@ def shared_passages(docs: DataFrame, min_words: int = 50, id_column: str = "doc_
     needed = written(hits.select(F.explode(F.array("node", "other")).alias("node")).distinct(), "needed")
     kept = written(texts_of(texts, needed), "texts")
 
-    def compared(hits: DataFrame) -> DataFrame:
+    def compared(hits: DataFrame, kept: DataFrame) -> DataFrame:
         both = (hits.join(kept, "node")
                 .join(kept.select(F.col("node").alias("other"), F.col("text").alias("other_text")), "other")
                 .select("node", "other", "hits", "text", "other_text"))
-        return both.mapInArrow(stretches, "node long, other long, first_word int, n_words int")
+        return both.mapInArrow(stretches, "node long, other long, first_word int, n_words int, edges array<long>")
 
-    found = written(compared(hits), "found")
+    found = written(compared(hits, kept), "found")
     short = found.where("n_words = 0").select("node", F.col("first_word").alias("place"))
     unsettled = suffixes.join(short, ["node", "place"], "left_semi").select("start").distinct()
     places = suffixes.join(unsettled, "start", "left_semi").groupBy("node").agg(F.collect_set("place").alias("places"))
     exact = written(passage_windows(places.join(kept, "node"), spread, min_words), "windows")
-    found = found.where("n_words > 0").union(compared(neighbours(exact)).where("n_words > 0"))
+    further = written(compared(neighbours(exact), kept).where("n_words > 0"), "behind")
+    found = further = found.where("n_words > 0").union(further)
+    turn = 0
+    while not further.isEmpty():  # each turn adds passages to texts, so it ends
+        edges = written(further.select(F.explode("edges").alias("start")).distinct(), f"edges-{turn}")
+        reaching = written(windows_among(kept, edges, min_words), f"reaching-{turn}")
+        spans = found.groupBy("node").agg(F.collect_set(F.struct("first_word", "n_words")).alias("spans"))
+        known = F.exists("spans", lambda s: (s.first_word <= F.col("place")) & (F.col("place") + min_words <= s.first_word + s.n_words))
+        seekers = reaching.join(spans, "node", "left").where(~F.coalesce(known, F.lit(False))).select("start", "node", "place")
+        hits = written(neighbours(reaching, seekers), f"hits-{turn}")
+        few = written(texts_of(kept, hits.select(F.explode(F.array("node", "other")).alias("node")).distinct()), f"texts-{turn}")
+        further = written(compared(hits, few).where("n_words > 0"), f"found-{turn}")
+        found = found.union(further)
+        turn += 1
+    found = found.drop("edges")
     # All documents with the same text share all of it.
     ids = docs.select(docs[id_column].alias("id"), F.xxhash64(docs[text_column]).alias("node"),
                       F.regexp_count(docs[text_column], F.lit(r"[^\x20\x09-\x0D]+")).alias("words"))

@@ -139,6 +139,12 @@ def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(sums[window_starts(words, size)]), ptr
 
 
+def window_hashes(hashes: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
+    """The hash that ``windows`` gives for the ``size`` words from each of ``places`` on."""
+    factors = np.array([pow(_PRIME, size - 1 - j, 2**64) for j in range(size)], np.uint64)
+    return mix((hashes[places[:, None] + np.arange(size)] * factors).sum(axis=1, dtype=np.uint64))
+
+
 def window_starts(words: Words, size: int) -> np.ndarray:
     """Index of the first word of each window that ``windows`` returns."""
     counts = np.maximum(words.counts() - size + 1, 0)
