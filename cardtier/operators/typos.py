@@ -12,7 +12,7 @@ in place of a comparison of all senders with all addresses.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardtier.functions.addresses import normalize_address
@@ -21,16 +21,15 @@ from cardtier.operators.lists import build_lists
 from cardtier.operators.triage import sender_not_in_list
 
 
+def _without(address: Column | str, place: Column | str) -> Column:
+    """The address without its character at a place; place 0 leaves it whole."""
+    return F.concat(F.substr(address, F.lit(1), F.col(place) - 1), F.substr(address, F.col(place) + 1))
+
+
 def _shortened(addresses: DataFrame, side: str) -> DataFrame:
-    """Each address whole (place 0) and without its character at each place, and that character."""
-    address = F.col(addresses.columns[0])
-    cuts = F.transform(F.sequence(F.lit(0), F.char_length(address)), lambda place: F.struct(
-        place.alias("place"),
-        F.concat(F.substr(address, F.lit(1), place - 1), F.substr(address, place + 1)).alias("rest"),
-        F.substr(address, place, F.lit(1)).alias("cut")))
-    return (addresses.select(address.alias(side), F.explode(cuts).alias("_c"))
-            .select(side, F.col("_c.rest").alias("rest"), F.col("_c.place").alias(f"{side}_place"),
-                    F.col("_c.cut").alias(f"{side}_cut")))
+    """Each address once whole and once without each of its characters: a hash of what is left, and the place."""
+    place = F.explode(F.sequence(F.lit(0), F.char_length(side))).alias(f"{side}_place")
+    return addresses.toDF(side).select(side, place).withColumn("rest", F.xxhash64(_without(side, f"{side}_place")))
 
 
 def one_error_apart(written: DataFrame, known: DataFrame) -> DataFrame:
@@ -38,13 +37,17 @@ def one_error_apart(written: DataFrame, known: DataFrame) -> DataFrame:
 
     An error is one character added, missing or replaced, or two neighbours
     swapped.  Both inputs have one column of distinct addresses; null has no partner.
+    An address makes a row for each of its characters, which Spark's estimates leave
+    out; so the join is a merge join, and neither side is ever collected to be broadcast.
     """
-    pairs = _shortened(written, "written").join(_shortened(known, "known"), "rest")
+    pairs = _shortened(written, "written").hint("merge").join(_shortened(known, "known"), "rest")
     a, b = F.col("written_place"), F.col("known_place")
+    same_rest = _without("written", "written_place") == _without("known", "known_place")
     added_or_missing = (a == 0) != (b == 0)
-    swapped = (a > 0) & (b > 0) & (F.abs(a - b) == 1) & (F.col("written_cut") == F.col("known_cut"))
+    same_cut = F.substr("written", a, F.lit(1)) == F.substr("known", b, F.lit(1))
+    swapped = (a > 0) & (b > 0) & (F.abs(a - b) == 1) & same_cut
     return (pairs.where(F.col("written") != F.col("known")).where(added_or_missing | (a == b) | swapped)
-            .select("written", "known").distinct())
+            .where(same_rest).select("written", "known").distinct())
 
 
 def mistyped_registrations(messages: DataFrame, accounts: DataFrame, registrations: DataFrame,

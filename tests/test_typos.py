@@ -25,6 +25,12 @@ def test_pairs_equal_a_plain_search(spark):
     assert set(map(tuple, got)) == {(a, b) for a in left for b in set(right) & one_error(a, "ab@é")}
 
 
+def test_search_broadcasts_no_address(spark):
+    known = spark.createDataFrame([("ann@x.org",)], "a string")
+    plan = one_error_apart(known, known)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_mistyped_registration_is_found_from_its_sender(spark):
     from test_triage import TIER_SCHEMA, TIERS
     from cardtier.sources.tables import MESSAGES
