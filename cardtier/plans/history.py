@@ -171,9 +171,8 @@ def delivery_audit(mail: DataFrame, tiers: DataFrame, sync_time: tuple[int, int]
     day = utc_date("received_at")
     night = F.when(F.col("received_at") < utc_instant(day, night_starts, 0), F.date_sub(day, 1)).otherwise(day)
     routed = rep.route_by_subject(env, tier_rows).withColumn("night", night)
-    # Every message is parsed where it is read: picking the routed ones first would shuffle whole messages.
-    facts = mail_src.csv_parts(mail)
-    routed = routed.join(facts.select("seq", "has_csv"), "seq", "left")
+    # Every message is looked at where it is read: picking the routed ones first would shuffle whole messages.
+    routed = routed.join(mail_src.csv_flags(mail), "seq", "left")
     counts = routed.groupBy("night", "tier").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_if(F.col("received_at") <= utc_instant("night", hour, minute)).alias("on_time"),

@@ -6,6 +6,7 @@ Every message here is made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+import random
 from email.message import EmailMessage
 
 from pyspark.sql import functions as F
@@ -276,3 +277,19 @@ def test_consumed_mail_is_left_out_before_contents_could_be_shuffled(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "Exchange" in plan
     assert "content" not in plan[:plan.index("Exchange")]
+
+
+def test_csv_parts_are_told_without_their_data(spark):
+    """Messages put together from random lines, so that most of them are malformed."""
+    draw = random.Random(3)
+    lines = [b"Content-Type: multipart/mixed; boundary=b", b"Content-Type: text/csv", b"Content-Type: message/rfc822", b"--b", b"--b--",
+             b"", b"", b" name=a.csv", b"Content-Disposition: attachment;", b"\tfilename=a.csv", b"ann@example.test", b"QUJD" * 19,
+             b"\xff\xfe: x", b"a b: c", b"From someone", "café\u0085Content-Type: text/csv".encode()]
+    mails = [b"".join(draw.choice(lines) + draw.choice([b"\r\n", b"\n", b"\n", b"\r"]) for _ in range(draw.randint(0, 25))) for _ in range(400)]
+    mails = [lines[0] + b"\n\n--b\n" + m if i % 2 else m for i, m in enumerate(mails)]
+    large = message("Full Export", [csv_part(b"ann@example.test\r\n" * 20_000)])
+    mail = mailbox(spark, enumerate([*mails, large]))
+    found = {r.seq: r.has_csv for r in M.csv_flags(mail).collect()}
+    assert found == {i: M.first_csv(m) is not None for i, m in enumerate([*mails, large])}
+    assert 20 < sum(found.values()) < 380
+    assert mail.select(F.octet_length(M.outline())).collect()[-1][0] < len(large) / 20
