@@ -17,7 +17,7 @@ from cardtier.llm.mixing import mix_sources, mixing_plan, water_fill
 from cardtier.llm.near_duplicates import duplicate_classes, one_per_class
 from cardtier.llm.passages import shared_passages
 from cardtier.llm.pieces import PieceCache, load_tokenizer
-from cardtier.llm.quality import learn_quality, score_quality
+from cardtier.llm.quality import compare_all, cut_above, learn_quality, score_quality
 from cardtier.llm.repetition import repetition_rules
 from cardtier.llm.token_counts import count_tokens
 from cardtier.llm.token_files import pack, read_ids, token_index, unpack, write_token_files
@@ -186,6 +186,21 @@ def test_quality_ranks_prose_above_noise(spark, docs, nothing):
     assert {r.score for r in score_quality(docs, learn_quality(docs, labels.limit(0))).collect()} == {0.5}
 
 
+def test_quality_compares_all_labelled_texts(spark):
+    draw = np.random.default_rng(4)
+    values, label = draw.normal(size=(6000, 2)), draw.integers(0, 2, 6000)
+    rows = spark.createDataFrame([(int(k), *map(float, v)) for k, v in zip(label, values)], "label int, f0 double, f1 double")
+    weights = np.array([1.5, -0.5])
+    loss, slope = compare_all(rows, weights, np.zeros(2), np.ones(2))
+    apart = (values[label == 1][:, None] - values[label == 0]).reshape(-1, 2)
+    wrong = 1 / (1 + np.exp(apart @ weights))
+    assert abs(loss + np.log(1 - wrong).mean()) < 1e-3
+    assert np.allclose(slope, -(wrong @ apart) / len(apart), atol=1e-3)
+    ranks = np.sort(values[:, 0])
+    found = [cut_above(rows.selectExpr("f0 as rank"), n) for n in (1, 3000, 6000)]
+    assert ranks[0] < found[0] < ranks[1] and ranks[2999] < found[1] < ranks[3000] and found[2] == ranks[-1]
+
+
 def test_toxic_words_are_learned_and_folded(spark, docs):
     # The insult is made up for the test.
     marked = docs.selectExpr("doc_id", "case when doc_id % 5 = 0 then concat(text, ' zorblat ') else text end as text").where("doc_id < 160")
