@@ -11,10 +11,9 @@ band, each text is first compared with the band's first text, which links nearly
 all of a large family of copies.  Where that leaves several classes in a band, each
 text outside the largest class is compared with the few texts of other classes that
 are nearest to it by small bitmaps of their shingles.  That is repeated as long as
-it finds links.  The
-pairs compared thus grow in proportion to a family, not with its square; a link is
-only missed where all of a text's likeliest partners fail and a less likely one
-would not.
+it finds links.  The pairs compared thus grow in proportion to a family.
+
+The bitmaps bound from above how similar two texts can be.
 
 Document frequencies are counted over all texts in a fixed number of slots.  What
 most slots hold comes from rare shingles, so a shingle's frequency is read from
@@ -47,7 +46,7 @@ SHINGLE_WORDS = 5
 BANDS, ROWS = 9, 3
 #: Bands choose their first text by one of so many orders, so that a family of copies has several to be compared with.
 ORDERS = 3
-#: Members of a band that look for partners in one task, and how many partners each finds at most in a turn.
+#: Members of a band that look for partners in one task, and how many likely partners each tries first in a turn.
 BLOCK, PARTNERS = 2048, 4
 SLOT_BITS = 16
 #: Weight of a shingle that every text has; one that a single text has weighs 1.
@@ -133,8 +132,20 @@ def samples(hashes: np.ndarray, weights: np.ndarray, ptr: np.ndarray) -> np.ndar
     return out
 
 
+def occurrences(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A hash for each occurrence of a shingle: a text with it three times shares two with a text that has it twice."""
+    number = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return mix(np.repeat(hashes, counts) + number.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
+def highest_similarity(size_x, size_y, differing):
+    """The most that the weighted similarity of two texts can be if at least so many occurrences differ."""
+    apart = COMMON_WEIGHT * differing  # none weighs less
+    return (size_x + size_y - apart) / (size_x + size_y + apart)
+
+
 def band_keys(texts: DataFrame, weights: Broadcast) -> DataFrame:
-    """(node, bands, size, bits) of each text (node, text) that has words."""
+    """(node, bands, size, bits) of each text (node, text) that has words; ``size`` is the weight of all its shingles."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,9 +154,10 @@ def band_keys(texts: DataFrame, weights: Broadcast) -> DataFrame:
                 filled = np.flatnonzero(np.diff(ptr) > 0)
                 if not len(filled):
                     continue
-                drawn = samples(hashes, weights.value[slots(hashes)] * counts, ptr)
-                sizes = pa.array(np.diff(ptr)[filled])
-                bits = pa.array([parity_bits(hashes[ptr[i]:ptr[i + 1]]) for i in filled], pa.binary())
+                own = weights.value[slots(hashes)] * counts
+                drawn = samples(hashes, own, ptr)
+                sizes = pa.array(np.add.reduceat(own, ptr[:-1][filled], dtype=np.float64))
+                bits = pa.array([parity_bits(occurrences(hashes[ptr[i]:ptr[i + 1]], counts[ptr[i]:ptr[i + 1]])) for i in filled], pa.binary())
                 drawn = drawn.reshape(len(filled), BANDS, ROWS)
                 bands = np.arange(1, BANDS + 1, dtype=np.uint64)
                 for k in range(ROWS):
@@ -154,22 +166,27 @@ def band_keys(texts: DataFrame, weights: Broadcast) -> DataFrame:
                 nodes = batch.column(0).take(pa.array(filled + part.first_row))
                 yield pa.RecordBatch.from_arrays([nodes, keys.cast(pa.list_(pa.int64())), sizes, bits], ["node", "bands", "size", "bits"])
 
-    return texts.select("node", "text").mapInArrow(sign, "node long, bands array<long>, size long, bits binary")
+    return texts.select("node", "text").mapInArrow(sign, "node long, bands array<long>, size double, bits binary")
+
 
+def possible_partners(rows: pa.Table, threshold: float, most: int | None = None) -> pa.Table:
+    """Pairs (a, b) of texts (node, root, size, part, bits) in different classes that may be similar enough.
 
-def likely_partners(rows: pa.Table, threshold: float) -> pa.Table:
-    """Pairs (a, b) of texts (node, root, size, bits) outside the largest class and their likeliest partners in other classes."""
-    node, root, size = (rows[name].to_numpy() for name in ("node", "root", "size"))
-    bitmaps = Bitmaps(rows["bits"].to_pylist())
+    With ``most``, only so many likeliest partners of each text outside the largest
+    class.  Of two parts, only pairs between them: those of one part meet elsewhere.
+    """
+    node, root, size, part = (rows[name].to_numpy() for name in ("node", "root", "size", "part"))
+    bitmaps, two_parts = Bitmaps(rows["bits"].to_pylist()), part.min() != part.max()
     roots, counts = np.unique(root, return_counts=True)
     pairs = [np.empty((0, 2), np.int64)]
-    for x in np.flatnonzero(root != roots[counts.argmax()]):
+    for x in np.flatnonzero(root != roots[counts.argmax()]):  # every pair across classes has such a text
         y, differing = bitmaps.differing(x)
-        similarity = (size[x] + size[y] - differing) / (size[x] + size[y] + differing)
-        # Weights may raise a similarity a little above that of the plain sets.
-        similarity[(root[y] == root[x]) | (similarity < 0.9 * threshold)] = 0
-        best = np.argsort(-similarity, kind="stable")[:PARTNERS]
-        y = node[y[best[similarity[best] > 0]]]
+        similarity = highest_similarity(size[x], size[y], differing)
+        across = (root[y] != root[x]) & (similarity >= threshold - 1e-6)
+        if two_parts:
+            across &= part[y] != part[x]
+        y, similarity = y[across], similarity[across]
+        y = node[y[np.argsort(-similarity, kind="stable")[:most]]]
         pairs.append(np.stack([np.minimum(node[x], y), np.maximum(node[x], y)], 1))
     found = np.concatenate(pairs)
     return pa.table({"a": found[:, 0], "b": found[:, 1]})
@@ -227,20 +244,27 @@ def text_classes(docs: DataFrame, threshold: float = 0.8, id_column: str = "doc_
 
     tried = found = judged(pairs, 0)
     roots = written(connected_components(tried.where("linked").select("a", "b")), "roots-0")
+
+    def in_several_classes() -> DataFrame:
+        """The members of bands in which a pair across classes is left; a band of two has had its only one compared."""
+        left = members.where("n > 2").join(roots, "node", "left").select("key", "node", "n", F.coalesce("root", "node").alias("root"))
+        several = left.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+        return left.join(several.select("key"), "key").join(signed.select("node", "size", "bits"), "node")
+
+    def linked_also(found: DataFrame, name: str) -> DataFrame:
+        links = roots.select("node", "root").union(found.where("linked").select("a", "b")).toDF("a", "b")
+        return written(connected_components(links), name)
+
     turn = 0
     while turn == 0 or not found.where("linked").isEmpty():
         turn += 1
-        left = members.join(roots, "node", "left").select("key", "node", "n", F.coalesce("root", "node").alias("root"))
-        several = left.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-        # A band of two has had its only pair compared.  A very large band is searched in parts, other ones in each band.
-        left = left.where("n > 2").join(several.select("key"), "key").join(signed.select("node", "size", "bits"), "node")
+        # A very large band is searched in parts, other ones in each turn.
         part = F.pmod(F.xxhash64("node", "key", F.lit(turn)), F.ceil(F.col("n") / BLOCK)).alias("part")
-        across = (left.select("key", part, "node", "root", "size", "bits").groupBy("key", "part")
-                  .applyInArrow(lambda rows: likely_partners(rows, threshold), "a long, b long").distinct())
+        across = (in_several_classes().select("key", part, "node", "root", "size", "bits").groupBy("key", "part")
+                  .applyInArrow(lambda rows: possible_partners(rows, threshold, PARTNERS), "a long, b long").distinct())
         found = judged(written(across.join(tried, ["a", "b"], "left_anti"), f"pairs-{turn}"), turn)
         tried = tried.union(found)
-        links = roots.select("node", "root").union(found.where("linked").select("a", "b")).toDF("a", "b")
-        roots = written(connected_components(links), f"roots-{turn}")
+        roots = linked_also(found, f"roots-{turn}")
     ids = ids.join(signed.select(F.col("node").alias("signed")), F.col("node") == F.col("signed"), "left").join(roots, "node", "left")
     return written(ids.select("id", "node", F.when(F.col("signed").isNotNull(), F.coalesce("root", "node")).alias("root")), "ids")
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
-from cardtier.llm.near_duplicates import duplicate_classes, one_per_class
+from pyspark.sql import functions as F
+
+from cardtier.llm.near_duplicates import band_keys, duplicate_classes, one_per_class, possible_partners, similar_pairs, slot_weights
 
 
 def shingles(text):
@@ -38,6 +40,28 @@ def test_classes_hold_the_links_of_a_large_family(spark):
     assert all(found[i] == i for i in sets if i >= 1000)
 
 
+def test_every_pair_that_may_be_linked_is_a_candidate(spark):
+    """Made-up near copies; half of them repeat one passage so often that it outweighs all else they have."""
+    draw = random.Random(8)
+
+    def words(n):
+        return ["".join(draw.choice("abcdefghij") for _ in range(5)) for _ in range(n)]
+
+    base, rows = words(60), []
+    for i in range(24):
+        text = list(base)
+        text[draw.randrange(60)] = "changed"
+        rows.append((i, " ".join(text if i % 2 else words(40) + base[:12] * 40)))
+    texts = spark.createDataFrame(rows, "node long, text string")
+    weights = spark.sparkContext.broadcast(slot_weights(texts))
+    members = band_keys(texts, weights).selectExpr("node", "node as root", "size", "0 as part", "bits").toArrow()
+    found = possible_partners(members, 0.8)
+    pairs = texts.toDF("a", "text_a").join(texts.toDF("b", "text_b"), F.expr("a < b"))
+    linked = {(r.a, r.b) for r in similar_pairs(pairs, weights, 0.8).where("linked").collect()}
+    assert len(linked) > 60 and any(a % 2 == 0 for a, _ in linked)
+    assert linked <= set(zip(found["a"].to_pylist(), found["b"].to_pylist()))
+
+
 def test_one_document_of_each_class_stays(spark):
     draw = random.Random(6)
     long = [" ".join(draw.choice("abcdefghijklmnopqrstuvwxyz") * 3 for _ in range(80)) for _ in range(3)]
