@@ -13,7 +13,9 @@ text outside the largest class is compared with the few texts of other classes t
 are nearest to it by small bitmaps of their shingles.  That is repeated as long as
 it finds links.  The pairs compared thus grow in proportion to a family.
 
-The bitmaps bound from above how similar two texts can be.
+Where a band still has several classes then, all of its pairs across classes are
+looked at in blocks.  The bitmaps bound from above how similar two texts can be, so
+that only few pairs need their whole texts, and no link within a band is missed.
 
 Document frequencies are counted over all texts in a fixed number of slots.  What
 most slots hold comes from rare shingles, so a shingle's frequency is read from
@@ -265,6 +267,15 @@ def text_classes(docs: DataFrame, threshold: float = 0.8, id_column: str = "doc_
         found = judged(written(across.join(tried, ["a", "b"], "left_anti"), f"pairs-{turn}"), turn)
         tried = tried.union(found)
         roots = linked_also(found, f"roots-{turn}")
+
+    # What is left is searched whole: each part of a band with each other one.
+    parts = F.ceil(F.col("n") / BLOCK).cast("int")
+    blocks = (in_several_classes().withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+              .select("key", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"), "node", "root", "size", "part", "bits"))
+    across = blocks.groupBy("key", "x", "y").applyInArrow(lambda rows: possible_partners(rows, threshold), "a long, b long").distinct()
+    found = judged(written(across.join(tried, ["a", "b"], "left_anti"), "pairs-last"), turn + 1)
+    roots = linked_also(found, "roots-last")
     ids = ids.join(signed.select(F.col("node").alias("signed")), F.col("node") == F.col("signed"), "left").join(roots, "node", "left")
     return written(ids.select("id", "node", F.when(F.col("signed").isNotNull(), F.coalesce("root", "node")).alias("root")), "ids")
 
