@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardtier.llm.membership import may_contain, member_filter, texts_of
-from cardtier.llm.words import Words, mix, split_words, text_slices, window_hashes, window_starts, windows
+from cardtier.llm.words import Words, mix, split_words, text_slices, window_hashes, window_starts, windows, word_hashes
 from cardtier.session import new_work_dir, table_path
 
 #: Words that are hashed to choose places.
@@ -89,13 +89,16 @@ def passage_windows(texts: DataFrame, spread: int, min_words: int) -> DataFrame:
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for node, places, text in zip(*batch.columns):
-                hashes, _ = windows(split_words(next(text_slices(pa.array([text.as_py()])))), min_words)
-                first = np.unique(np.array(places.as_py())[:, None] - np.arange(spread))
-                first = first[(first >= 0) & (first < len(hashes))]
+            for part in text_slices(batch.column(2)):
+                hashes, ptr = windows(split_words(part), min_words)
+                places = batch.column(1).slice(part.first_row, len(part))
+                text = np.repeat(np.arange(len(part)), places.value_lengths().to_numpy())
+                first = (ptr[text] + places.flatten().to_numpy())[:, None] - np.arange(spread)
+                first = np.unique(first[(first >= ptr[text][:, None]) & (first < ptr[text + 1][:, None])])
+                text = np.searchsorted(ptr, first, "right") - 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[first].view(np.int64)), pa.array(np.full(len(first), node.as_py())),
-                     pa.array(first.astype(np.int32))], ["start", "node", "place"])
+                    [pa.array(hashes[first].view(np.int64)), batch.column(0).take(pa.array(text + part.first_row)),
+                     pa.array((first - ptr[text]).astype(np.int32))], ["start", "node", "place"])
 
     return texts.select("node", "places", "text").mapInArrow(choose, "start long, node long, place int")
 
@@ -119,10 +122,11 @@ def windows_among(texts: DataFrame, wanted: DataFrame, min_words: int) -> DataFr
     return texts.select("node", "text").mapInArrow(choose, "start long, node long, place int")
 
 
-def edge_windows(words: np.ndarray, first: int, size: int, min_words: int) -> list[int]:
-    """Hashes of the windows that reach one word beyond a stretch, to the left and to the right."""
-    places = [first - 1] * (first > 0 and size > 0) + [first + size - min_words + 1] * (0 < size < len(words) - first)
-    return window_hashes(words, np.array(places, np.int64), min_words).view(np.int64).tolist()
+def edge_windows(words: np.ndarray, first: np.ndarray, size: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the windows that reach one word beyond each stretch, left before right, and how many each has."""
+    places = np.stack([first - 1, first + size - min_words + 1], axis=1)
+    inside = np.stack([first > 0, first + size < len(words)], axis=1) & (size > 0)[:, None]
+    return window_hashes(words, places[inside], min_words), inside.sum(axis=1)
 
 
 def extend(a: np.ndarray, b: np.ndarray, hits: list[tuple[int, int]], min_words: int) -> list[tuple[int, int]]:
@@ -136,11 +140,11 @@ def extend(a: np.ndarray, b: np.ndarray, hits: list[tuple[int, int]], min_words:
         end, enough = done.get(i - j, (-1, False))
         if end <= i:  # else inside the last stretch with the same shift
             size = min(len(a) - i, len(b) - j)
-            right = np.flatnonzero(a[i:i + size] != b[j:j + size])
-            right = int(right[0]) if len(right) else size
+            differ = a[i:i + size] != b[j:j + size]
+            right = int(differ.argmax()) if differ.any() else size
             size = min(i, j)
-            left = np.flatnonzero(a[i - size:i][::-1] != b[j - size:j][::-1])
-            left = int(left[0]) if len(left) else size
+            differ = a[i - size:i][::-1] != b[j - size:j][::-1]
+            left = int(differ.argmax()) if differ.any() else size
             enough = left + right >= min_words
             done[i - j] = i + right, enough
             if enough:
@@ -150,6 +154,31 @@ def extend(a: np.ndarray, b: np.ndarray, hits: list[tuple[int, int]], min_words:
     return found
 
 
+def shared_stretches(batch: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
+    """What ``extend`` finds for each row of (node, other, hits, text, other_text), with the ``edge_windows``.
+
+    The words of all texts are hashed together, as a call for each text costs more than its words.
+    """
+    node, other, hits, *texts = batch.columns
+    ends = np.cumsum(hits.value_lengths().to_numpy())
+    places, other_places = (hits.flatten().field(k).to_numpy() for k in ("place", "other_place"))
+    spans, edges, n_edges = [np.empty((0, 2), np.int64)], [np.empty(0, np.uint64)], [np.zeros(1, np.int64)]
+    begin = 0
+    for end, a, b in zip(ends, *map(word_hashes, texts)):
+        pairs = list(zip(places[begin:end].tolist(), other_places[begin:end].tolist()))
+        spans.append(np.array(extend(a, b, pairs, min_words), np.int64))
+        for known, new in zip((edges, n_edges), edge_windows(a, *spans[-1].T, min_words)):
+            known.append(new)
+        begin = end
+    row = pa.array(np.repeat(np.arange(len(ends)), [len(s) for s in spans[1:]]))
+    first, size = np.concatenate(spans).astype(np.int32).T
+    offsets = pa.array(np.cumsum(np.concatenate(n_edges)).astype(np.int32))
+    return pa.RecordBatch.from_arrays(
+        [node.take(row), other.take(row), pa.array(first), pa.array(size),
+         pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(edges).view(np.int64)))],
+        ["node", "other", "first_word", "n_words", "edges"])
+
+
 def neighbours(suffixes: DataFrame, seekers: DataFrame | None = None) -> DataFrame:
     """(node, other, hits): each text's suffixes beside the first or last text whose suffix begins alike.
 
@@ -180,16 +209,7 @@ def shared_passages(docs: DataFrame, min_words: int = 50, id_column: str = "doc_
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for node, other, hits, text, other_text in zip(*batch.columns):
-                a, b = (split_words(next(text_slices(pa.array([t.as_py()])))).hashes for t in (text, other_text))
-                pairs = [(h["place"], h["other_place"]) for h in hits.as_py()]
-                rows += [(node.as_py(), other.as_py(), *span, edge_windows(a, *span, min_words))
-                         for span in extend(a, b, pairs, min_words)]
-            columns = list(zip(*rows)) if rows else [(), (), (), (), ()]
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)],
-                                             ["node", "other", "first_word", "n_words", "edges"])
+            yield shared_stretches(batch, min_words)
 
     texts = docs.select(F.xxhash64(docs[text_column]).alias("node"), docs[text_column].alias("text"))
     suffixes = written(sparse_suffixes(texts, spread, prefix).distinct(), "suffixes")

@@ -122,6 +122,14 @@ def split_words(texts: Texts) -> Words:
     return Words(span_hashes(texts.data, begins, ends), ptr, begins, ends)
 
 
+def word_hashes(column: pa.Array) -> Iterator[np.ndarray]:
+    """The word hashes of each text of a column."""
+    for part in text_slices(column):
+        words = split_words(part)
+        for first, end in zip(words.ptr[:-1], words.ptr[1:]):
+            yield words.hashes[first:end]
+
+
 def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all windows of ``size`` words, and each text's first window (CSR pointer).
 
@@ -141,7 +149,7 @@ def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def window_hashes(hashes: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
     """The hash that ``windows`` gives for the ``size`` words from each of ``places`` on."""
-    factors = np.array([pow(_PRIME, size - 1 - j, 2**64) for j in range(size)], np.uint64)
+    factors = _power(_PRIME, size)[::-1]
     return mix((hashes[places[:, None] + np.arange(size)] * factors).sum(axis=1, dtype=np.uint64))
 
 

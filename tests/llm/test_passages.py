@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
-from cardtier.llm.passages import shared_passages
+from cardtier.llm import words
+from cardtier.llm.passages import shared_passages, shared_stretches
 
 
 def shared_words(texts: dict[int, list[str]], size: int) -> dict[int, set[int]]:
@@ -48,3 +50,22 @@ def test_passages_cover_all_shared_words(spark, made):
         assert row.n_words >= 50 and " ".join(passage) in " ".join(texts[row.other_id])
         found[row.doc_id] |= set(range(row.first_word, row.first_word + row.n_words))
     assert {doc: places for doc, places in expected.items() if places} == dict(found)
+
+
+def test_compared_texts_are_hashed_together(monkeypatch):
+    shared = [f"s{i}" for i in range(60)]
+    pairs = [([f"a{k}"] * k + shared + ["end"] * (k % 3), [f"b{k}"] * 4 + shared[:55 if k % 2 else 20]) for k in range(40)]
+    texts = [pa.array([" ".join(pair[side]) for pair in pairs]) for side in range(2)]
+    hits = pa.array([[{"place": k + 5, "other_place": 9}] for k in range(40)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(40)), pa.array(range(100, 140)), hits, *texts],
+                                       ["node", "other", "hits", "text", "other_text"])
+    calls, hash_spans = [], words.span_hashes
+    monkeypatch.setattr(words, "span_hashes", lambda *spans: calls.append(1) or hash_spans(*spans))
+    found = shared_stretches(batch, 50).to_pylist()
+    assert len(calls) == 2  # one for each column of texts
+    for k, (row, text) in enumerate(zip(found, texts[0], strict=True)):
+        first, size = (k, 55) if k % 2 else (k + 5, 0)
+        hashes = words.windows(words.split_words(next(words.text_slices(pa.array([text.as_py()])))), 50)[0].view("int64")
+        edges = [hashes[k - 1], hashes[k + 6]] if k % 2 else []
+        assert row == {"node": k, "other": 100 + k, "first_word": first, "n_words": size, "edges": edges}
+    assert shared_stretches(batch.slice(0, 0), 50).num_rows == 0
